@@ -248,10 +248,11 @@ SELECT t.tx_id, t.account_id, t.device_id,
 FROM t
 """
 
+# Formatted with ``day`` as an ISO date.
 CUSTOMER_DAY_TRANSACTIONS_SQL = f"""
-SELECT DISTINCT o.customer_id, p.tx_id, p.status, p.amount, DATE '2026-12-29' AS day
+SELECT DISTINCT o.customer_id, p.tx_id, p.status, p.amount, DATE '{{day}}' AS day
 FROM payments p JOIN {_OWN} o USING (account_id)
-WHERE {_DAY} = DATE '2026-12-29'
+WHERE {_DAY} = DATE '{{day}}'
 """
 
 ATTACH_AUTH_OUTCOME_SQL = """

@@ -198,16 +198,14 @@ def _fixed_point(tx: DataFrame, state: DataFrame, policy: Policy, max_rounds: in
         "tx_id", "account_id", "target_id", "tgt_exists", "tx_time", "cents", F.lit(True).alias("funded")
     )
     potential = static.unionByName(_credit_entries(cands))
-    safety = cut_lineage(L.safe_accounts(potential, openings))
+    safety = L.safe_accounts(potential, openings).persist()
     unsafe = safety.where(~F.col("safe")).select("account_id")
-    unsafe_open = cut_lineage(openings.join(unsafe, "account_id", "left_semi"))
-    unsafe_static = cut_lineage(static.join(unsafe, "account_id", "left_semi"))
+    unsafe_open = openings.join(unsafe, "account_id", "left_semi").persist()
+    unsafe_static = static.join(unsafe, "account_id", "left_semi").persist()
     unsafe_targets = unsafe.select(F.col("account_id").alias("target_id"), F.lit(True).alias("tgt_unsafe"))
-    cands = cut_lineage(
-        cands.join(unsafe_targets, "target_id", "left").withColumn(
-            "tgt_unsafe", F.coalesce("tgt_unsafe", F.lit(False)) & F.col("tgt_exists")
-        )
-    )
+    cands = cands.join(unsafe_targets, "target_id", "left").withColumn(
+        "tgt_unsafe", F.coalesce("tgt_unsafe", F.lit(False)) & F.col("tgt_exists")
+    ).persist()
 
     dirty: DataFrame | None = None
     n_dirty = 0
@@ -427,8 +425,8 @@ def settle(
     transfers of other dates get tier 1, as the source system's original
     rule did.
     """
-    state = cut_lineage(account_state(accounts))
-    volume = cut_lineage(stored_volume(payments, accounts))
+    state = account_state(accounts).persist()
+    volume = stored_volume(payments, accounts).persist()
     return settle_pending(pending_payments(payments), state, devices, auth_responses, volume, policy, as_of_date)
 
 

@@ -21,6 +21,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -59,6 +60,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and return it with a short plan."""
+    """Materialise ``df`` in the checkpoint folder and return it with a short plan.
+
+    The plan is cached while it is written, so it is computed once rather
+    than once for the count and again for the checkpoint files.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
