@@ -43,15 +43,14 @@ def _summaries(k: int):
             total += len(pdf)
             counts = counts.add(pdf["key"].value_counts(), fill_value=0).astype("int64")
             counts = _reduce(counts, k)
+        # The partition's row total rides on one extra row with a zero count.
         yield pd.DataFrame(
             {
-                "key": counts.index.astype("int64"),
-                "count": counts.values.astype("int64"),
-                "total": pd.Series([total] * len(counts), dtype="int64"),
+                "key": pd.Series(list(counts.index) + [0], dtype="int64"),
+                "count": pd.Series(list(counts.values) + [0], dtype="int64"),
+                "total": pd.Series([0] * len(counts) + [total], dtype="int64"),
             }
         )
-        if len(counts) == 0:
-            yield pd.DataFrame({"key": [0], "count": [0], "total": [total]}).astype("int64")
 
     return summarise
 
