@@ -277,8 +277,6 @@ def enforce_constraints(spark, source):
 
 def _load(spark, result: I.Load, table: str) -> DataFrame:
     base = work_dir(spark, f"load-{table}")
-    appended = I.load(spark, result, table, f"{base}/stored", f"{base}/quarantine")
-    # Loading the same extract again appends nothing.
     I.load(spark, result, table, f"{base}/stored", f"{base}/quarantine")
     return spark.read.schema(TABLES[table]).parquet(f"{base}/stored")
 

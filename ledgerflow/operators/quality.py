@@ -355,3 +355,31 @@ WITH v AS (
 )
 SELECT "check", table_name, column_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM v
 """
+
+DQ_VIOLATION_SAMPLES_SQL = """
+WITH rep AS (
+  SELECT 'holders' AS table_name, 'contact' AS column_name, contact AS value, NULL::BIGINT AS num,
+         count(*) AS occurrences FROM holders GROUP BY contact HAVING count(*) > 1
+  UNION ALL SELECT 'holders', 'customer_id', CAST(customer_id AS VARCHAR), customer_id, count(*)
+    FROM holders GROUP BY customer_id HAVING count(*) > 1
+  UNION ALL SELECT 'accounts', 'account_id', CAST(account_id AS VARCHAR), account_id, count(*)
+    FROM accounts GROUP BY account_id HAVING count(*) > 1
+  UNION ALL SELECT 'payments', 'tx_id', CAST(tx_id AS VARCHAR), tx_id, count(*)
+    FROM payments GROUP BY tx_id HAVING count(*) > 1),
+ranked AS (
+  SELECT 'unique' AS "check", table_name, column_name, value, occurrences,
+         row_number() OVER (PARTITION BY table_name, column_name
+                            ORDER BY num ASC NULLS FIRST, value COLLATE "C" ASC NULLS FIRST) AS sample_rank,
+         count(*) OVER (PARTITION BY table_name, column_name) AS n, 5 AS k
+  FROM rep
+  UNION ALL
+  SELECT 'format', 'holders', 'id_number', id_number, count(*), 
+         row_number() OVER (ORDER BY customer_id, id_number NULLS FIRST),
+         count(*) OVER (), 3
+  FROM holders
+  WHERE id_number IS NULL OR NOT regexp_full_match(id_number, '[0-9]{12}')
+  GROUP BY customer_id, id_number)
+SELECT "check", table_name, column_name, CAST(sample_rank AS INTEGER) AS sample_rank, value,
+       CAST(occurrences AS BIGINT) AS occurrences, n > k AS more
+FROM ranked WHERE sample_rank <= k
+"""

@@ -28,6 +28,7 @@ CASES = {
     "dq_id_format": (jobs.dq_id_format, quality.DQ_ID_FORMAT_SQL),
     "dq_foreign_key": (jobs.dq_foreign_key, quality.DQ_FOREIGN_KEY_REPORT_SQL),
     "dq_suite": (jobs.dq_suite, quality.DQ_SUITE_SQL),
+    "dq_violation_samples": (jobs.dq_violation_samples, quality.DQ_VIOLATION_SAMPLES_SQL),
     "orphan_transfer_targets": (jobs.orphan_transfer_targets, integrity.ORPHAN_TRANSFER_TARGETS_SQL),
     "duplicate_payment_deliveries": (jobs.duplicate_payment_deliveries, integrity.DUPLICATE_PAYMENT_DELIVERIES_SQL),
     "late_payment_backlog": (jobs.late_payment_backlog, integrity.LATE_PAYMENT_BACKLOG_SQL),

@@ -148,3 +148,18 @@ def test_empty_inputs(spark):
     assert I.validate_payments(empty, accounts).accepted.count() == 0
     assert T.insert_if_absent(empty, empty, "tx_id").count() == 0
     assert empty.where(F.lit(False)).count() == 0
+
+
+def test_reloading_an_extract_appends_nothing(spark):
+    from .conftest import scale_dir
+    from ledgerflow.sources.tables import read_table
+
+    root = scale_dir("sf0.001")
+    base = work_dir(spark, "reload")
+    load = I.validate_payments(read_table(spark, root, "payments"), read_table(spark, root, "accounts"))
+    first = I.load(spark, load, "payments", f"{base}/stored", f"{base}/q").count()
+    again = I.load(spark, load, "payments", f"{base}/stored", f"{base}/q").count()
+    assert first > 0 and again == 0
+    assert spark.read.parquet(f"{base}/stored").count() == first
+    reasons = spark.read.parquet(f"{base}/q").where(F.size("reasons") == 0).count()
+    assert reasons == 0
