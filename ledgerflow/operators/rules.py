@@ -314,3 +314,11 @@ SELECT tx_id, customer_id, day,
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS DECIMAL(28,2)) AS prior
 FROM s
 """
+
+UNTRUSTED_DEVICE_ALERTS_SQL = f"""
+SELECT t.tx_id, t.account_id, t.device_id, o.customer_id, t.tx_time
+FROM (SELECT DISTINCT tx_id, account_id, device_id, tx_time FROM payments
+      WHERE status = 'pending' AND target_id IS NOT NULL) t
+LEFT JOIN {_OWN} o USING (account_id)
+WHERE NOT EXISTS (SELECT 1 FROM devices d WHERE d.device_id = t.device_id AND d.customer_id = o.customer_id)
+"""
