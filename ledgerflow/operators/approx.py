@@ -43,19 +43,25 @@ def _summaries(k: int):
             total += len(pdf)
             counts = counts.add(pdf["key"].value_counts(), fill_value=0).astype("int64")
             counts = _reduce(counts, k)
-        # The partition's row total rides on one extra row with a zero count.
-        yield pd.DataFrame(
-            {
-                "key": pd.Series(list(counts.index) + [0], dtype="int64"),
-                "count": pd.Series(list(counts.values) + [0], dtype="int64"),
-                "total": pd.Series([0] * len(counts) + [total], dtype="int64"),
-            }
-        )
+        yield _summary_frame(counts, total)
 
     return summarise
 
 
-def _merge(k: int):
+def _summary_frame(counts: pd.Series, total: int) -> pd.DataFrame:
+    """Counters, plus one extra row with a zero count carrying the row total."""
+    return pd.DataFrame(
+        {
+            "key": pd.Series(list(counts.index) + [0], dtype="int64"),
+            "count": pd.Series(list(counts.values) + [0], dtype="int64"),
+            "total": pd.Series([0] * len(counts) + [total], dtype="int64"),
+        }
+    )
+
+
+def _merge(k: int, final: bool):
+    """Merge summaries; a final merge puts the total on every counter instead."""
+
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         total = 0
@@ -64,6 +70,9 @@ def _merge(k: int):
             live = pdf[pdf["count"] > 0]
             counts = counts.add(live.groupby("key")["count"].sum(), fill_value=0).astype("int64")
             counts = _reduce(counts, k)
+        if not final:
+            yield _summary_frame(counts, total)
+            return
         yield pd.DataFrame(
             {
                 "key": counts.index.astype("int64"),
@@ -75,7 +84,7 @@ def _merge(k: int):
     return merge
 
 
-def heavy_hitters(keys: DataFrame, column: str, k: int) -> DataFrame:
+def heavy_hitters(keys: DataFrame, column: str, k: int, fan_in: int = 64) -> DataFrame:
     """``(key, count, total)``: Misra-Gries counts of ``column`` with ``k`` counters.
 
     Each ``count`` is at most the exact count and at least the exact count
@@ -87,8 +96,16 @@ def heavy_hitters(keys: DataFrame, column: str, k: int) -> DataFrame:
         .where(F.col("key").isNotNull())
         .mapInPandas(_summaries(k), SUMMARY_SCHEMA)
     )
-    # At most k rows per input partition reach the single merging task.
-    return per_part.repartition(1).mapInPandas(_merge(k), SUMMARY_SCHEMA)
+    # Merge as a two-level tree: summaries are spread over ``fan_in`` tasks by
+    # their partition, and only those ``fan_in`` merged summaries (at most
+    # ``fan_in * k`` rows, whatever the data size) reach the final task.
+    middle = (
+        per_part.withColumn("_g", F.pmod(F.spark_partition_id(), F.lit(fan_in)))
+        .repartition(fan_in, "_g")
+        .drop("_g")
+        .mapInPandas(_merge(k, final=False), SUMMARY_SCHEMA)
+    )
+    return middle.repartition(1).mapInPandas(_merge(k, final=True), SUMMARY_SCHEMA)
 
 
 def approx_top_untrusted_customers(

@@ -18,18 +18,21 @@ from datetime import date
 
 _SETTLED = """
 WITH RECURSIVE
-acc AS (SELECT account_id, any_value(customer_id) AS customer_id,
-               CAST(round(any_value(balance) * 100) AS BIGINT) AS bal
-        FROM accounts GROUP BY account_id),
+acc AS MATERIALIZED (SELECT row_number() OVER (ORDER BY account_id) AS idx, *
+        FROM (SELECT account_id, any_value(customer_id) AS customer_id,
+                     CAST(round(any_value(balance) * 100) AS BIGINT) AS bal
+              FROM accounts GROUP BY account_id)),
 dev AS (SELECT device_id, any_value(customer_id) AS customer_id FROM devices GROUP BY device_id),
 ans AS (SELECT tx_id, any_value(auth_ok) AS auth_ok, any_value(strong_method) AS strong_method
         FROM auth_responses GROUP BY tx_id),
 p AS (SELECT DISTINCT tx_id, account_id, device_id, target_id, amount, tx_time FROM payments WHERE status = 'pending'),
-q AS (
+q AS MATERIALIZED (
   SELECT row_number() OVER (ORDER BY p.tx_time, p.tx_id) AS rn, p.*,
          CAST(round(p.amount * 100) AS BIGINT) AS c,
          CAST(p.tx_time AT TIME ZONE 'UTC' AS DATE) AS day,
          a.customer_id AS owner,
+         a.idx AS src_idx,
+         t.idx AS tgt_idx,
          a.account_id IS NOT NULL AS src_exists,
          t.account_id IS NOT NULL AS tgt_exists,
          CASE WHEN p.target_id IS NOT NULL THEN 'transfer' WHEN p.amount < 0 THEN 'withdrawal' ELSE 'deposit' END AS kind,
@@ -41,30 +44,41 @@ q AS (
   LEFT JOIN acc t ON t.account_id = p.target_id
   LEFT JOIN dev d ON d.device_id = p.device_id
   LEFT JOIN ans r ON r.tx_id = p.tx_id),
+-- One step per payment.  ``bal`` lists every account's balance in hundredths, by ``acc.idx``.
+-- Inner levels compute one value each, so no name can bind to a column of the step before.
 walk(rn, bal, outcome, applied, credited, src_after, tgt_after) AS (
-  SELECT 0, (SELECT map_from_entries(coalesce(list({'k': account_id, 'v': bal}), [])) FROM acc),
+  SELECT 0, (SELECT coalesce(list(bal ORDER BY idx), []) FROM acc),
          NULL::VARCHAR, NULL::BOOLEAN, NULL::BOOLEAN, NULL::BIGINT, NULL::BIGINT
   UNION ALL
-  SELECT q.rn, bal2, outcome, ok_src, credit_ok,
-         map_extract_value(bal2, q.account_id), map_extract_value(bal2, q.target_id)
+  SELECT z.rn,
+         list_transform(z.old_bal, lambda v, i: CASE WHEN i = z.tgt_idx AND z.credit_ok THEN z.tgt_new
+                                                     WHEN i = z.src_idx THEN z.src_new ELSE v END),
+         z.res, z.src_ok, z.credit_ok,
+         CASE WHEN z.tgt_idx = z.src_idx AND z.credit_ok THEN z.tgt_new ELSE z.src_new END,
+         CASE WHEN z.credit_ok THEN z.tgt_new ELSE z.tgt_old END
   FROM (
-    SELECT q.rn,
-           map_extract_value(w.bal, q.account_id) AS sb,
-           CASE WHEN q.kind = 'transfer' THEN -q.c ELSE q.c END AS delta,
-           coalesce(sb + delta >= 0, false) AS ok_src,
-           CASE WHEN q.kind = 'deposit' THEN 'success'
-                WHEN q.kind = 'withdrawal' THEN CASE WHEN ok_src THEN 'success' ELSE 'insufficient' END
-                WHEN NOT q.trusted THEN 'untrusted'
-                WHEN NOT ok_src THEN 'insufficient'
-                WHEN NOT q.auth_ok THEN 'auth_failed'
-                ELSE 'success' END AS outcome,
-           ok_src AND (q.kind <> 'transfer' OR outcome = 'success') AS moves,
-           CASE WHEN moves THEN map_concat(w.bal, MAP([q.account_id], [sb + delta])) ELSE w.bal END AS bal1,
-           map_extract_value(bal1, q.target_id) AS tb,
-           q.kind = 'transfer' AND outcome = 'success' AND coalesce(tb + q.c >= 0, false) AS credit_ok,
-           CASE WHEN credit_ok THEN map_concat(bal1, MAP([q.target_id], [tb + q.c])) ELSE bal1 END AS bal2
-    FROM walk w JOIN q ON q.rn = w.rn + 1
-  ) x JOIN q USING (rn)),
+    SELECT y.*, y.kind = 'transfer' AND y.res = 'success' AND coalesce(y.tgt_old + y.c >= 0, false) AS credit_ok,
+           y.tgt_old + y.c AS tgt_new
+    FROM (
+      SELECT x.*, CASE WHEN x.tgt_idx = x.src_idx THEN x.src_new ELSE x.old_bal[x.tgt_idx] END AS tgt_old
+      FROM (
+        SELECT u.*, CASE WHEN u.src_ok AND (u.kind <> 'transfer' OR u.res = 'success') THEN u.src_old + u.delta
+                         ELSE u.src_old END AS src_new
+        FROM (
+          SELECT t.*,
+                 CASE WHEN t.kind = 'deposit' THEN 'success'
+                      WHEN t.kind = 'withdrawal' THEN CASE WHEN t.src_ok THEN 'success' ELSE 'insufficient' END
+                      WHEN NOT t.trusted THEN 'untrusted'
+                      WHEN NOT t.src_ok THEN 'insufficient'
+                      WHEN NOT t.auth_ok THEN 'auth_failed'
+                      ELSE 'success' END AS res
+          FROM (
+            SELECT s.*, coalesce(s.src_old + s.delta >= 0, false) AS src_ok
+            FROM (
+              SELECT q.rn, q.kind, q.c, q.trusted, q.auth_ok, q.src_idx, q.tgt_idx, w.bal AS old_bal,
+                     w.bal[q.src_idx] AS src_old,
+                     CASE WHEN q.kind = 'transfer' THEN -q.c ELSE q.c END AS delta
+              FROM walk w JOIN q ON q.rn = w.rn + 1) s) t) u) x) y) z),
 stored AS (
   SELECT a.customer_id, CAST(s.tx_time AT TIME ZONE 'UTC' AS DATE) AS day, sum(abs(s.amount)) AS volume
   FROM (SELECT DISTINCT tx_id, account_id, amount, tx_time FROM payments WHERE status = 'success') s
@@ -111,7 +125,11 @@ FROM settled
 
 SETTLE_BATCH_SQL = settled_sql() + _OUTCOME_COLUMNS
 
-SETTLE_AS_OF_RUN_DATE_SQL = settled_sql(date(2026, 12, 30)) + _OUTCOME_COLUMNS
+
+def settle_as_of_sql(run_date: date) -> str:
+    """Outcomes under the original daily rule, which reads only ``run_date``'s volume."""
+    return settled_sql(run_date) + _OUTCOME_COLUMNS
+
 
 SETTLE_DEPOSITS_SQL = settled_sql() + """
 SELECT tx_id, account_id, status, applied, CAST(src_after / 100 AS DECIMAL(18,2)) AS balance_after
@@ -132,10 +150,10 @@ FROM settled WHERE kind = 'transfer'
 
 CLOSING_BALANCES_SQL = settled_sql() + """
 , final AS (SELECT bal FROM walk ORDER BY rn DESC LIMIT 1),
-closing AS (SELECT unnest(map_keys(bal)) AS account_id, unnest(map_values(bal)) AS cents FROM final)
+closing AS (SELECT unnest(bal) AS cents, generate_subscripts(bal, 1) AS idx FROM final)
 SELECT a.account_id, CAST(a.bal / 100 AS DECIMAL(18,2)) AS opening_balance,
        CAST(c.cents / 100 AS DECIMAL(18,2)) AS closing_balance
-FROM acc a JOIN closing c USING (account_id)
+FROM acc a JOIN closing c USING (idx)
 """
 
 VANISHED_TRANSFER_CREDITS_SQL = settled_sql() + """
@@ -152,7 +170,7 @@ FROM settled WHERE tier IS NOT NULL GROUP BY ALL
 
 SETTLEMENT_TOTALS_SQL = settled_sql() + """
 , final AS (SELECT bal FROM walk ORDER BY rn DESC LIMIT 1),
-sums AS (SELECT (SELECT sum(bal) FROM acc) AS opening, (SELECT list_sum(map_values(bal)) FROM final) AS closing),
+sums AS (SELECT (SELECT sum(bal) FROM acc) AS opening, (SELECT list_sum(bal) FROM final) AS closing),
 m AS (
   SELECT 'deposit_success' AS metric, count(*) FILTER (WHERE kind = 'deposit' AND outcome = 'success') AS v FROM settled
   UNION ALL SELECT 'withdrawal_success', count(*) FILTER (WHERE kind = 'withdrawal' AND outcome = 'success') FROM settled
@@ -183,22 +201,24 @@ FROM pays LEFT JOIN settled s USING (tx_id)
 
 GUARDED_BALANCE_SQL = """
 WITH RECURSIVE
-acc AS (SELECT account_id, CAST(round(any_value(balance) * 100) AS BIGINT) AS bal FROM accounts GROUP BY account_id),
-q AS (
-  SELECT row_number() OVER (ORDER BY p.tx_time, p.tx_id) AS rn, p.account_id, CAST(round(p.amount * 100) AS BIGINT) AS c
+acc AS MATERIALIZED (SELECT row_number() OVER (ORDER BY account_id) AS idx, *
+        FROM (SELECT account_id, CAST(round(any_value(balance) * 100) AS BIGINT) AS bal FROM accounts GROUP BY account_id)),
+q AS MATERIALIZED (
+  SELECT row_number() OVER (ORDER BY p.tx_time, p.tx_id) AS rn, p.account_id, acc.idx, CAST(round(p.amount * 100) AS BIGINT) AS c
   FROM (SELECT DISTINCT tx_id, account_id, amount, tx_time FROM payments WHERE status = 'pending' AND target_id IS NULL) p
   JOIN acc USING (account_id)),
 walk(rn, bal, ok) AS (
-  SELECT 0, (SELECT map_from_entries(coalesce(list({'k': account_id, 'v': bal}), [])) FROM acc), NULL::BOOLEAN
+  SELECT 0, (SELECT coalesce(list(bal ORDER BY idx), []) FROM acc), NULL::BOOLEAN
   UNION ALL
-  SELECT rn, CASE WHEN ok THEN map_concat(bal, MAP([account_id], [nb])) ELSE bal END, ok
-  FROM (SELECT q.rn, q.account_id, w.bal, map_extract_value(w.bal, q.account_id) + q.c AS nb, nb >= 0 AS ok
-        FROM walk w JOIN q ON q.rn = w.rn + 1)),
+  SELECT s.rn, CASE WHEN s.step_ok THEN list_transform(s.old_bal, lambda v, i: CASE WHEN i = s.idx THEN s.nb ELSE v END)
+                    ELSE s.old_bal END, s.step_ok
+  FROM (SELECT r.*, r.nb >= 0 AS step_ok
+        FROM (SELECT q.rn, q.idx, w.bal AS old_bal, w.bal[q.idx] + q.c AS nb FROM walk w JOIN q ON q.rn = w.rn + 1) r) s),
 final AS (SELECT bal FROM walk ORDER BY rn DESC LIMIT 1),
-per AS (SELECT q.account_id, count(*) FILTER (WHERE w.ok) AS applied, count(*) FILTER (WHERE NOT w.ok) AS skipped
-        FROM q JOIN walk w USING (rn) GROUP BY q.account_id)
+per AS (SELECT q.account_id, q.idx, count(*) FILTER (WHERE w.ok) AS applied, count(*) FILTER (WHERE NOT w.ok) AS skipped
+        FROM q JOIN walk w USING (rn) GROUP BY q.account_id, q.idx)
 SELECT per.account_id, CAST(acc.bal / 100 AS DECIMAL(18,2)) AS opening_balance,
-       CAST(map_extract_value(final.bal, per.account_id) / 100 AS DECIMAL(18,2)) AS closing_balance,
+       CAST(final.bal[per.idx] / 100 AS DECIMAL(18,2)) AS closing_balance,
        CAST(applied AS BIGINT) AS applied, CAST(skipped AS BIGINT) AS skipped
 FROM per JOIN acc USING (account_id), final
 """

@@ -14,6 +14,9 @@ from ledgerflow.schemas import TABLES
 
 BANKING_TABLES = tuple(TABLES)
 
+# Reference SQL: the payment columns read by the payments scan, every stored row.
+PAYMENTS_SCAN_SQL = "SELECT tx_id, account_id, amount, status, tx_time FROM payments"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

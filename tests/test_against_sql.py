@@ -9,6 +9,7 @@ import pytest
 from ledgerflow import jobs
 from ledgerflow.operators import integrity, quality, reports, rules, tables
 from ledgerflow.sources import ingest
+from ledgerflow.sources import tables as source_tables
 
 from .conftest import assert_same, scale_dir
 
@@ -50,6 +51,7 @@ CASES = {
     "ingest_devices": (jobs.ingest_devices, ingest.INGEST_DEVICES_SQL),
     "ingest_auth_responses": (jobs.ingest_auth_responses, ingest.INGEST_AUTH_RESPONSES_SQL),
     "sql_query": (jobs.sql_query_risk_summary, reports.RISK_SUMMARY_SQL),
+    "table_scan": (jobs.table_scan_payments, source_tables.PAYMENTS_SCAN_SQL),
 }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import jobs
@@ -14,13 +15,15 @@ from ledgerflow.sources.tables import read_tables
 from .conftest import scale_dir
 
 
-def test_heavy_hitters_bounds_with_a_hot_key(spark):
+@pytest.mark.parametrize("fan_in", [1, 3, 64])
+def test_heavy_hitters_bounds_with_a_hot_key(spark, fan_in):
     # Made-up keys: key 7 holds a third of all rows, the rest spread thinly.
     n = 30000
-    df = spark.range(n).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 997).alias("k")).repartition(6)
+    df = spark.range(n).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 997).alias("k")).repartition(12)
     exact = Counter({r.k: r.c for r in df.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()})
     k = 50
-    hh = {r.key: (r["count"], r.total) for r in AP.heavy_hitters(df, "k", k).collect()}
+    hh = {r.key: (r["count"], r.total) for r in AP.heavy_hitters(df, "k", k, fan_in=fan_in).collect()}
+    assert all(t == n for _, t in hh.values())
     total = next(iter(hh.values()))[1]
     assert total == n
     for key, (est, _) in hh.items():
