@@ -1,9 +1,15 @@
 """Running sums that stay parallel when one group holds a large share of rows.
 
 A plain window partitioned by the group key sends a whole group to one task.
-Here each group is cut into ordered buckets: bucket totals are aggregated
-map-side, prefix-summed over the (few) buckets of a group, and each bucket's
-own running sum is a window over that bucket alone.
+Here the global order ``(group, order)`` is cut into slices of about equal
+size at boundaries taken from a small sample of the sort keys, so a busy
+group spans many slices, even when many of its rows share one timestamp.
+A row's slice is a pure function of its key (a binary search over the
+boundaries), so every branch of the plan and every recomputation after a
+lost executor agree on it.  Each slice totals its groups map-side (at most
+one row per group and slice), those totals are prefix-summed per group
+across slices, and a window inside each ``(group, slice)`` adds the running
+sum within the slice.
 """
 
 from __future__ import annotations
@@ -13,42 +19,77 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Sampled keys per slice when choosing slice boundaries.
+SAMPLES_PER_SLICE = 32
+
+
+def slice_bounds(df: DataFrame, keys: Sequence[str], slices: int, seed: int = 17) -> list[Column]:
+    """Up to ``slices - 1`` ascending boundary keys that cut ``df`` into even slices.
+
+    Only a Bernoulli sample of about ``SAMPLES_PER_SLICE * slices`` keys
+    reaches the driver, whatever the size of ``df``.
+    """
+    keys = list(keys)
+    if slices <= 1:
+        return []
+    n = df.count()
+    if n == 0:
+        return []
+    fraction = min(1.0, SAMPLES_PER_SLICE * slices / n)
+    sample = df.select(*keys).sample(False, fraction, seed).orderBy(*keys).collect()
+    if not sample:
+        return []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    picks = sorted({len(sample) * i // slices for i in range(1, slices)} - {0})
+    return [F.struct(*[F.lit(sample[i][k]).cast(types[k]).alias(k) for k in keys]) for i in picks]
+
+
+def slice_of(key: Column, bounds: Sequence[Column]) -> Column:
+    """How many ``bounds`` are <= ``key``, by binary search (about log2 comparisons per row)."""
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key < bounds[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
+
+    return search(0, len(bounds))
+
 
 def sum_before(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
     value: Column,
-    bucket: Column,
     out: str,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over earlier rows of the same group.
 
-    ``order`` must be a total order within a group and ``bucket`` a column
-    that never decreases along it (for example the minute of a timestamp).
-    The first row of a group gets 0.
+    ``order`` must be a total order within a group.  The first row of a group
+    gets 0.  ``slices`` is the number of slices of the global order (default:
+    the session's shuffle partitions).
     """
-    group = list(group)
-    b = df.withColumn("_bucket", bucket).withColumn("_v", value)
-    totals = b.groupBy(*group, "_bucket").agg(F.sum("_v").alias("_bucket_total"))
+    group, order = list(group), list(order)
+    keys = [*group, *order]
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = slice_bounds(df, keys, n)
+    key = F.struct(*[F.col(k) for k in keys])
+    b = df.withColumn("_v", value).withColumn("_slice", slice_of(key, bounds))
+    totals = b.groupBy(*group, "_slice").agg(F.sum("_v").alias("_slice_total"))
     offsets = totals.withColumn(
         "_offset",
-        F.sum("_bucket_total").over(
-            Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        F.sum("_slice_total").over(
+            Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         ),
-    ).select(*group, "_bucket", "_offset")
+    ).select(*group, "_slice", "_offset")
     within = F.sum("_v").over(
-        Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
     zero = F.lit(0).cast(b.schema["_v"].dataType)
     return (
         b.withColumn("_within", within)
-        .join(offsets, [*group, "_bucket"])
+        .join(offsets, [*group, "_slice"])
         .withColumn(out, F.coalesce(F.col("_offset"), zero) + F.coalesce(F.col("_within"), zero))
-        .drop("_bucket", "_v", "_offset", "_within")
+        .drop("_slice", "_v", "_offset", "_within")
     )
-
-
-def minute_bucket(ts: str | Column) -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(60_000_000)).cast("bigint")

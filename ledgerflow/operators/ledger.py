@@ -9,8 +9,9 @@ Two paths keep this parallel at scale:
 
 * A *safe* account, whose opening balance covers the sum of every negative
   entry it could receive, never refuses anything.  Its balances are an
-  ordinary running sum, computed with bucketed windows so that one very busy
-  account (a company paying salaries) is spread over many tasks.
+  ordinary running sum, computed over range slices of the entry order so
+  that one very busy account (a company paying salaries) is spread over many
+  tasks.
 * Every other account is folded in ``(tx_time, tx_id, seq)`` order by
   ``mapInPandas`` over partitions clustered by ``account_id``.  The fold keeps
   only the current balance, so an account of any length streams through one
@@ -29,7 +30,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.scan import minute_bucket, sum_before
+from ledgerflow.functions.scan import sum_before
 
 # Entry roles.
 OPEN = 0  # opening balance of the account (amount = balance)
@@ -165,7 +166,6 @@ def running_balances(entries: DataFrame, openings: DataFrame) -> DataFrame:
         group=["account_id"],
         order=["tx_time", "tx_id", "seq"],
         value=F.col("_eff"),
-        bucket=minute_bucket("tx_time"),
         out="_before",
     )
     rows = before.join(openings, "account_id").select(

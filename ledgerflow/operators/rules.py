@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import band_index, kind, money, utc_day
-from ledgerflow.functions.scan import minute_bucket, sum_before
+from ledgerflow.functions.scan import sum_before
 from ledgerflow.operators.common import distinct_payments, owners, pending_transfers
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 
@@ -203,8 +203,9 @@ def auth_tier(
 def running_daily_volume(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """For each successful payment, its owner's successful volume earlier that UTC day.
 
-    Rows are ordered by ``(tx_time, tx_id)``; the sum is bucketed by minute so
-    a customer with a large share of the day's payments is spread over tasks.
+    Rows are ordered by ``(tx_time, tx_id)``; the sum runs over range slices
+    of that order, so a customer with a large share of the day's payments
+    (even at one timestamp) is spread over tasks.
     """
     s = successful_payments(payments, accounts)
     out = sum_before(
@@ -212,7 +213,6 @@ def running_daily_volume(payments: DataFrame, accounts: DataFrame) -> DataFrame:
         group=["customer_id", "day"],
         order=["tx_time", "tx_id"],
         value=F.abs("amount").cast("decimal(28,2)"),
-        bucket=minute_bucket("tx_time"),
         out="prior",
     )
     return out.select("tx_id", "customer_id", "day", F.col("prior").cast("decimal(28,2)").alias("prior"))

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import cents, from_cents, kind, money, utc_day
-from ledgerflow.functions.scan import minute_bucket, sum_before
+from ledgerflow.functions.scan import sum_before
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators.rules import crosses_band, daily_volume, tier_columns, with_answer, with_trust
 from ledgerflow.policy import DEFAULT_POLICY, Policy
@@ -313,7 +313,6 @@ def _with_tiers(out: DataFrame, volume: DataFrame, policy: Policy, as_of_date: d
         group=["customer_id", "day"],
         order=["tx_time", "tx_id"],
         value=value,
-        bucket=minute_bucket("tx_time"),
         out="_run",
     ).join(volume, ["customer_id", "day"], "left")
     prior = running.select(
