@@ -88,6 +88,10 @@ def daily_payment_report(spark, source):
     return R.daily_payment_report(read_table(spark, source, "payments"))
 
 
+def customer_failure_rate_by_day(spark, source):
+    return R.customer_failure_rate_by_day(*_t(spark, source, "payments", "accounts", "auth_log", "risk_tag"))
+
+
 # Data quality
 
 

@@ -175,6 +175,49 @@ def daily_payment_report(payments: DataFrame) -> DataFrame:
     )
 
 
+def customer_failure_rate_by_day(
+    payments: DataFrame, accounts: DataFrame, auth_log: DataFrame, risk_tag: DataFrame
+) -> DataFrame:
+    """Per customer and UTC day: settled payments, failures, the failure share and its causes.
+
+    Finds customers locked out by the device rule or by authentication.  A
+    failed payment counts once, under the first cause that applies: an
+    untrusted-device flag, then a failed authentication record, otherwise
+    another refusal (short funds).  Pending payments are undecided and left
+    out.  Causes are gathered per payment by one aggregate over the flags and
+    records, so the payments are joined once, on ``tx_id``.
+    """
+    pays = distinct_payments(payments.where(F.col("status") != "pending"), "account_id", "status", "tx_time").join(
+        owners(accounts), "account_id"
+    )
+    causes = (
+        risk_tag.where(F.col("severity") == UNTRUSTED_SEVERITY)
+        .select("tx_id", F.lit(True).alias("untrusted"), F.lit(False).alias("auth_refused"))
+        .unionByName(
+            auth_log.where(F.col("success_flag") == F.lit(False)).select(
+                "tx_id", F.lit(False).alias("untrusted"), F.lit(True).alias("auth_refused")
+            )
+        )
+        .groupBy("tx_id")
+        .agg(F.max("untrusted").alias("untrusted"), F.max("auth_refused").alias("auth_refused"))
+    )
+    failed = F.col("status") == "failed"
+    untrusted = failed & F.coalesce(F.col("untrusted"), F.lit(False))
+    refused = failed & ~untrusted & F.coalesce(F.col("auth_refused"), F.lit(False))
+    return (
+        pays.join(causes, "tx_id", "left")
+        .groupBy("customer_id", utc_day("tx_time").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("settled"),
+            F.count_if(failed).alias("failed"),
+            (F.count_if(failed) / F.count(F.lit(1))).cast("double").alias("failure_rate"),
+            F.count_if(untrusted).alias("untrusted_device"),
+            F.count_if(refused).alias("auth_failed"),
+            F.count_if(failed & ~untrusted & ~refused).alias("other_failed"),
+        )
+    )
+
+
 # Reference SQL (DuckDB, over views named after the tables) for the reports above.
 
 FAILED_AUTH_ATTEMPTS_SQL = """
@@ -263,3 +306,27 @@ SELECT CAST(tx_time AT TIME ZONE 'UTC' AS DATE) AS day,
 FROM p
 GROUP BY ALL
 """
+
+CUSTOMER_FAILURE_RATE_BY_DAY_SQL = """
+WITH pays AS (SELECT DISTINCT tx_id, account_id, status, tx_time FROM payments WHERE status <> 'pending'),
+own AS (SELECT DISTINCT account_id, customer_id FROM accounts),
+causes AS (
+  SELECT tx_id, bool_or(u) AS u, bool_or(a) AS a
+  FROM (SELECT tx_id, true AS u, false AS a FROM risk_tag WHERE severity = 4
+        UNION ALL
+        SELECT tx_id, false, true FROM auth_log WHERE success_flag = false) c
+  GROUP BY tx_id),
+t AS (
+  SELECT o.customer_id, CAST(p.tx_time AT TIME ZONE 'UTC' AS DATE) AS day, p.status = 'failed' AS f,
+         coalesce(c.u, false) AS u, coalesce(c.a, false) AS a
+  FROM pays p JOIN own o USING (account_id) LEFT JOIN causes c USING (tx_id))
+SELECT customer_id, day,
+       CAST(count(*) AS BIGINT) AS settled,
+       CAST(count(*) FILTER (WHERE f) AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE f) AS DOUBLE) / count(*) AS failure_rate,
+       CAST(count(*) FILTER (WHERE f AND u) AS BIGINT) AS untrusted_device,
+       CAST(count(*) FILTER (WHERE f AND NOT u AND a) AS BIGINT) AS auth_failed,
+       CAST(count(*) FILTER (WHERE f AND NOT u AND NOT a) AS BIGINT) AS other_failed
+FROM t
+GROUP BY customer_id, day
+"""

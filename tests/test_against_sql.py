@@ -24,6 +24,7 @@ CASES = {
     "top_untrusted_customers": (jobs.top_untrusted_customers, reports.TOP_UNTRUSTED_CUSTOMERS_SQL),
     "customer_risk_profile": (jobs.customer_risk_profile, reports.CUSTOMER_RISK_PROFILE_SQL),
     "daily_payment_report": (jobs.daily_payment_report, reports.DAILY_PAYMENT_REPORT_SQL),
+    "customer_failure_rate_by_day": (jobs.customer_failure_rate_by_day, reports.CUSTOMER_FAILURE_RATE_BY_DAY_SQL),
     "dq_not_null": (jobs.dq_not_null, quality.DQ_NOT_NULL_SQL),
     "dq_unique": (jobs.dq_unique, quality.DQ_UNIQUE_SQL),
     "dq_id_format": (jobs.dq_id_format, quality.DQ_ID_FORMAT_SQL),
