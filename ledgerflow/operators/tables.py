@@ -124,15 +124,16 @@ def check_constraints(rows: DataFrame, table: str, parents: Mapping[str, DataFra
     """One row per distinct key: copies, verdict and every reason, sorted, without repeats.
 
     Identical repeated rows collapse; rows that share a key but differ add
-    ``duplicate_key``.  Flags are combined with ``max`` per key, so a key
-    repeated any number of times is one bounded aggregate.
+    ``duplicate_key``.  Whole rows are counted first (a hash aggregate that
+    combines copies map-side, however many there are), then each key sums its
+    copies, counts its distinct versions and combines its flags with ``max``.
     """
     key = KEYS[table]
     flagged, names = reason_flags(rows, table, parents)
-    whole = F.struct(*[F.col(c) for c in rows.columns])
-    grouped = flagged.groupBy(key).agg(
-        F.count(F.lit(1)).alias("copies"),
-        (~F.min(whole).eqNullSafe(F.max(whole))).alias("_r:duplicate_key"),
+    versions = flagged.groupBy(*[F.col(f"`{c}`") for c in flagged.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = versions.groupBy(key).agg(
+        F.sum("_copies").alias("copies"),
+        (F.count(F.lit(1)) > 1).alias("_r:duplicate_key"),
         *[F.max(F.col(f"`_r:{n}`")).alias(f"_r:{n}") for n in names],
     )
     all_names = sorted(names + ["duplicate_key"])

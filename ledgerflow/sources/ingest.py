@@ -28,17 +28,18 @@ class Load:
 
 
 def _with_differing_repeats(accepted: DataFrame, rejected: DataFrame, key: str) -> Load:
-    """Keep one copy per key; a key whose accepted rows differ is rejected as ``duplicate_key``."""
-    whole = F.struct(*[F.col(c) for c in accepted.columns])
-    differing = (
-        accepted.groupBy(key)
-        .agg((~F.min(whole).eqNullSafe(F.max(whole))).alias("_differ"))
-        .where("_differ")
-        .select(key)
-    )
+    """Keep one copy per key; a key whose accepted rows differ is rejected as ``duplicate_key``.
+
+    Distinct whole rows come from a hash aggregate that combines copies
+    map-side; a key with one distinct row keeps it, a key with several is
+    rejected with all of its rows.
+    """
+    versions = accepted.distinct()
+    per_key = versions.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
+    differing = per_key.where(F.col("_versions") > 1).select(key)
     dup_rows = accepted.join(differing, key, "left_semi").withColumn("reasons", F.array(F.lit("duplicate_key")))
-    kept = first_per_key(accepted.join(differing, key, "left_anti"), key)
-    return Load(kept, rejected.unionByName(dup_rows))
+    kept = versions.join(per_key.where(F.col("_versions") == 1).select(key), key, "left_semi")
+    return Load(kept.select(*accepted.columns), rejected.unionByName(dup_rows))
 
 
 def validate_payments(extract: DataFrame, accounts: DataFrame) -> Load:
