@@ -228,6 +228,10 @@ def vanished_transfer_credits(spark, source):
     return S.vanished_transfer_credits(settlement_run(spark, source))
 
 
+def settlement_ledger(spark, source):
+    return S.settlement_ledger(settlement_run(spark, source))
+
+
 def auth_tier_counts(spark, source):
     return S.auth_tier_counts(settlement_run(spark, source))
 

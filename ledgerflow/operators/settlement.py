@@ -489,6 +489,39 @@ def vanished_transfer_credits(s: Settlement) -> DataFrame:
     )
 
 
+def settlement_ledger(s: Settlement) -> DataFrame:
+    """Every guarded balance entry of a run, to audit why a payment was or was not applied.
+
+    One row per entry on an existing account: a deposit or withdrawal on its
+    account, the debit of a transfer that passed the device check (applied
+    only when the transfer succeeded), and the credit of a successful
+    transfer on its target.  ``amount`` is signed as the entry moves money;
+    ``balance_after`` is the account's balance once the payment settled.
+    """
+    o = s.outcomes
+    k = F.col("kind")
+    success = F.col("outcome") == "success"
+    source = o.where(F.col("src_exists") & ((k != "transfer") | F.col("trusted"))).select(
+        "account_id",
+        "tx_id",
+        F.when(k == "transfer", F.lit("debit")).otherwise(k).alias("entry"),
+        F.when(k == "transfer", -F.col("amount")).otherwise(F.col("amount")).cast("decimal(18,2)").alias("amount"),
+        F.when(k == "deposit", F.col("applied")).otherwise(success).alias("applied"),
+        F.col("source_balance_after").alias("balance_after"),
+        "outcome",
+    )
+    credit = o.where((k == "transfer") & success & F.col("tgt_exists")).select(
+        F.col("target_id").alias("account_id"),
+        "tx_id",
+        F.lit("credit").alias("entry"),
+        F.col("amount").cast("decimal(18,2)").alias("amount"),
+        F.col("target_credited").alias("applied"),
+        F.col("target_balance_after").alias("balance_after"),
+        "outcome",
+    )
+    return source.unionByName(credit)
+
+
 def auth_tier_counts(s: Settlement) -> DataFrame:
     """Transfers reaching authentication by tier and type, with failures and amounts."""
     return (

@@ -161,6 +161,18 @@ SELECT tx_id, target_id, amount, CASE WHEN NOT tgt_exists THEN 'unknown_target'
 FROM settled WHERE kind = 'transfer' AND outcome = 'success' AND NOT credited
 """
 
+SETTLEMENT_LEDGER_SQL = settled_sql() + """
+SELECT account_id, tx_id, CASE WHEN kind = 'transfer' THEN 'debit' ELSE kind END AS entry,
+       CAST(CASE WHEN kind = 'transfer' THEN -amount ELSE amount END AS DECIMAL(18,2)) AS amount,
+       CASE WHEN kind = 'deposit' THEN applied ELSE outcome = 'success' END AS applied,
+       CAST(src_after / 100 AS DECIMAL(18,2)) AS balance_after, outcome
+FROM settled WHERE src_exists AND (kind <> 'transfer' OR trusted)
+UNION ALL
+SELECT target_id, tx_id, 'credit', CAST(amount AS DECIMAL(18,2)), credited,
+       CAST(tgt_after / 100 AS DECIMAL(18,2)), outcome
+FROM settled WHERE kind = 'transfer' AND outcome = 'success' AND tgt_exists
+"""
+
 AUTH_TIER_COUNTS_SQL = settled_sql() + """
 SELECT tier, auth_type, CAST(count(*) AS BIGINT) AS transfers,
        CAST(count(*) FILTER (WHERE outcome = 'auth_failed') AS BIGINT) AS failed,

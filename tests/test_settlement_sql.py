@@ -24,6 +24,7 @@ CASES = {
     "closing_balances": (jobs.closing_balances, SQL.CLOSING_BALANCES_SQL),
     "vanished_transfer_credits": (jobs.vanished_transfer_credits, SQL.VANISHED_TRANSFER_CREDITS_SQL),
     "auth_tier_counts": (jobs.auth_tier_counts, SQL.AUTH_TIER_COUNTS_SQL),
+    "settlement_ledger": (jobs.settlement_ledger, SQL.SETTLEMENT_LEDGER_SQL),
     "settlement_totals": (jobs.settlement_totals, SQL.SETTLEMENT_TOTALS_SQL),
     "guarded_balance": (jobs.guarded_balance, SQL.GUARDED_BALANCE_SQL),
     "publish_settlement": (jobs.publish_settlement, SQL.PUBLISHED_PAYMENTS_SQL),
