@@ -15,7 +15,10 @@ Two paths keep this parallel at scale:
 * Every other account is folded in ``(tx_time, tx_id, seq)`` order by
   ``mapInPandas`` over partitions clustered by ``account_id``.  The fold keeps
   only the current balance, so an account of any length streams through one
-  task in Arrow batches without being held in memory.
+  task in Arrow batches without being held in memory.  Each Arrow batch is
+  folded with array operations (a cumulative sum per account, recomputed
+  once per refused entry); only accounts with many refusals in one batch
+  fall back to a row loop.
 
 Amounts are exact integer hundredths (bigint) inside the ledger.
 """
@@ -25,6 +28,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -48,40 +52,100 @@ RESULT_SCHEMA = "account_id long, tx_id long, seq int, role int, applied boolean
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Passes of the array fold before the accounts still unresolved go to the row loop.
+VECTOR_PASSES = 8
+
+
+def _fold_rows(accounts, roles, amounts, carry_account, carry_balance):
+    """Exact fold of one sorted batch, row by row: ``(applied, balance after)`` per row."""
+    n = len(accounts)
+    applied = np.ones(n, dtype=bool)
+    after = np.zeros(n, dtype=np.int64)
+    account, balance = carry_account, carry_balance
+    for i in range(n):
+        a = accounts[i]
+        if a != account:
+            account, balance = a, 0
+        role, x = roles[i], amounts[i]
+        if role == OPEN:
+            balance = x
+        elif role == TEST:
+            applied[i] = balance + x >= 0
+        else:
+            nb = balance + x
+            if nb >= 0:
+                balance = nb
+            else:
+                applied[i] = False
+        after[i] = balance
+    return applied, after
+
+
+def _fold_batch(accounts: np.ndarray, roles: np.ndarray, amounts: np.ndarray, carry_account, carry_balance):
+    """Fold one sorted batch with array operations: ``(applied, balance after)`` per row.
+
+    Balances before each row are a cumulative sum per account.  A pass finds,
+    in every account, the first entry the guard refuses; that entry is set to
+    move nothing and the sums are recomputed.  Entries before an account's
+    first refusal are final after one pass, so an account with ``r``
+    refusals needs ``r + 1`` passes.  Accounts still unresolved after
+    ``VECTOR_PASSES`` passes are folded by the exact row loop.
+    """
+    n = len(accounts)
+    starts = np.empty(n, dtype=bool)
+    starts[0] = True
+    starts[1:] = accounts[1:] != accounts[:-1]
+    seg = np.cumsum(starts) - 1
+    first_row = np.flatnonzero(starts)
+    base = np.zeros(len(first_row), dtype=np.int64)
+    carried = carry_account is not None and accounts[0] == carry_account
+    if carried:
+        base[0] = carry_balance
+    test = roles == TEST
+    guarded = (roles != OPEN) & ~test
+    moved = np.where(test, 0, amounts).astype(np.int64)
+    refused = np.zeros(n, dtype=bool)
+    for attempt in range(VECTOR_PASSES + 1):
+        before_all = np.cumsum(moved) - moved
+        before = base[seg] + before_all - before_all[first_row][seg]
+        ok = before + amounts >= 0
+        bad = np.flatnonzero(guarded & ~ok & ~refused)
+        if len(bad) == 0 or attempt == VECTOR_PASSES:
+            break
+        bad_seg = seg[bad]
+        first_bad = bad[np.r_[True, bad_seg[1:] != bad_seg[:-1]]]
+        refused[first_bad] = True
+        moved[first_bad] = 0
+    applied = np.where(test, ok, ~refused)
+    after = before + moved
+    if len(bad):
+        rows = np.isin(seg, np.unique(seg[bad]))
+        carry = (carry_account, carry_balance) if carried and rows[0] else (None, 0)
+        a, b = _fold_rows(accounts[rows].tolist(), roles[rows].tolist(), amounts[rows].tolist(), *carry)
+        applied[rows] = a
+        after[rows] = b
+    return applied, after
+
+
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Fold sorted entries of whole accounts, carrying the balance across batches."""
     account = None
     balance = 0
     for pdf in batches:
-        accounts = pdf["account_id"].tolist()
-        roles = pdf["role"].tolist()
-        amounts = pdf["amount"].tolist()
-        n = len(accounts)
-        applied = [True] * n
-        after = [0] * n
-        closed_accounts: list[int] = []
-        closed_balances: list[int] = []
-        for i in range(n):
-            a = accounts[i]
-            if a != account:
-                if account is not None:
-                    closed_accounts.append(account)
-                    closed_balances.append(balance)
-                account = a
-                balance = 0
-            role = roles[i]
-            x = amounts[i]
-            if role == OPEN:
-                balance = x
-            elif role == TEST:
-                applied[i] = balance + x >= 0
-            else:
-                nb = balance + x
-                if nb >= 0:
-                    balance = nb
-                else:
-                    applied[i] = False
-            after[i] = balance
+        if len(pdf) == 0:
+            continue
+        accounts = pdf["account_id"].to_numpy(dtype=np.int64)
+        roles = pdf["role"].to_numpy(dtype=np.int64)
+        amounts = pdf["amount"].to_numpy(dtype=np.int64)
+        applied, after = _fold_batch(accounts, roles, amounts, account, balance)
+        # Accounts that end inside this batch: each one before a change of account.
+        ends = np.flatnonzero(accounts[1:] != accounts[:-1])
+        closed_accounts = accounts[ends].tolist()
+        closed_balances = after[ends].tolist()
+        if account is not None and accounts[0] != account:
+            closed_accounts.insert(0, account)
+            closed_balances.insert(0, balance)
+        account, balance = int(accounts[-1]), int(after[-1])
         out = pd.DataFrame(
             {
                 "account_id": pdf["account_id"],
