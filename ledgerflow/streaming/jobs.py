@@ -18,9 +18,10 @@ State:
 * Settlement cannot be expressed as keyed state (a transfer debits one
   account and credits another), so each micro-batch runs the batch
   settlement in ``foreachBatch`` from the balances and daily volumes stored
-  by the previous micro-batch.  Outputs are written under ``batch=<id>`` and
-  marked complete last, so a replayed micro-batch overwrites its own output
-  and changes nothing else.
+  by earlier micro-batches: a periodic full snapshot plus the changes
+  written since.  Outputs are written under ``batch=<id>`` and marked
+  complete last, so a replayed micro-batch overwrites its own output and
+  changes nothing else.
 """
 
 from __future__ import annotations
@@ -308,13 +309,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def _last_complete(spark: SparkSession, state_dir: str, before: int) -> int | None:
-    """The highest micro-batch id below ``before`` whose state was written completely."""
+def _completed(spark: SparkSession, state_dir: str, before: int) -> list[int]:
+    """Ids below ``before`` of micro-batches whose state was written completely, ascending."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/balances")
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(base):
-        return None
+        return []
     done = []
     for st in fs.listStatus(base):
         name = st.getPath().getName()
@@ -322,7 +323,45 @@ def _last_complete(spark: SparkSession, state_dir: str, before: int) -> int | No
             b = int(name[len("batch="):])
             if b < before:
                 done.append(b)
-    return max(done) if done else None
+    return sorted(done)
+
+
+def _read_batches(spark: SparkSession, folder: str, batches: list[int]) -> DataFrame:
+    """The given ``batch=<id>`` parts of ``folder``, with their ``batch`` column."""
+    return spark.read.option("basePath", folder).parquet(*[f"{folder}/batch={b}" for b in batches])
+
+
+def _state_before(spark: SparkSession, state_dir: str, batch_id: int, initial: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Balances ``(account_id, customer_id, balance)`` and daily volumes before micro-batch ``batch_id``.
+
+    The last complete snapshot (or the initial accounts), overlaid with the
+    balance changes of the complete micro-batches after it and summed with
+    their added volumes.  Snapshots are written every few micro-batches, so
+    only a bounded number of small deltas is read.
+    """
+    done = _completed(spark, state_dir, batch_id)
+    snaps = [b for b in done if _exists(spark, f"{state_dir}/snapshot_balances/batch={b}/_SUCCESS")]
+    if snaps:
+        last = snaps[-1]
+        balances = spark.read.parquet(f"{state_dir}/snapshot_balances/batch={last}")
+        volume = spark.read.parquet(f"{state_dir}/snapshot_volume/batch={last}")
+        tail = [b for b in done if b > last]
+    else:
+        balances = initial.select("account_id", "customer_id", "balance")
+        volume = spark.createDataFrame([], "customer_id long, day date, volume decimal(28,2)")
+        tail = done
+    if tail:
+        latest = (
+            _read_batches(spark, f"{state_dir}/balances", tail)
+            .groupBy("account_id")
+            .agg(F.max_by("closing_balance", "batch").alias("_latest"))
+        )
+        balances = balances.join(latest, "account_id", "left").select(
+            "account_id", "customer_id", F.coalesce("_latest", "balance").alias("balance")
+        )
+        added = _read_batches(spark, f"{state_dir}/volume", tail).drop("batch")
+        volume = _sum_volume(volume.unionByName(added))
+    return balances, volume
 
 
 def stream_settlement(
@@ -335,16 +374,19 @@ def stream_settlement(
     checkpoint: str,
     policy: Policy = DEFAULT_POLICY,
     trigger: Trigger = Trigger(),
+    snapshot_every: int = 50,
 ) -> list[StreamingQuery]:
     """Settle payments micro-batch by micro-batch, carrying balances and daily volumes.
 
     Each arriving ``tx_id`` is kept only on its first delivery (streaming
-    deduplication).  Micro-batch ``n`` reads the balances and volumes written
-    by the last completed micro-batch before it, settles its pending rows by
-    the batch rules (late rows use their own date; nothing is dropped), adds
-    its arriving settled rows to the stored history volume, and writes
-    outcomes, balances and volumes under ``batch=n``; balances are written
-    last and mark the micro-batch complete.
+    deduplication).  Micro-batch ``n`` reads the state left by the complete
+    micro-batches before it, settles its pending rows by the batch rules
+    (late rows use their own date; nothing is dropped) and counts its
+    arriving settled rows as history.  It writes its outcomes, the daily
+    volume it added and, every ``snapshot_every`` micro-batches, a full
+    snapshot of balances and volumes; last it writes the balances that
+    changed, which marks the micro-batch complete.  Only changes are written
+    per micro-batch, so the cost follows the micro-batch, not the table.
     """
     arriving = read_stream(spark, payments_path, "payments", trigger).dropDuplicates(["tx_id"])
     initial_state = S.account_state(accounts)
@@ -355,31 +397,29 @@ def stream_settlement(
 
         if _exists(spark, out("balances") + "/_SUCCESS"):
             return
-        prev = _last_complete(spark, state_dir, batch_id)
-        if prev is None:
-            state = initial_state
-            volume = spark.createDataFrame([], "customer_id long, day date, volume decimal(28,2)")
-        else:
-            state = spark.read.parquet(f"{state_dir}/balances/batch={prev}").select(
-                "account_id", "customer_id", F.col("closing_balance").alias("balance")
-            )
-            volume = spark.read.parquet(f"{state_dir}/volume/batch={prev}")
+        state, volume = _state_before(spark, state_dir, batch_id, initial_state)
         rows = batch.persist()
         history = (
             rows.where(F.col("status") == "success")
             .join(state.select("account_id", "customer_id"), "account_id")
             .withColumn("day", utc_day("tx_time"))
         )
-        volume = _sum_volume(volume.unionByName(RU.daily_volume(history)))
+        history_volume = RU.daily_volume(history)
         pending = rows.where(F.col("status") == "pending").select(
             "tx_id", "account_id", "device_id", "target_id", "amount", "tx_time"
         )
-        s = S.settle_pending(pending, state, devices, auth_responses, volume, policy)
+        s = S.settle_pending(pending, state, devices, auth_responses, _sum_volume(volume.unionByName(history_volume)), policy)
         s.outcomes.write.mode("overwrite").parquet(out("outcomes"))
         settled = s.outcomes.where((F.col("outcome") == "success") & F.col("customer_id").isNotNull())
-        new_volume = _sum_volume(volume.unionByName(RU.daily_volume(settled.select("customer_id", "day", "amount"))))
-        new_volume.write.mode("overwrite").parquet(out("volume"))
-        s.balances.write.mode("overwrite").parquet(out("balances"))
+        added = _sum_volume(history_volume.unionByName(RU.daily_volume(settled.select("customer_id", "day", "amount"))))
+        added.write.mode("overwrite").parquet(out("volume"))
+        if batch_id % snapshot_every == 0:
+            s.balances.select("account_id", "customer_id", F.col("closing_balance").alias("balance")).write.mode(
+                "overwrite"
+            ).parquet(out("snapshot_balances"))
+            _sum_volume(volume.unionByName(added)).write.mode("overwrite").parquet(out("snapshot_volume"))
+        changed = s.balances.where(~F.col("closing_balance").eqNullSafe(F.col("opening_balance")))
+        changed.select("account_id", "customer_id", "closing_balance").write.mode("overwrite").parquet(out("balances"))
         rows.unpersist()
 
     q = trigger.apply(arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(settle_micro_batch)).start()
@@ -397,13 +437,8 @@ def _sum_volume(volume: DataFrame) -> DataFrame:
 
 
 def settled_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
-    """All outcomes written by completed micro-batches of :func:`stream_settlement`."""
-    last = _last_complete(spark, state_dir, 2**62)
-    if last is None:
+    """All outcomes written by complete micro-batches of :func:`stream_settlement`."""
+    complete = _completed(spark, state_dir, 2**62)
+    if not complete:
         return spark.createDataFrame([], OUTCOME_SCHEMA)
-    done = spark.read.parquet(f"{state_dir}/balances").select("batch").distinct()
-    complete = [
-        b for b in (r["batch"] for r in done.collect()) if _exists(spark, f"{state_dir}/balances/batch={b}/_SUCCESS")
-    ]
-    outcomes = spark.read.parquet(f"{state_dir}/outcomes")
-    return outcomes.where(F.col("batch").isin(complete)).select(*S.OUTCOME_COLUMNS)
+    return _read_batches(spark, f"{state_dir}/outcomes", complete).select(*S.OUTCOME_COLUMNS)

@@ -47,16 +47,23 @@ def one_file_per_batch():
     return ST.Trigger(available_now=True, max_files_per_trigger=1)
 
 
-def test_stream_settlement_in_time_ordered_batches_equals_one_batch(spark, small):
+@pytest.mark.parametrize("every", [1, 2, 50])
+def test_stream_settlement_in_time_ordered_batches_equals_one_batch(spark, small, every):
     src = deliver(spark, small["payments"], 3, "settle")
     state, ck = work_dir(spark, "st-state"), work_dir(spark, "st-ck")
     args = (spark, src, small["accounts"], small["devices"], small["auth_responses"], state, ck)
-    ST.stream_settlement(*args, trigger=one_file_per_batch())
+    ST.stream_settlement(*args, trigger=one_file_per_batch(), snapshot_every=every)
     got = spark_rows(ST.settled_outcomes(spark, state))
-    want = spark_rows(S.settle_batch_view(S.settle(small["payments"], small["accounts"], small["devices"], small["auth_responses"])))
+    run = S.settle(small["payments"], small["accounts"], small["devices"], small["auth_responses"])
+    want = spark_rows(S.settle_batch_view(run))
     assert got == want
+    # The stored state after the last micro-batch holds the batch run's closing balances.
+    balances, _ = ST._state_before(spark, state, 2**62, S.account_state(small["accounts"]))
+    assert spark_rows(balances.select("account_id", "balance")) == spark_rows(
+        run.balances.select("account_id", "closing_balance")
+    )
     # A restart from the checkpoint finds nothing new and changes nothing.
-    ST.stream_settlement(*args, trigger=one_file_per_batch())
+    ST.stream_settlement(*args, trigger=one_file_per_batch(), snapshot_every=every)
     assert spark_rows(ST.settled_outcomes(spark, state)) == want
 
 
