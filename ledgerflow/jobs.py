@@ -357,7 +357,7 @@ def stream_daily_customer_volume(spark, source):
     ST.stream_daily_customer_volume(
         spark, _stream_source(source, "payments"), read_table(spark, source, "accounts"), f"{base}/volume", f"{base}/checkpoint"
     )
-    return spark.read.parquet(f"{base}/volume")
+    return ST.daily_customer_volume_table(spark, f"{base}/volume")
 
 
 def stream_payment_validation(spark, source):

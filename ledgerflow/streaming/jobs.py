@@ -157,11 +157,15 @@ def stream_daily_customer_volume(
     out: str,
     checkpoint: str,
     trigger: Trigger = Trigger(),
+    snapshot_every: int = 50,
 ) -> list[StreamingQuery]:
     """Each customer's successful volume per UTC day, updated as payments arrive.
 
     Late rows update their own (old) day: there is no watermark, so no row is
-    dropped.  Each micro-batch publishes the complete table.
+    dropped.  The aggregate runs in update mode, so a micro-batch writes only
+    the ``(customer_id, day)`` totals it changed, under ``updates/batch=<id>``;
+    every ``snapshot_every`` micro-batches the totals are folded into a full
+    snapshot.  Read the table with :func:`daily_customer_volume_table`.
     """
     pays = (
         read_stream(spark, payments_path, "payments", trigger)
@@ -172,14 +176,59 @@ def stream_daily_customer_volume(
     volume = pays.groupBy("customer_id", utc_day("tx_time").alias("day")).agg(
         F.sum(F.abs("amount")).cast("decimal(28,2)").alias("volume")
     )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
+        if batch_id % snapshot_every == 0:
+            table = _latest_totals(spark, out, batch_id + 1, snapshots_before=batch_id)
+            table.write.mode("overwrite").parquet(f"{out}/snapshot/batch={batch_id}")
+
     q = trigger.apply(
-        volume.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
-            _publish_overwrite(out)
-        )
+        volume.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     ).start()
     return _run([q], trigger)
 
 
+def _batches_done(spark: SparkSession, folder: str, before: int) -> list[int]:
+    """Ids below ``before`` of ``batch=<id>`` parts of ``folder`` that were written completely."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    done = []
+    for st in fs.listStatus(base):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            b = int(name[len("batch="):])
+            if b < before:
+                done.append(b)
+    return sorted(done)
+
+
+def _latest_totals(spark: SparkSession, out: str, before: int, snapshots_before: int | None = None) -> DataFrame:
+    """Daily volumes after the micro-batches below ``before``: last snapshot, then newer totals per key.
+
+    ``snapshots_before`` excludes later snapshots, so a replayed micro-batch
+    never reads the snapshot it is about to overwrite.
+    """
+    snaps = _batches_done(spark, f"{out}/snapshot", before if snapshots_before is None else snapshots_before)
+    updates = _batches_done(spark, f"{out}/updates", before)
+    schema = "customer_id long, day date, volume decimal(28,2)"
+    base = spark.read.parquet(f"{out}/snapshot/batch={snaps[-1]}") if snaps else spark.createDataFrame([], schema)
+    tail = [b for b in updates if not snaps or b > snaps[-1]]
+    if not tail:
+        return base
+    newer = _read_batches(spark, f"{out}/updates", tail)
+    latest = newer.groupBy("customer_id", "day").agg(F.max_by("volume", "batch").alias("volume"))
+    return base.join(latest, ["customer_id", "day"], "left_anti").unionByName(latest)
+
+
+def daily_customer_volume_table(spark: SparkSession, out: str) -> DataFrame:
+    """The current daily volumes published by :func:`stream_daily_customer_volume`."""
+    return _latest_totals(spark, out, 2**62)
+
+
 def stream_payment_validation(
     spark: SparkSession,
     payments_path: str,

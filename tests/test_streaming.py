@@ -75,11 +75,18 @@ def test_stream_risk_summary_counts_redelivered_flags_once(spark, small):
     assert spark_rows(spark.read.parquet(out)) == spark_rows(R.risk_summary(small["risk_tag"]))
 
 
-def test_stream_daily_volume_and_validation(spark, small):
+@pytest.mark.parametrize("every", [1, 2, 50])
+def test_stream_daily_volume_and_validation(spark, small, every):
     src = deliver(spark, small["payments"], 3, "pays", overlap=0.3)
     out, ck = work_dir(spark, "vol-out"), work_dir(spark, "vol-ck")
-    ST.stream_daily_customer_volume(spark, src, small["accounts"], out, ck, one_file_per_batch())
-    assert spark_rows(spark.read.parquet(out)) == spark_rows(RU.daily_customer_volume(small["payments"], small["accounts"]))
+    want_volume = spark_rows(RU.daily_customer_volume(small["payments"], small["accounts"]))
+    ST.stream_daily_customer_volume(spark, src, small["accounts"], out, ck, one_file_per_batch(), snapshot_every=every)
+    assert spark_rows(ST.daily_customer_volume_table(spark, out)) == want_volume
+    # A restart from the checkpoint counts nothing twice.
+    ST.stream_daily_customer_volume(spark, src, small["accounts"], out, ck, one_file_per_batch(), snapshot_every=every)
+    assert spark_rows(ST.daily_customer_volume_table(spark, out)) == want_volume
+    if every != 1:
+        return
     stored, quarantine, ck2 = work_dir(spark, "val-out"), work_dir(spark, "val-q"), work_dir(spark, "val-ck")
     ST.stream_payment_validation(spark, src, small["accounts"], stored, quarantine, ck2, one_file_per_batch())
     want = I.validate_payments(small["payments"], small["accounts"]).accepted
@@ -116,3 +123,25 @@ def test_stream_failure_leaderboard(spark, small):
 def test_registered_stream_jobs_run_over_the_extract_files(spark):
     root = scale_dir("sf0.001")
     assert spark_rows(jobs.stream_risk_summary(spark, root)) == spark_rows(jobs.risk_summary(spark, root))
+
+
+def test_volume_snapshot_of_a_replayed_batch_reads_only_earlier_snapshots(spark):
+    # Made-up totals: batch 0 is a complete snapshot, batch 1 wrote an update
+    # and a snapshot, and is then replayed.
+    out = work_dir(spark, "vol-replay")
+    schema = "customer_id long, day date, volume decimal(28,2)"
+    day = F.to_date(F.lit("2026-12-01"))
+    first = spark.createDataFrame([(1, 5), (2, 7)], "customer_id long, v long").select(
+        "customer_id", day.alias("day"), F.col("v").cast("decimal(28,2)").alias("volume")
+    )
+    first.write.parquet(f"{out}/updates/batch=0")
+    first.write.parquet(f"{out}/snapshot/batch=0")
+    update = spark.createDataFrame([(2, 9)], "customer_id long, v long").select(
+        "customer_id", day.alias("day"), F.col("v").cast("decimal(28,2)").alias("volume")
+    )
+    update.write.parquet(f"{out}/updates/batch=1")
+    ST._latest_totals(spark, out, 2, snapshots_before=1).write.parquet(f"{out}/snapshot/batch=1")
+    rebuilt = ST._latest_totals(spark, out, 2, snapshots_before=1)
+    assert rebuilt.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+    assert sorted((r.customer_id, int(r.volume)) for r in rebuilt.collect()) == [(1, 5), (2, 9)]
+    assert sorted((r.customer_id, int(r.volume)) for r in ST.daily_customer_volume_table(spark, out).collect()) == [(1, 5), (2, 9)]
