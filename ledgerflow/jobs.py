@@ -349,7 +349,7 @@ def stream_failure_leaderboard(spark, source):
         f"{base}/leaderboard",
         f"{base}/checkpoint",
     )
-    return spark.read.parquet(f"{base}/leaderboard").orderBy("fail_type", F.desc("total_failures"), "customer_id")
+    return ST.published_leaderboard(spark, f"{base}/leaderboard").orderBy("fail_type", F.desc("total_failures"), "customer_id")
 
 
 def stream_daily_customer_volume(spark, source):

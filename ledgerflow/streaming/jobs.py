@@ -111,8 +111,11 @@ def stream_failure_leaderboard(
 
     Both streams are joined to the payment and account tables, reduced to one
     ``(fail_type, customer_id, key)`` row per record or flag, deduplicated by
-    key and counted.  Ranking is not a streaming operation, so each
-    micro-batch ranks the complete counts (one row per customer and type).
+    key and counted in update mode, so a micro-batch sees only the counts it
+    changed.  Counts never fall, so a customer whose count did not change
+    cannot overtake the previous leaders: each micro-batch ranks the
+    previous leaderboard together with the changed counts and publishes the
+    result under ``batch=<id>``.  Read it with :func:`published_leaderboard`.
     """
     failed = payments.where(F.col("status") == "failed").select("tx_id", "account_id").dropDuplicates(["tx_id"])
     pays = payments.select("tx_id", "account_id").dropDuplicates(["tx_id"])
@@ -138,18 +141,46 @@ def stream_failure_leaderboard(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        by_type = R.top_auth_failures(
-            batch.where(F.col("fail_type") != R.UNTRUSTED_LABEL).withColumnRenamed("fail_type", "auth_type"), policy
-        )
-        untrusted = R.top_untrusted_customers(batch.where(F.col("fail_type") == R.UNTRUSTED_LABEL), policy)
-        R.leaderboard_from_tops(by_type, untrusted).write.mode("overwrite").parquet(out)
+        earlier = _batches_done(spark, out, batch_id)
+        leaders = spark.read.parquet(f"{out}/batch={earlier[-1]}") if earlier else None
+        merge_leaderboard(batch, leaders, policy).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     q = trigger.apply(
-        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     ).start()
     return _run([q], trigger)
 
 
+LEADERBOARD_SCHEMA = "fail_type string, customer_id long, total_failures long"
+
+
+def merge_leaderboard(changed: DataFrame, leaders: DataFrame | None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The leaderboard after ``changed`` counts ``(fail_type, customer_id, total_failures)``.
+
+    ``leaders`` is the previous leaderboard.  Counts only grow, so the new
+    leaders are among the previous ones and the changed counts; a changed
+    count replaces the previous one of its customer and type.
+    """
+    keys = ["fail_type", "customer_id"]
+    candidates = changed.select(*keys, "total_failures")
+    if leaders is not None:
+        kept = leaders.select(*keys, "total_failures").join(candidates.select(*keys), keys, "left_anti")
+        candidates = kept.unionByName(candidates)
+    by_type = R.top_auth_failures(
+        candidates.where(F.col("fail_type") != R.UNTRUSTED_LABEL).withColumnRenamed("fail_type", "auth_type"), policy
+    )
+    untrusted = R.top_untrusted_customers(candidates.where(F.col("fail_type") == R.UNTRUSTED_LABEL), policy)
+    return R.leaderboard_from_tops(by_type, untrusted)
+
+
+def published_leaderboard(spark: SparkSession, out: str) -> DataFrame:
+    """The latest leaderboard published by :func:`stream_failure_leaderboard`."""
+    done = _batches_done(spark, out, 2**62)
+    if not done:
+        return spark.createDataFrame([], LEADERBOARD_SCHEMA)
+    return spark.read.parquet(f"{out}/batch={done[-1]}")
+
+
 def stream_daily_customer_volume(
     spark: SparkSession,
     payments_path: str,

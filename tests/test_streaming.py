@@ -116,8 +116,35 @@ def test_stream_failure_leaderboard(spark, small):
     tags = deliver(spark, small["risk_tag"], 2, "flags", overlap=0.3)
     out, ck = work_dir(spark, "lb-out"), work_dir(spark, "lb-ck")
     ST.stream_failure_leaderboard(spark, fixed, tags, small["payments"], small["accounts"], out, ck, trigger=one_file_per_batch())
-    want = R.failure_leaderboard(small["payments"], small["accounts"], small["auth_log"], small["risk_tag"])
-    assert spark_rows(spark.read.parquet(out)) == spark_rows(want)
+    want = spark_rows(R.failure_leaderboard(small["payments"], small["accounts"], small["auth_log"], small["risk_tag"]))
+    assert spark_rows(ST.published_leaderboard(spark, out)) == want
+    # A restart from the checkpoint counts nothing twice.
+    ST.stream_failure_leaderboard(spark, fixed, tags, small["payments"], small["accounts"], out, ck, trigger=one_file_per_batch())
+    assert spark_rows(ST.published_leaderboard(spark, out)) == want
+
+
+def test_leaderboard_from_previous_leaders_and_changed_counts(spark):
+    # Made-up counts over three micro-batches: ranking the previous top five with
+    # the changed counts equals ranking every count so far.
+    out = work_dir(spark, "lb-merge")
+    keys = "fail_type string, customer_id long, total_failures long"
+    batches = [
+        [("PIN", c, 10 - c) for c in range(1, 9)] + [(R.UNTRUSTED_LABEL, 1, 3), (R.UNTRUSTED_LABEL, 2, 3)],
+        [("PIN", 8, 20), ("PIN", 7, 4), ("OTP", 5, 1), (R.UNTRUSTED_LABEL, 3, 9)],
+        [("PIN", 6, 9), ("PIN", 1, 9)],
+    ]
+    everything = {}
+    leaders = None
+    for i, rows in enumerate(batches):
+        ST.merge_leaderboard(spark.createDataFrame(rows, keys), leaders).write.parquet(f"{out}/batch={i}")
+        leaders = ST.published_leaderboard(spark, out)
+        everything.update({(t, c): n for t, c, n in rows})
+        full = spark.createDataFrame([(t, c, n) for (t, c), n in everything.items()], keys)
+        want = R.leaderboard_from_tops(
+            R.top_auth_failures(full.where(F.col("fail_type") != R.UNTRUSTED_LABEL).withColumnRenamed("fail_type", "auth_type")),
+            R.top_untrusted_customers(full.where(F.col("fail_type") == R.UNTRUSTED_LABEL)),
+        )
+        assert spark_rows(ST.published_leaderboard(spark, out)) == spark_rows(want)
 
 
 def test_registered_stream_jobs_run_over_the_extract_files(spark):
