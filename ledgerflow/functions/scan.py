@@ -18,16 +18,57 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ByteType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    ShortType,
+    TimestampType,
+)
 
 # Sampled keys per slice when choosing slice boundaries.
 SAMPLES_PER_SLICE = 32
+# Most slices per running sum: the slice search is a binary tree of this many
+# leaves inside one expression, which must stay small enough to compile.
+MAX_SLICES = 256
 
 
-def slice_bounds(df: DataFrame, keys: Sequence[str], slices: int, seed: int = 17) -> list[Column]:
-    """Up to ``slices - 1`` ascending boundary keys that cut ``df`` into even slices.
+def _encoded(name: str, dt: DataType) -> Column:
+    """A key column as an exact value that a SQL literal can restore."""
+    c = F.col(f"`{name}`")
+    if isinstance(dt, TimestampType):
+        return F.unix_micros(c).alias(name)
+    if isinstance(dt, DateType):
+        return F.unix_date(c).alias(name)
+    if isinstance(dt, DecimalType):
+        return c.cast("string").alias(name)
+    return c.alias(name)
+
+
+def _literal(value, dt: DataType) -> str:
+    """SQL text restoring one encoded key value with its exact type."""
+    if value is None:
+        return f"CAST(NULL AS {dt.simpleString()})"
+    if isinstance(dt, TimestampType):
+        return f"timestamp_micros({int(value)}L)"
+    if isinstance(dt, DateType):
+        return f"date_from_unix_date({int(value)})"
+    if isinstance(dt, DecimalType):
+        return f"CAST('{value}' AS {dt.simpleString()})"
+    if isinstance(dt, (LongType, IntegerType, ShortType, ByteType)):
+        return f"CAST({int(value)} AS {dt.simpleString()})"
+    raise TypeError(f"unsupported slice key type {dt.simpleString()}")
+
+
+def slice_bounds(df: DataFrame, keys: Sequence[str], slices: int, seed: int = 17) -> list[str]:
+    """Up to ``slices - 1`` ascending boundary keys, as SQL struct literals, that cut ``df`` evenly.
 
     Only a Bernoulli sample of about ``SAMPLES_PER_SLICE * slices`` keys
-    reaches the driver, whatever the size of ``df``.
+    reaches the driver, whatever the size of ``df``.  Key columns may be
+    integers, decimals, dates or timestamps.
     """
     keys = list(keys)
     if slices <= 1:
@@ -35,25 +76,33 @@ def slice_bounds(df: DataFrame, keys: Sequence[str], slices: int, seed: int = 17
     n = df.count()
     if n == 0:
         return []
+    types = {f.name: f.dataType for f in df.schema.fields}
     fraction = min(1.0, SAMPLES_PER_SLICE * slices / n)
-    sample = df.select(*keys).sample(False, fraction, seed).orderBy(*keys).collect()
+    sample = (
+        df.select(*keys)
+        .sample(False, fraction, seed)
+        .orderBy(*keys)
+        .select(*[_encoded(k, types[k]) for k in keys])
+        .collect()
+    )
     if not sample:
         return []
-    types = {f.name: f.dataType for f in df.schema.fields}
     picks = sorted({len(sample) * i // slices for i in range(1, slices)} - {0})
-    return [F.struct(*[F.lit(sample[i][k]).cast(types[k]).alias(k) for k in keys]) for i in picks]
+    return [
+        "named_struct(" + ", ".join(f"'{k}', {_literal(sample[i][k], types[k])}" for k in keys) + ")" for i in picks
+    ]
 
 
-def slice_of(key: Column, bounds: Sequence[Column]) -> Column:
-    """How many ``bounds`` are <= ``key``, by binary search (about log2 comparisons per row)."""
+def slice_of(key: str, bounds: Sequence[str]) -> Column:
+    """How many ``bounds`` are <= the struct column ``key``, by binary search (log2 comparisons per row)."""
 
-    def search(lo: int, hi: int) -> Column:
+    def search(lo: int, hi: int) -> str:
         if lo == hi:
-            return F.lit(lo)
+            return str(lo)
         mid = (lo + hi) // 2
-        return F.when(key < bounds[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
+        return f"CASE WHEN `{key}` < {bounds[mid]} THEN {search(lo, mid)} ELSE {search(mid + 1, hi)} END"
 
-    return search(0, len(bounds))
+    return F.expr(search(0, len(bounds)))
 
 
 def sum_before(
@@ -68,14 +117,18 @@ def sum_before(
 
     ``order`` must be a total order within a group.  The first row of a group
     gets 0.  ``slices`` is the number of slices of the global order (default:
-    the session's shuffle partitions).
+    the session's shuffle partitions, at most ``MAX_SLICES``).
     """
     group, order = list(group), list(order)
     keys = [*group, *order]
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
     bounds = slice_bounds(df, keys, n)
-    key = F.struct(*[F.col(k) for k in keys])
-    b = df.withColumn("_v", value).withColumn("_slice", slice_of(key, bounds))
+    b = (
+        df.withColumn("_v", value)
+        .withColumn("_key", F.struct(*[F.col(f"`{k}`") for k in keys]))
+        .withColumn("_slice", slice_of("_key", bounds))
+        .drop("_key")
+    )
     totals = b.groupBy(*group, "_slice").agg(F.sum("_v").alias("_slice_total"))
     offsets = totals.withColumn(
         "_offset",

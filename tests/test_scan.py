@@ -45,6 +45,25 @@ def test_slices_split_a_hot_group_at_one_time(spark):
     )
     keys = ["g", "t", "id"]
     bounds = slice_bounds(df, keys, 16)
-    sizes = df.groupBy("g", slice_of(F.struct(*keys), bounds).alias("s")).count()
+    sizes = df.withColumn("k", F.struct(*keys)).groupBy("g", slice_of("k", bounds).alias("s")).count()
     largest = sizes.agg(F.max("count")).first()[0]
     assert largest < n / 4
+
+
+def test_slice_bounds_keep_exact_dates_timestamps_and_decimals(spark):
+    # Made-up keys of every supported type; slices must follow their exact order.
+    df = spark.range(3000).select(
+        (F.col("id") % 3).alias("g"),
+        F.date_add(F.lit("2026-10-01").cast("date"), (F.col("id") % 90).cast("int")).alias("d"),
+        F.timestamp_micros(F.col("id") * 1_000_003 + 7).alias("t"),
+        (F.col("id") / F.lit(100)).cast("decimal(18,2)").alias("m"),
+        F.col("id"),
+    )
+    keys = ["g", "d", "t", "m", "id"]
+    bounds = slice_bounds(df, keys, 8)
+    assert 1 <= len(bounds) <= 7
+    sliced = df.withColumn("k", F.struct(*keys)).withColumn("s", slice_of("k", bounds))
+    rows = sorted(sliced.select(*keys, "s").collect(), key=lambda r: tuple(r[k] for k in keys))
+    slices = [r.s for r in rows]
+    assert slices == sorted(slices)
+    assert slices[0] == 0 and slices[-1] == len(bounds)
