@@ -206,6 +206,7 @@ def _fixed_point(tx: DataFrame, state: DataFrame, policy: Policy, max_rounds: in
     cands = cands.join(unsafe_targets, "target_id", "left").withColumn(
         "tgt_unsafe", F.coalesce("tgt_unsafe", F.lit(False)) & F.col("tgt_exists")
     ).persist()
+    held = [safety, unsafe_open, unsafe_static, cands]
 
     dirty: DataFrame | None = None
     n_dirty = 0
@@ -259,6 +260,9 @@ def _fixed_point(tx: DataFrame, state: DataFrame, policy: Policy, max_rounds: in
     )
     safe_results = L.running_balances(safe_entries, openings.join(safe_ids, "account_id", "left_semi"))
     results = cut_lineage(unsafe_results.unionByName(safe_results))
+    # The results are checkpointed, so the inputs held for the rounds can go.
+    for df in held:
+        df.unpersist()
     return results, cands, len(rounds), converged
 
 
@@ -426,7 +430,12 @@ def settle(
     """
     state = account_state(accounts).persist()
     volume = stored_volume(payments, accounts).persist()
-    return settle_pending(pending_payments(payments), state, devices, auth_responses, volume, policy, as_of_date)
+    try:
+        # Outcomes and balances come back checkpointed, so nothing reads these afterwards.
+        return settle_pending(pending_payments(payments), state, devices, auth_responses, volume, policy, as_of_date)
+    finally:
+        state.unpersist()
+        volume.unpersist()
 
 
 def settle_pending(
