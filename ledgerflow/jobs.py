@@ -394,3 +394,11 @@ def stream_settlement(spark, source):
     a, d, r = _t(spark, source, "accounts", "devices", "auth_responses")
     ST.stream_settlement(spark, _stream_source(source, "payments"), a, d, r, f"{base}/state", f"{base}/checkpoint")
     return ST.settled_outcomes(spark, f"{base}/state")
+
+
+def stream_settlement_balances(spark, source):
+    """Balances changed by each settled micro-batch of the payments stream."""
+    base = work_dir(spark, "stream-settlement-balances")
+    a, d, r = _t(spark, source, "accounts", "devices", "auth_responses")
+    ST.stream_settlement(spark, _stream_source(source, "payments"), a, d, r, f"{base}/state", f"{base}/checkpoint")
+    return ST.settlement_balance_changes(spark, f"{base}/state")

@@ -156,6 +156,14 @@ SELECT a.account_id, CAST(a.bal / 100 AS DECIMAL(18,2)) AS opening_balance,
 FROM acc a JOIN closing c USING (idx)
 """
 
+ONE_BATCH_BALANCE_CHANGES_SQL = settled_sql() + """
+, final AS (SELECT bal FROM walk ORDER BY rn DESC LIMIT 1),
+closing AS (SELECT unnest(bal) AS cents, generate_subscripts(bal, 1) AS idx FROM final)
+SELECT CAST(0 AS BIGINT) AS batch, a.account_id, a.customer_id, CAST(c.cents / 100 AS DECIMAL(18,2)) AS balance
+FROM acc a JOIN closing c USING (idx)
+WHERE c.cents <> a.bal
+"""
+
 VANISHED_TRANSFER_CREDITS_SQL = settled_sql() + """
 SELECT tx_id, target_id, amount, CASE WHEN NOT tgt_exists THEN 'unknown_target' ELSE 'credit_refused' END AS reason
 FROM settled WHERE kind = 'transfer' AND outcome = 'success' AND NOT credited

@@ -522,3 +522,17 @@ def settled_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
     if not complete:
         return spark.createDataFrame([], OUTCOME_SCHEMA)
     return _read_batches(spark, f"{state_dir}/outcomes", complete).select(*S.OUTCOME_COLUMNS)
+
+
+def settlement_balance_changes(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``(batch, account_id, customer_id, balance)``: each balance a complete micro-batch changed.
+
+    Written by :func:`stream_settlement`, so operations can follow a busy
+    account through the day micro-batch by micro-batch.
+    """
+    complete = _completed(spark, state_dir, 2**62)
+    if not complete:
+        return spark.createDataFrame([], "batch long, account_id long, customer_id long, balance decimal(18,2)")
+    return _read_batches(spark, f"{state_dir}/balances", complete).select(
+        F.col("batch").cast("bigint").alias("batch"), "account_id", "customer_id", F.col("closing_balance").alias("balance")
+    )

@@ -28,6 +28,7 @@ CASES = {
     "settlement_totals": (jobs.settlement_totals, SQL.SETTLEMENT_TOTALS_SQL),
     "guarded_balance": (jobs.guarded_balance, SQL.GUARDED_BALANCE_SQL),
     "publish_settlement": (jobs.publish_settlement, SQL.PUBLISHED_PAYMENTS_SQL),
+    "stream_settlement_balances": (jobs.stream_settlement_balances, SQL.ONE_BATCH_BALANCE_CHANGES_SQL),
 }
 
 

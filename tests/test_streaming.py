@@ -62,6 +62,12 @@ def test_stream_settlement_in_time_ordered_batches_equals_one_batch(spark, small
     assert spark_rows(balances.select("account_id", "balance")) == spark_rows(
         run.balances.select("account_id", "closing_balance")
     )
+    # Each account's last recorded change is its closing balance.
+    changes = ST.settlement_balance_changes(spark, state)
+    assert changes.select("batch").distinct().count() > 1
+    latest = changes.groupBy("account_id").agg(F.max_by("balance", "batch").alias("balance"))
+    closing = {r.account_id: r.closing_balance for r in run.balances.collect()}
+    assert all(closing[r.account_id] == r.balance for r in latest.collect())
     # A restart from the checkpoint finds nothing new and changes nothing.
     ST.stream_settlement(*args, trigger=one_file_per_batch(), snapshot_every=every)
     assert spark_rows(ST.settled_outcomes(spark, state)) == want
