@@ -22,6 +22,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one banking table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
