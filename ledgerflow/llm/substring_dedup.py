@@ -2,7 +2,7 @@
 
 A passage counts from ``window`` words on.  Every window of a text is named by
 a hash, and neighbouring windows that share their *anchor*, the smallest hash
-among their five-word runs, travel together in one row.  Equal windows have
+among their four-word runs, travel together in one row.  Equal windows have
 equal anchors, so they meet, wherever they stand and however long the repeated
 passage is.
 """
@@ -13,13 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.words import WordIds, runs, text_rows
 
-ANCHOR = 5
+ANCHOR = 4
 #: Bytes kept of a window's hash; together with its anchor it has 112 bits.
 BYTES = 6
 
@@ -53,12 +54,20 @@ def _windows(length: int):
     return run
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as they travel to their marked places: compressed, since all of them do."""
+    tool = zstandard.ZstdCompressor(level=3, write_checksum=False)
+    for keys, texts in text_rows(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(map(tool.compress, texts), pa.binary())], names=["doc_id", "packed"])
+
+
 def _removal(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool = zstandard.ZstdDecompressor()
         for batch in batches:
             rows = []
-            for key, text, places in zip(*(c.to_pylist() for c in batch.columns)):
-                words = (text or "").encode().split()
+            for key, packed, places in zip(*(c.to_pylist() for c in batch.columns)):
+                words = tool.decompress(packed).split()
                 gone = np.zeros(len(words) + 1, np.int32)
                 if places:
                     places = np.unique(np.array(places))
@@ -98,5 +107,6 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     without ``doc_id`` is returned whole.
     """
     places = repeated_windows(docs, length).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(places, "doc_id", "left")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    rows = rows.mapInArrow(_packed, "doc_id bigint, packed binary").join(places, "doc_id", "left")
     return rows.mapInArrow(_removal(length), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
