@@ -111,7 +111,13 @@ def passes(thresholds: list[tuple] = THRESHOLDS) -> Column:
 
 
 def keep_good(docs: DataFrame, thresholds: list[tuple] = THRESHOLDS) -> DataFrame:
-    """The rows of ``docs`` that pass the table, with all their columns, whatever their names."""
+    """The rows of ``docs`` that pass the table, with all their columns, whatever their names.
+
+    The verdict contains a row number, so that Spark evaluates it once where it
+    stands; a filter on it would else be copied, with all that it is made of,
+    into every step below.
+    """
     row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("text"))
-    good = quality_measures(row, "row").where(passes(thresholds))
+    verdict = passes(thresholds) & (F.monotonically_increasing_id() >= 0)
+    good = quality_measures(row, "row").select("row", verdict.alias("good")).where("good")
     return good.select(*(F.col(f"row.`{c}`").alias(c) for c in docs.columns))
