@@ -8,21 +8,28 @@ words at once.  Only words with a failing pair go through the merge list.
 
 from __future__ import annotations
 
-import heapq
 import json
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How a byte-level vocabulary cuts text into words.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-REMEMBERED_WORDS = 250_000
+#: Stretches that can be cut alone: no word begins before white space that follows other characters.
+STRETCH = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
+
+#: Stretches and words remembered, and texts whose new words are encoded together.
+REMEMBERED = 200_000
+TOGETHER = 128
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -58,7 +65,9 @@ class Codec:
         keys = parts[:, 0] * size + parts[:, 1]
         by_key = np.argsort(keys)
         self.keys, self.key_rank = keys[by_key], by_key
-        self.merged = dict(zip(keys.tolist(), zip(range(len(parts)), parts[:, 2].tolist())))
+        if np.any(np.diff(parts[:, 2]) <= 0):
+            raise ValueError("token ids must rise in the order of the merges")
+        self.exact = tiktoken.Encoding("exact", pat_str=WORD, mergeable_ranks=self.id_of, special_tokens={})
 
         made = np.flatnonzero(self.rank >= 0)
         self.whole = np.ones(size, bool)  # tokens that their own text is encoded to
@@ -68,8 +77,9 @@ class Codec:
 
         special = "|".join(map(regex.escape, self.special))
         self.cut = regex.compile(f"({special})") if special else None
-        self.word = regex.compile(WORD)
-        self.known: dict[str, bytes] = {}
+        self.word, self.stretch = regex.compile(WORD), re.compile(STRETCH)
+        self.special_ids = {t: pack("<I", i) for t, i in self.special.items()}
+        self.known, self.words = dict(self.special_ids), {}
 
     def apart(self, a: np.ndarray, b: np.ndarray, before: np.ndarray | int = _NEVER) -> np.ndarray:
         """Whether merging never joins text across the boundary of tokens a and b before a given rank.
@@ -104,62 +114,41 @@ class Codec:
             at = end
         return out
 
-    def merge(self, word: bytes) -> list[int]:
-        """Apply the merge list exactly: always the earliest merge, leftmost first."""
-        tokens = [self.id_of[word[i : i + 1]] for i in range(len(word))]
-        after, prior = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
-
-        def push(i: int) -> None:
-            if i >= 0 and after[i] < len(tokens) and (m := self.merged.get(tokens[i] * self.size + tokens[after[i]])):
-                heapq.heappush(waiting, (m[0], i, m[1], tokens[i], tokens[after[i]]))
-
-        waiting: list[tuple] = []
-        for i in range(len(tokens) - 1):
-            push(i)
-        while waiting:
-            _, i, made, a, b = heapq.heappop(waiting)
-            j = after[i]
-            if tokens[i] != a or j >= len(tokens) or tokens[j] != b:
-                continue
-            tokens[i], tokens[j], after[i] = made, -1, after[j]
-            if after[j] < len(tokens):
-                prior[after[j]] = i
-            push(prior[i])
-            push(i)
-        return [t for t in tokens if t >= 0]
-
-    def learn(self, words: Iterable[str]) -> None:
+    def learn(self, new: list[str]) -> None:
         """Encode new words together and remember them."""
-        words = list(words)
-        raw = [w.encode() for w in words]
+        raw = [w.encode() for w in new]
         found = [self.propose(w) for w in raw]
-        tokens = np.array([t for f in found for t in f], np.int64)
-        ends = np.cumsum([len(f) for f in found])
-        bad = np.zeros(len(tokens) + 1, np.int64)
-        bad[:-1] = ~self.whole[tokens]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        tokens, ends = np.array([t for f in found for t in f], np.int64), np.cumsum(sizes)
+        bad = ~self.whole[tokens]
         inside = np.ones(len(tokens), bool)
         inside[ends - 1] = False
         pair = np.flatnonzero(inside)
         bad[pair] |= ~self.apart(tokens[pair], tokens[pair + 1])
-        failing = np.add.reduceat(bad, ends - [len(f) for f in found]) if len(found) else bad[:0]
-        for word, text, proposed, wrong in zip(words, raw, found, failing.tolist()):
-            self.known[word] = np.array(self.merge(text) if wrong else proposed, "<u4").tobytes()
+        for i in np.flatnonzero(np.logical_or.reduceat(bad, ends - sizes)).tolist():
+            found[i] = self.exact._encode_single_piece(raw[i])
+        for word, own in zip(new, found):
+            self.words[word] = pack(f"<{len(own)}I", *own)
 
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text, as little-endian unsigned 32-bit integers."""
         out = []
-        for part in self.cut.split(text) if self.cut else [text]:
-            if part in self.special:
-                out.append(np.uint32(self.special[part]).astype("<u4").tobytes())
-                continue
-            words = self.word.findall(part)
-            if new := set(words).difference(self.known):
-                if len(self.known) + len(new) > REMEMBERED_WORDS:
-                    self.known.clear()
-                    new = set(words)
+        for first in range(0, len(texts), TOGETHER):
+            parts = [self.cut.split(t) if self.cut else [t] for t in texts[first : first + TOGETHER]]
+            stretches = [[s for p in own for s in ([p] if p in self.special else self.stretch.findall(p))] for own in parts]
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+                self.known.update(self.special_ids)
+            if len(self.words) > REMEMBERED:
+                self.words.clear()
+            unseen = list(set().union(*stretches).difference(self.known))
+            cut = list(map(self.word.findall, unseen))
+            if new := list(set().union(*cut).difference(self.words)):
                 self.learn(new)
-            out.extend(map(self.known.__getitem__, words))
-        return b"".join(out)
+            word = self.words.__getitem__
+            self.known.update(zip(unseen, (b"".join(map(word, own)) for own in cut)))
+            out += [b"".join(map(self.known.__getitem__, own)) for own in stretches]
+        return out
 
     def decode(self, ids: bytes) -> str:
         tokens = np.frombuffer(ids, "<u4").tolist()
@@ -185,7 +174,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = codec(tokenizer)
         for batch in batches:
-            ids = [tool.encode(t or "") for t in batch.column(1).to_pylist()]
+            ids = tool.encode([t or "" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.binary()), pa.array(map(tool.decode, ids), pa.string())],
                 names=["doc_id", "ids", "decoded"],
