@@ -29,14 +29,14 @@ from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import WordIds, mix, runs, text_rows
 
 #: Coordinates of a point, and points in a leaf of the tree.
-GROUPS = 64
+GROUPS = 512
 LEAF = 32
 #: Points of one cell that one tree holds; a larger cell is joined block by block.
 BLOCK = 4096
 #: Two groups at least agree, so that an empty one does not count for a cell.
 SPARE = 2
 
-PROFILE = "doc_id bigint, n_shingles bigint, set_key binary, counts binary, cells array<bigint>"
+PROFILE = "doc_id bigint, n_shingles bigint, set_key binary, cells array<bigint>"
 
 
 def shingles(words: list[bytes], ids: WordIds, length: int) -> np.ndarray:
@@ -89,12 +89,11 @@ def _profiles(length: int, threshold: Fraction):
             rows = []
             for text in texts:
                 found = shingles(text.lower().split(), ids, length)
-                counts = np.bincount((found % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), counts.astype("<i4").tobytes(), cells.of(found).view(np.int64)))
-            n, key, counts, own = zip(*rows) if rows else ((), (), (), ())
+                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), cells.of(found).view(np.int64)))
+            n, key, own = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(n, pa.int64()), pa.array(key, pa.binary()), pa.array(counts, pa.binary()), pa.array(own, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_key", "counts", "cells"],
+                [pa.array(keys, pa.int64()), pa.array(n, pa.int64()), pa.array(key, pa.binary()), pa.array(own, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_key", "cells"],
             )
 
     return run
@@ -110,6 +109,13 @@ def _sets(length: int):
     return run
 
 
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The coordinates of each set: how many of its n-grams fall into each group."""
+    for batch in batches:
+        found = [np.bincount(np.array(s, np.int64) % GROUPS, minlength=GROUPS).astype("<i4").tobytes() for s in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["point", "counts"])
+
+
 class CountTree:
     """An R-tree, packed from the top, over count vectors; finds pairs by summed minima."""
 
@@ -199,7 +205,7 @@ def jaccard_components(docs: DataFrame, threshold: str = "0.9", length: int = 3)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     profiles = stored(rows.mapInArrow(_profiles(length, limit), PROFILE), "profiles")
     distinct = profiles.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("point"), F.first("counts").alias("counts"), F.first("cells").alias("cells")
+        F.min("doc_id").alias("point"), F.first("cells").alias("cells")
     )
     points = stored(distinct, "points")
 
@@ -221,7 +227,9 @@ def jaccard_components(docs: DataFrame, threshold: str = "0.9", length: int = 3)
     mixed = labelled.groupBy("cell").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
     mixed = mixed.where("x < y and n > 2").select("cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("point"), F.col("blocks")).cast("int")
-    placed = labelled.join(mixed, "cell").join(points.select("point", "counts"), "point").withColumn("block", block)
+    placed = stored(labelled.join(mixed, "cell").withColumn("block", block), "mixed")
+    counts = sets.join(placed.select("point").distinct(), "point", "left_semi").mapInArrow(_counts, "point bigint, counts binary")
+    placed = placed.join(counts, "point")
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select(
         "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "component", "point", "counts"
