@@ -67,7 +67,7 @@ class Codec:
         self.keys, self.key_rank = keys[by_key], by_key
         if np.any(np.diff(parts[:, 2]) <= 0):
             raise ValueError("token ids must rise in the order of the merges")
-        self.exact = tiktoken.Encoding("exact", pat_str=WORD, mergeable_ranks=self.id_of, special_tokens={})
+        self.exact = tiktoken.Encoding("exact", pat_str=WORD, mergeable_ranks=self.id_of, special_tokens=self.special)
 
         made = np.flatnonzero(self.rank >= 0)
         self.whole = np.ones(size, bool)  # tokens that their own text is encoded to

@@ -36,12 +36,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool, end = codec(tokenizer), np.array([end_id], "<u4").tobytes()
+        tool, end = codec(tokenizer).exact, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            coded = tool.encode([t or "" for t in batch.column(1).to_pylist()])
-            for key, ids in zip(batch.column(0).to_pylist(), coded):
-                ids += end
+            for key, text in zip(*(c.to_pylist() for c in batch.columns)):
+                ids = tool.encode_to_numpy(text or "", allowed_special="all").tobytes() + end
                 total = len(ids) // 4
                 cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 rows += [(key, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
