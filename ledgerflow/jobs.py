@@ -3,8 +3,8 @@
 Every function here takes ``(spark, source)``, where ``source`` is a folder
 holding one Parquet table per banking table (``payments.parquet`` and so on).
 Jobs that store results write under a new folder inside the session's
-checkpoint folder (``spark.checkpoint.dir``).  One settlement run is shared
-by all settlement views of the same source within a session.
+checkpoint folder (``spark.checkpoint.dir``).  Every settlement job settles the
+tables as they are when it is called.
 """
 
 from __future__ import annotations
@@ -28,20 +28,14 @@ from ledgerflow.sources import ingest as I
 from ledgerflow.sources.tables import read_table, read_tables, sql_query, table_path, table_scan
 from ledgerflow.streaming import jobs as ST
 
-_RUNS: dict[tuple, S.Settlement] = {}
-
-
 def _t(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, source, n) for n in names]
 
 
 def settlement_run(spark: SparkSession, source: str, as_of_date: date | None = None) -> S.Settlement:
-    """Settle the pending payments of ``source`` once per session and reuse the run."""
-    key = (spark.sparkContext.applicationId, source.rstrip("/"), as_of_date)
-    if key not in _RUNS:
-        p, a, d, r = _t(spark, source, "payments", "accounts", "devices", "auth_responses")
-        _RUNS[key] = S.settle(p, a, d, r, as_of_date=as_of_date)
-    return _RUNS[key]
+    """Settle the pending payments of ``source`` as its tables are now."""
+    p, a, d, r = _t(spark, source, "payments", "accounts", "devices", "auth_responses")
+    return S.settle(p, a, d, r, as_of_date=as_of_date)
 
 
 # Reports
@@ -192,8 +186,20 @@ def guarded_balance(spark, source):
     return S.guarded_balance(*_t(spark, source, "payments", "accounts"))
 
 
+def settle_and_store(spark: SparkSession, source: str) -> tuple[S.Settlement, D.TableStore, str]:
+    """Settle, and merge the run into a new store that starts as a copy of the source tables.
+
+    Returns the run, the store and the folder with the run's new records.
+    """
+    store, run = _seeded_store(spark, source), work_dir(spark, "publish-run")
+    s = settlement_run(spark, source)
+    D.publish_settlement(store, s, run)
+    return s, store, run
+
+
 def settle_batch(spark, source):
-    return S.settle_batch_view(settlement_run(spark, source))
+    """Outcomes of all pending payments; statuses, balances and new records are stored."""
+    return S.settle_batch_view(settle_and_store(spark, source)[0])
 
 
 def settle_as_of_run_date(spark, source, as_of_date: date):
@@ -237,11 +243,15 @@ def auth_tier_counts(spark, source):
 
 
 def emit_auth_log(spark, source):
-    return D.emit_auth_log(settlement_run(spark, source), read_table(spark, source, "auth_log"))
+    """The run's authentication records, appended to the stored log."""
+    run = settle_and_store(spark, source)[2]
+    return spark.read.parquet(f"{run}/records/auth_log").select("tx_id", "auth_id", "auth_type", "success_flag")
 
 
 def emit_risk_tags(spark, source):
-    return D.emit_risk_tags(settlement_run(spark, source), read_table(spark, source, "risk_tag"))
+    """The run's risk flags, appended to the stored flags."""
+    run = settle_and_store(spark, source)[2]
+    return spark.read.parquet(f"{run}/records/risk_tag").select("tx_id", "risk_id", "tag_reason", "severity")
 
 
 def _seeded_store(spark: SparkSession, source: str) -> D.TableStore:
@@ -254,10 +264,7 @@ def _seeded_store(spark: SparkSession, source: str) -> D.TableStore:
 
 def publish_settlement(spark, source):
     """Settle, publish the run into a new store twice (the second adds nothing) and return payments."""
-    store = _seeded_store(spark, source)
-    run = work_dir(spark, "publish-run")
-    s = settlement_run(spark, source)
-    D.publish_settlement(store, s, run)
+    s, store, run = settle_and_store(spark, source)
     D.publish_settlement(store, s, run)
     return store.read("payments")
 

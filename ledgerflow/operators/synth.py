@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.tables import fresh_ids
+from ledgerflow.session import cut_lineage
 
 # Common Vietnamese family names, middle names and given names (with diacritics).
 FAMILY_NAMES = [
@@ -157,9 +158,10 @@ def dense_index(df: DataFrame, order: Column, name: str) -> DataFrame:
 
     Rows are range-partitioned by ``order``; each partition numbers its own
     rows and adds the row count of the partitions before it (a table with one
-    row per partition).
+    row per partition).  Both come from one stored copy, since range
+    boundaries are sampled anew whenever the partitioning is computed.
     """
-    ranged = df.withColumn("_o", order).repartitionByRange("_o").withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(df.withColumn("_o", order).repartitionByRange("_o").withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy("_o")) - 1)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
@@ -186,8 +188,8 @@ def gen_transactions(accounts: DataFrame, devices: DataFrame, n: int, seed: int,
     acc = accounts.select("account_id", "customer_id").dropDuplicates(["account_id"])
     dev = devices.select("device_id", "customer_id").dropDuplicates(["device_id"])
     pairs = acc.join(dev, "customer_id").select("account_id", "device_id")
-    pairs = dense_index(pairs, F.xxhash64(F.lit(seed), "account_id", "device_id"), "_pair").cache()
-    targets = dense_index(acc.select("account_id"), F.xxhash64(F.lit(seed), "account_id"), "_target").cache()
+    pairs = dense_index(pairs, F.xxhash64(F.lit(seed), "account_id", "device_id"), "_pair")
+    targets = dense_index(acc.select("account_id"), F.xxhash64(F.lit(seed), "account_id"), "_target")
     n_pairs = pairs.count()
     n_targets = targets.count()
     if n_pairs == 0 or n_targets < 2:

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from ledgerflow.functions.expressions import stable_id
 from ledgerflow.schemas import KEYS, MAX_LENGTH, MONEY, REQUIRED, TABLES
 from ledgerflow.session import cut_lineage
+from ledgerflow.sources.tables import path_exists
 
 
 def table_defaults(now: datetime | Column | None = None) -> dict[str, dict[str, Column]]:
@@ -208,13 +209,11 @@ def append_absent(spark, batch: DataFrame, path: str, key: str, schema: StructTy
     """Append to the Parquet table at ``path`` the rows whose key it does not hold yet.
 
     Returns the rows appended.  The new rows are materialised before the
-    write, so the anti-join never reads files the same job is writing.
+    write, so the anti-join never reads files the same job is writing.  Only a
+    path that does not exist counts as an empty table; a table that cannot be
+    read stops the load.
     """
-    try:
-        stored = spark.read.schema(schema).parquet(path)
-        stored.limit(1).collect()
-    except Exception:
-        stored = spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
     new = cut_lineage(insert_if_absent(batch, stored, key))
     new.write.mode("append").parquet(path)
     return new

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.expressions import IPV4_PATTERN, IPV6_PATTERN, valid_ip
 from ledgerflow.operators.tables import append_absent, first_per_key, split_valid
 from ledgerflow.schemas import KEYS, TABLES
+from ledgerflow.session import cut_lineage
+from ledgerflow.sources.tables import path_exists
 
 
 @dataclass
@@ -91,11 +93,14 @@ def validate_auth_responses(extract: DataFrame) -> Load:
 def load(spark: SparkSession, result: Load, table: str, stored_path: str, quarantine_path: str) -> DataFrame:
     """Quarantine the rejected rows and append new accepted keys to ``stored_path``.
 
-    Returns the rows appended by this load.
+    Returns the rows appended by this load.  Loading the same extract again
+    adds nothing to either table.
     """
-    result.rejected.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(
-        quarantine_path
-    )
+    rejected = result.rejected
+    if path_exists(spark, quarantine_path):
+        known = spark.read.parquet(quarantine_path).select(*rejected.columns)
+        rejected = cut_lineage(rejected.exceptAll(known))
+    rejected.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(quarantine_path)
     return append_absent(spark, result.accepted, stored_path, KEYS[table], TABLES[table])
 
 
