@@ -2,14 +2,11 @@
 
 A plain window partitioned by the group key sends a whole group to one task.
 Here the global order ``(group, order)`` is cut into slices of about equal
-size at boundaries taken from a small sample of the sort keys, so a busy
-group spans many slices, even when many of its rows share one timestamp.
-A row's slice is a pure function of its key (a binary search over the
-boundaries), so every branch of the plan and every recomputation after a
-lost executor agree on it.  Each slice totals its groups map-side (at most
-one row per group and slice), those totals are prefix-summed per group
-across slices, and a window inside each ``(group, slice)`` adds the running
-sum within the slice.
+size, the partitions of one range-partitioned, stored copy, so a busy group
+spans many slices, even when many of its rows share one timestamp.  Each slice
+totals its groups map-side (at most one row per group and slice), those totals
+are prefix-summed per group across slices, and a window inside each
+``(group, slice)`` adds the running sum within the slice.
 """
 
 from __future__ import annotations
@@ -18,91 +15,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ByteType,
-    DataType,
-    DateType,
-    DecimalType,
-    IntegerType,
-    LongType,
-    ShortType,
-    TimestampType,
-)
 
-# Sampled keys per slice when choosing slice boundaries.
-SAMPLES_PER_SLICE = 32
-# Most slices per running sum: the slice search is a binary tree of this many
-# leaves inside one expression, which must stay small enough to compile.
-MAX_SLICES = 256
+from ledgerflow.session import cut_lineage
 
 
-def _encoded(name: str, dt: DataType) -> Column:
-    """A key column as an exact value that a SQL literal can restore."""
-    c = F.col(f"`{name}`")
-    if isinstance(dt, TimestampType):
-        return F.unix_micros(c).alias(name)
-    if isinstance(dt, DateType):
-        return F.unix_date(c).alias(name)
-    if isinstance(dt, DecimalType):
-        return c.cast("string").alias(name)
-    return c.alias(name)
+def sliced(df: DataFrame, keys: Sequence[str], slices: int | None = None) -> DataFrame:
+    """``df`` stored with ``_slice``, the number of its row's slice in the order of ``keys``.
 
-
-def _literal(value, dt: DataType) -> str:
-    """SQL text restoring one encoded key value with its exact type."""
-    if value is None:
-        return f"CAST(NULL AS {dt.simpleString()})"
-    if isinstance(dt, TimestampType):
-        return f"timestamp_micros({int(value)}L)"
-    if isinstance(dt, DateType):
-        return f"date_from_unix_date({int(value)})"
-    if isinstance(dt, DecimalType):
-        return f"CAST('{value}' AS {dt.simpleString()})"
-    if isinstance(dt, (LongType, IntegerType, ShortType, ByteType)):
-        return f"CAST({int(value)} AS {dt.simpleString()})"
-    raise TypeError(f"unsupported slice key type {dt.simpleString()}")
-
-
-def slice_bounds(df: DataFrame, keys: Sequence[str], slices: int, seed: int = 17) -> list[str]:
-    """Up to ``slices - 1`` ascending boundary keys, as SQL struct literals, that cut ``df`` evenly.
-
-    Only a Bernoulli sample of about ``SAMPLES_PER_SLICE * slices`` keys
-    reaches the driver, whatever the size of ``df``.  Key columns may be
-    integers, decimals, dates or timestamps.
+    Slice boundaries are sampled anew whenever the partitioning is computed,
+    so every later step must start from this one stored copy.  By default there
+    are as many slices as shuffle partitions, fewer if those would be small.
     """
-    keys = list(keys)
-    if slices <= 1:
-        return []
-    n = df.count()
-    if n == 0:
-        return []
-    types = {f.name: f.dataType for f in df.schema.fields}
-    fraction = min(1.0, SAMPLES_PER_SLICE * slices / n)
-    sample = (
-        df.select(*keys)
-        .sample(False, fraction, seed)
-        .orderBy(*keys)
-        .select(*[_encoded(k, types[k]) for k in keys])
-        .collect()
-    )
-    if not sample:
-        return []
-    picks = sorted({len(sample) * i // slices for i in range(1, slices)} - {0})
-    return [
-        "named_struct(" + ", ".join(f"'{k}', {_literal(sample[i][k], types[k])}" for k in keys) + ")" for i in picks
-    ]
-
-
-def slice_of(key: str, bounds: Sequence[str]) -> Column:
-    """How many ``bounds`` are <= the struct column ``key``, by binary search (log2 comparisons per row)."""
-
-    def search(lo: int, hi: int) -> str:
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi) // 2
-        return f"CASE WHEN `{key}` < {bounds[mid]} THEN {search(lo, mid)} ELSE {search(mid + 1, hi)} END"
-
-    return F.expr(search(0, len(bounds)))
+    ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
+    return cut_lineage(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
 def sum_before(
@@ -116,19 +41,10 @@ def sum_before(
     """Add ``out``: the sum of ``value`` over earlier rows of the same group.
 
     ``order`` must be a total order within a group.  The first row of a group
-    gets 0.  ``slices`` is the number of slices of the global order (default:
-    the session's shuffle partitions, at most ``MAX_SLICES``).
+    gets 0.  See :func:`sliced` for ``slices``.
     """
     group, order = list(group), list(order)
-    keys = [*group, *order]
-    n = slices or min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    bounds = slice_bounds(df, keys, n)
-    b = (
-        df.withColumn("_v", value)
-        .withColumn("_key", F.struct(*[F.col(f"`{k}`") for k in keys]))
-        .withColumn("_slice", slice_of("_key", bounds))
-        .drop("_key")
-    )
+    b = sliced(df.withColumn("_v", value), [*group, *order], slices)
     totals = b.groupBy(*group, "_slice").agg(F.sum("_v").alias("_slice_total"))
     offsets = totals.withColumn(
         "_offset",

@@ -126,23 +126,12 @@ def approx_top_untrusted_customers(
     )
 
 
-def approx_daily_active_customers(
-    payments: DataFrame, accounts: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Estimated distinct paying customers per UTC day.
+def approx_daily_active_customers(payments: DataFrame, accounts: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct paying customers per UTC day, in one pass.
 
-    HyperLogLog++ (relative standard deviation ``rsd``) gives the estimate;
-    days estimated under ``exact_below`` are recounted exactly, so small days
-    are exact while large days cost one sketch per task.
+    A theta sketch of ``2 ** log_entries`` entries per day is exact up to that
+    many customers; beyond, its relative standard error is ``2 ** (-log_entries / 2)``.
     """
     rows = payments.select("account_id", utc_day("tx_time").alias("day")).join(owners(accounts), "account_id")
-    est = rows.groupBy("day").agg(F.approx_count_distinct("customer_id", rsd).alias("_est")).cache()
-    small = est.where(F.col("_est") < exact_below).select("day")
-    exact = (
-        rows.join(F.broadcast(small), "day", "left_semi")
-        .groupBy("day")
-        .agg(F.count_distinct("customer_id").alias("_exact"))
-    )
-    return est.join(exact, "day", "left").select(
-        "day", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_customers")
-    )
+    sketch = F.theta_sketch_agg("customer_id", log_entries)
+    return rows.groupBy("day").agg(F.theta_sketch_estimate(sketch).cast("double").alias("est_customers"))

@@ -11,19 +11,13 @@ from ledgerflow.functions.expressions import kind, utc_day
 def orphan_transfer_targets(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transfers (any status) whose target account does not exist.
 
-    Targets are pre-aggregated to distinct values before the anti-join, then
-    matched back, so a popular target is one row in the anti-join.
+    Only the few transfers without an account are left to deduplicate.
     """
-    transfers = (
-        payments.where(F.col("target_id").isNotNull())
-        .select("tx_id", "account_id", "target_id", "amount", "status")
-        .dropDuplicates(["tx_id"])
-    )
-    known = accounts.select(F.col("account_id").alias("target_id")).distinct()
-    missing = transfers.select("target_id").distinct().join(known, "target_id", "left_anti")
-    return transfers.join(missing, "target_id", "left_semi").select(
+    transfers = payments.where(F.col("target_id").isNotNull()).select(
         "tx_id", "account_id", "target_id", "amount", "status"
     )
+    known = accounts.select(F.col("account_id").alias("target_id"))
+    return transfers.join(known, "target_id", "left_anti").select(*transfers.columns).dropDuplicates(["tx_id"])
 
 
 def duplicate_payment_deliveries(payments: DataFrame) -> DataFrame:
@@ -31,15 +25,18 @@ def duplicate_payment_deliveries(payments: DataFrame) -> DataFrame:
 
     Copies agree when the smallest and largest whole row of the key are equal
     (nulls equal to nulls), which a bounded aggregate can decide for any
-    number of copies.
+    number of copies.  Keys are counted first, from their column alone, so whole
+    rows are compared only for the few payments that repeat.
     """
+    repeated = payments.groupBy("tx_id").count().where(F.col("count") > 1)
+    copies = payments.join(repeated.select(F.col("tx_id").alias("_key")), F.col("tx_id").eqNullSafe(F.col("_key")), "left_semi")
     whole = F.struct(*[F.col(c) for c in payments.columns])
-    g = payments.groupBy("tx_id").agg(
+    g = copies.groupBy("tx_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(whole).eqNullSafe(F.max(whole)).alias("identical"),
         F.min(whole).alias("_first"),
     )
-    return g.where(F.col("copies") > 1).select(
+    return g.select(
         "tx_id",
         F.col("copies").cast("bigint").alias("copies"),
         "identical",

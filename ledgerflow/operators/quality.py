@@ -157,6 +157,37 @@ def _check(name: str, table: str, column: str, violations: Column | DataFrame) -
     )
 
 
+def key_checks(
+    tables: Mapping[str, DataFrame], table: str, column: str, unique: bool, children: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """Repeated values of one key column, and the orphans of all columns that refer to it.
+
+    The rows of the key's table and of its children are counted together by
+    value, so each table is read once and nothing is joined.  Null keys repeat
+    like any value; a null reference is an orphan.
+    """
+    sides = [(table, column), *children]
+    keys = _union([tables[t].select(F.col(c).alias("_k"), F.lit(i).alias("_side")) for i, (t, c) in enumerate(sides)])
+    counted = keys.groupBy("_k").agg(*[F.count_if(F.col("_side") == i).alias(f"_n{i}") for i in range(len(sides))])
+    unknown = F.col("_k").isNull() | (F.col("_n0") == 0)
+    found = [("unique", table, column, F.count_if(F.col("_n0") > 1))] if unique else []
+    found += [
+        ("foreign_key", t, c, F.coalesce(F.sum(F.when(unknown, F.col(f"_n{i}"))), F.lit(0)))
+        for i, (t, c) in enumerate(children, 1)
+    ]
+    totals = counted.agg(*[v.alias(f"_v{i}") for i, (*_, v) in enumerate(found)])
+    rows = [
+        F.struct(
+            F.lit(check).alias("check"),
+            F.lit(t).alias("table_name"),
+            F.lit(c).alias("column_name"),
+            F.col(f"_v{i}").cast("bigint").alias("violations"),
+        )
+        for i, (check, t, c, _) in enumerate(found)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
+
+
 def dq_suite(tables: Mapping[str, DataFrame], pattern: str = ID_NUMBER_PATTERN) -> DataFrame:
     """The fifteen daily checks, one row each, with a violation count and verdict."""
     frames: list[DataFrame] = []
@@ -173,15 +204,14 @@ def dq_suite(tables: Mapping[str, DataFrame], pattern: str = ID_NUMBER_PATTERN)
                 F.col("null_rows").alias("violations"),
             )
         )
-    for t, c in SUITE_UNIQUE:
-        v = repeated_values(tables[t], t, c).agg(F.count(F.lit(1)).alias("violations"))
-        frames.append(_check("unique", t, c, v))
+    children: dict[tuple[str, str], list[tuple[str, str]]] = {key: [] for key in SUITE_UNIQUE}
+    for ct, cc, pt, pc in SUITE_FOREIGN_KEY:
+        children.setdefault((pt, pc), []).append((ct, cc))
+    for (t, c), references in children.items():
+        frames.append(key_checks(tables, t, c, (t, c) in SUITE_UNIQUE, references))
     for t, c in SUITE_FORMAT:
         v = tables[t].agg(F.count_if(~valid_id_number(c, pattern)).alias("violations"))
         frames.append(_check("format", t, c, v))
-    for ct, cc, pt, pc in SUITE_FOREIGN_KEY:
-        v = orphan_count(tables[ct], cc, tables[pt], pc, True).select(F.col("orphans").alias("violations"))
-        frames.append(_check("foreign_key", ct, cc, v))
     return _union(frames).withColumn("passed", F.col("violations") == 0)
 
 

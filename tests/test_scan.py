@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.scan import slice_bounds, slice_of, sum_before
+from ledgerflow.functions.scan import sliced, sum_before
 
 
 def _plain(df):
@@ -43,14 +43,12 @@ def test_slices_split_a_hot_group_at_one_time(spark):
         F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 40 + 2).alias("g"),
         F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id") % 13).alias("t"),
     )
-    keys = ["g", "t", "id"]
-    bounds = slice_bounds(df, keys, 16)
-    sizes = df.withColumn("k", F.struct(*keys)).groupBy("g", slice_of("k", bounds).alias("s")).count()
+    sizes = sliced(df, ["g", "t", "id"], 16).groupBy("g", "_slice").count()
     largest = sizes.agg(F.max("count")).first()[0]
     assert largest < n / 4
 
 
-def test_slice_bounds_keep_exact_dates_timestamps_and_decimals(spark):
+def test_slices_follow_dates_timestamps_and_decimals(spark):
     # Made-up keys of every supported type; slices must follow their exact order.
     df = spark.range(3000).select(
         (F.col("id") % 3).alias("g"),
@@ -60,10 +58,12 @@ def test_slice_bounds_keep_exact_dates_timestamps_and_decimals(spark):
         F.col("id"),
     )
     keys = ["g", "d", "t", "m", "id"]
-    bounds = slice_bounds(df, keys, 8)
-    assert 1 <= len(bounds) <= 7
-    sliced = df.withColumn("k", F.struct(*keys)).withColumn("s", slice_of("k", bounds))
-    rows = sorted(sliced.select(*keys, "s").collect(), key=lambda r: tuple(r[k] for k in keys))
-    slices = [r.s for r in rows]
+    rows = sorted(sliced(df, keys, 8).collect(), key=lambda r: tuple(r[k] for k in keys))
+    slices = [r["_slice"] for r in rows]
     assert slices == sorted(slices)
-    assert slices[0] == 0 and slices[-1] == len(bounds)
+    assert set(slices) == set(range(8))
+
+
+def test_slices_are_not_capped(spark):
+    rows = sliced(spark.range(20_000), ["id"], 400)
+    assert rows.select("_slice").distinct().count() > 300
