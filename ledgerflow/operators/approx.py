@@ -4,8 +4,8 @@
   Misra-Gries summary: each partition reduces its exact counts to at most
   ``k`` counters, and merging the summaries keeps every count an undercount
   by at most ``N / (k + 1)``.  Only ``k`` rows per partition are shuffled.
-* :func:`approx_daily_active_customers` uses HyperLogLog++ per day and
-  recounts exactly the days whose estimate is small.
+* :func:`approx_daily_active_customers` keeps a theta sketch per day,
+  which is exact for small days.
 """
 
 from __future__ import annotations
