@@ -5,7 +5,7 @@ otherwise it is skipped and the balance stays.  Because a refused debit
 leaves the balance alone, the balance is not a running sum and each account
 must be folded in order.
 
-Two paths keep this parallel at scale:
+Three paths keep this parallel at scale:
 
 * A *safe* account, whose opening balance covers the sum of every negative
   entry it could receive, never refuses anything.  Its balances are an
@@ -19,6 +19,8 @@ Two paths keep this parallel at scale:
   folded with array operations (a cumulative sum per account, recomputed
   once per refused entry); only accounts with many refusals in one batch
   fall back to a row loop.
+* Accounts whose transfers may depend on each other share a *cell* and are
+  folded together in time order, so that a transfer's credit follows its debit.
 
 Amounts are exact integer hundredths (bigint) inside the ledger.
 """
@@ -177,8 +179,8 @@ def _closing_rows(accounts: list[int], balances: list[int]) -> pd.DataFrame:
     )
 
 
-def opening_entries(openings: DataFrame) -> DataFrame:
-    """OPEN rows from ``(account_id, opening)`` with the opening in hundredths."""
+def opening_entries(openings: DataFrame, *more: str) -> DataFrame:
+    """OPEN rows from ``(account_id, opening)`` with the opening in hundredths, and ``more`` columns."""
     return openings.select(
         "account_id",
         F.lit(None).cast("timestamp").alias("tx_time"),
@@ -186,6 +188,7 @@ def opening_entries(openings: DataFrame) -> DataFrame:
         F.lit(-1).cast("int").alias("seq"),
         F.lit(OPEN).cast("int").alias("role"),
         F.col("opening").cast("bigint").alias("amount"),
+        *more,
     )
 
 
@@ -205,6 +208,50 @@ def fold(entries: DataFrame, openings: DataFrame) -> DataFrame:
     )
 
 
+def _fold_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold sorted entries of whole cells, keeping one balance for each account of the current cell."""
+    cell, balances = None, {}
+    debit, funded = None, True  # the last transfer debited in this cell, and whether it was applied
+    for pdf in batches:
+        rows = []
+        for own, account, tx, seq, role, x in zip(*(pdf[c].tolist() for c in ("cell", "account_id", "tx_id", "seq", "role", "amount"))):
+            if own != cell:
+                rows += [(a, 0, -1, CLOSE, True, b) for a, b in balances.items()]
+                cell, balances, debit = own, {}, None
+            if role == OPEN:
+                balances[account] = x
+                continue
+            if role == CREDIT and tx == debit and not funded:
+                x = 0
+            applied = balances[account] + x >= 0
+            if applied and role != TEST:
+                balances[account] += x
+            if role == DEBIT:
+                debit, funded = tx, applied
+            rows.append((account, tx, seq, role, applied, balances[account]))
+        yield _result_rows(rows)
+    yield _result_rows([(a, 0, -1, CLOSE, True, b) for a, b in balances.items()])
+
+
+def _result_rows(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["account_id", "tx_id", "seq", "role", "applied", "balance"])
+
+
+def fold_cells(entries: DataFrame, openings: DataFrame) -> DataFrame:
+    """Fold the accounts of each ``cell`` together; both inputs carry that column.
+
+    Same output as :func:`fold`.  A credit whose debit is in the same cell moves
+    money only if the debit did; any other credit moves its own amount.
+    """
+    rows = entries.select(*ENTRY_COLUMNS, "cell").unionByName(opening_entries(openings, "cell"))
+    return (
+        rows.repartition("cell")
+        .sortWithinPartitions("cell", F.col("role") != OPEN, "tx_time", "tx_id", "seq")
+        .select("cell", "account_id", "tx_id", "seq", "role", "amount")
+        .mapInPandas(_fold_cells, RESULT_SCHEMA)
+    )
+
+
 def safe_accounts(potential: DataFrame, openings: DataFrame) -> DataFrame:
     """``(account_id, safe)`` for accounts of ``potential`` entries.
 

@@ -7,24 +7,24 @@ belongs to the source account's owner, that the source can pay, and that the
 customer authenticated.  Only a transfer passing all three moves money, and
 its credit can fund a later debit of another account.
 
-Settling in order is inherently serial, so the whole batch is settled as an
-exact fixed point instead:
+Settling in order is inherently serial, so the batch is cut into parts that
+do not depend on each other:
 
 1. Every pending payment is joined once to its owner, target, device owner
    and authentication answer.
-2. Transfers that would move money if funded ("candidates") are guessed
-   funded.  Each account's entries are folded with the credits of the
-   guessed-funded candidates (:mod:`ledgerflow.operators.ledger`).
-3. Candidates found funded become the next guess.  Only accounts that
-   received a changed credit are folded again.  The loop ends when no guess
-   changes.
-
-An outcome depends only on earlier payments, so each round fixes at least
-the earliest wrong guess and the only fixed point is the serial result.
-Rounds are capped; at the cap the batch is split in time order and the
-halves are settled in turn, the second from the first's closing balances.
-Every round is checkpointed so lineage stays short and a lost executor only
-recomputes one round.
+2. A *safe* account, whose opening balance covers every debit it could see,
+   never refuses anything, so its payments have certain outcomes.  Only a
+   transfer between two unsafe accounts can carry a refusal from one account
+   to the next.
+3. Accounts connected by such transfers are folded together in time order
+   (:mod:`ledgerflow.operators.ledger`), so a chain of payments of any length
+   settles in one pass.  All other accounts are folded on their own.
+
+A set of connected accounts that is too large for one task is cut into
+several cells.  Transfers between those cells are guessed funded and the cells
+are folded again with the outcomes found, until no guess changes.  An outcome
+depends only on earlier payments, so each round fixes at least the earliest
+wrong guess and the only fixed point is the serial result.
 
 Tiers and tags come last: the authentication result does not depend on the
 tier, so tiers never change balances.
@@ -38,10 +38,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.components import connected_components
 from ledgerflow.functions.expressions import cents, from_cents, kind, money, utc_day
 from ledgerflow.functions.scan import sum_before
 from ledgerflow.operators import ledger as L
-from ledgerflow.operators.rules import crosses_band, daily_volume, tier_columns, with_answer, with_trust
+from ledgerflow.operators.rules import STRONG_DEFAULT, crosses_band, daily_volume, tier_columns, with_answer, with_trust
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.session import cut_lineage
 
@@ -71,7 +72,7 @@ class Settlement:
     ``tx_time``, ``day``, ``customer_id``, ``applied``, ``target_credited``,
     ``source_balance_after`` and ``target_balance_after``.  ``balances`` has
     ``(account_id, customer_id, opening_balance, closing_balance)`` for every
-    account.  ``rounds`` counts fold rounds over all segments.
+    account.  ``rounds`` counts how often connected accounts were folded.
     """
 
     outcomes: DataFrame
@@ -105,12 +106,24 @@ def pending_payments(payments: DataFrame) -> DataFrame:
 
 
 def prepare(pending: DataFrame, state: DataFrame, devices: DataFrame, auth_responses: DataFrame) -> DataFrame:
-    """Join each pending payment once to its owner, target, device owner and answer."""
+    """Join each pending payment once to its owner, target, device owner and answer.
+
+    Only transfers have a target, a device to check and an answer, so only they
+    take part in those joins.
+    """
     src = state.select("account_id", "customer_id", F.lit(True).alias("src_exists"))
     tgt = state.select(F.col("account_id").alias("target_id"), F.lit(True).alias("tgt_exists"))
-    tx = with_answer(pending, auth_responses)
-    tx = tx.join(src, "account_id", "left").join(tgt, "target_id", "left")
-    tx = with_trust(tx, devices)
+    owned = pending.join(src, "account_id", "left")
+    transfers = with_answer(owned.where(F.col("target_id").isNotNull()), auth_responses).drop("answered")
+    transfers = with_trust(transfers.join(tgt, "target_id", "left"), devices)
+    others = owned.where(F.col("target_id").isNull()).select(
+        "*",
+        F.lit(False).alias("tgt_exists"),
+        F.lit(False).alias("auth_ok"),
+        F.lit(STRONG_DEFAULT).alias("strong_method"),
+        F.lit(False).alias("trusted"),
+    )
+    tx = transfers.unionByName(others)
     k = kind()
     return tx.select(
         "tx_id",
@@ -165,105 +178,80 @@ def _target_probes(tx: DataFrame) -> DataFrame:
 
 
 def _credit_entries(cands: DataFrame) -> DataFrame:
-    """Credits of candidates on their targets; a candidate guessed unfunded credits 0."""
-    return cands.where("tgt_exists").select(
+    """Credits of candidates on their targets, as if all were funded."""
+    return cands.select(
         F.col("target_id").alias("account_id"),
         "tx_time",
         "tx_id",
         F.lit(1).alias("seq"),
         F.lit(L.CREDIT).alias("role"),
-        F.when(F.col("funded"), F.col("cents")).otherwise(F.lit(0)).cast("bigint").alias("amount"),
+        F.col("cents").alias("amount"),
     )
 
 
-def _restrict(df: DataFrame, keys: DataFrame | None, n_keys: int, policy: Policy, column: str = "account_id") -> DataFrame:
-    """Keep rows of ``df`` whose ``column`` is in ``keys`` (all rows if ``keys`` is None).
+def _without_refused(entries: DataFrame, refused: DataFrame) -> DataFrame:
+    """``entries`` with credits of 0 for the transfers (``tx_id``) that were refused."""
+    no = refused.select("tx_id", F.lit(True).alias("_refused"))
+    amount = F.when((F.col("role") == L.CREDIT) & F.col("_refused"), F.lit(0)).otherwise(F.col("amount"))
+    return entries.join(no, "tx_id", "left").withColumn("amount", amount.cast("bigint")).drop("_refused")
 
-    The key set is broadcast only when its counted size is under the policy
-    bound; otherwise the semi-join shuffles.
-    """
-    if keys is None:
-        return df
-    k = keys.select(F.col("account_id").alias(column))
-    if n_keys <= policy.broadcast_rows:
-        k = F.broadcast(k)
-    return df.join(k, column, "left_semi")
 
+def _cells(links: DataFrame, cell_accounts: int) -> DataFrame:
+    """``(account_id, cell)`` of the accounts in ``links`` (a, b): connected accounts share a cell.
 
-def _fixed_point(tx: DataFrame, state: DataFrame, policy: Policy, max_rounds: int):
-    """Run the fixed point; return (results, candidates, rounds, converged)."""
-    openings = state.select("account_id", cents("balance").alias("opening"))
-    static = _source_entries(tx).unionByName(_target_probes(tx))
-    cands = tx.where("candidate").select(
-        "tx_id", "account_id", "target_id", "tgt_exists", "tx_time", "cents", F.lit(True).alias("funded")
+    A set of more than ``cell_accounts`` connected accounts gets several cells.
+    """
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    placed = nodes.join(connected_components(links), "node", "left").select(
+        F.col("node").alias("account_id"), F.coalesce("component", "node").alias("component")
     )
-    potential = static.unionByName(_credit_entries(cands))
-    safety = L.safe_accounts(potential, openings).persist()
+    sizes = placed.groupBy("component").agg(F.ceil(F.count("*") / cell_accounts).alias("parts"))
+    part = F.pmod(F.xxhash64("account_id"), F.col("parts"))
+    return placed.join(sizes, "component").select("account_id", F.xxhash64("component", part).alias("cell"))
+
+
+def _fold_connected(entries: DataFrame, openings: DataFrame, crossing: DataFrame) -> tuple[DataFrame, int]:
+    """Fold cells of connected accounts until the transfers between cells (``crossing``) agree."""
+    refused = crossing.limit(0)
+    rounds = 0
+    while True:
+        rounds += 1
+        results = cut_lineage(L.fold_cells(_without_refused(entries, refused), openings))
+        debits = results.where((F.col("role") == L.DEBIT) & ~F.col("applied")).select("tx_id")
+        now = cut_lineage(debits.join(crossing, "tx_id", "left_semi"))
+        if now.exceptAll(refused).isEmpty() and refused.exceptAll(now).isEmpty():
+            return results, rounds
+        refused = now
+
+
+def _balances(tx: DataFrame, state: DataFrame, policy: Policy) -> tuple[DataFrame, int]:
+    """What every entry did to its account, each account's closing balance, and the rounds needed."""
+    openings = state.select("account_id", cents("balance").alias("opening"))
+    cands = tx.where(F.col("candidate") & F.col("tgt_exists"))
+    entries = _source_entries(tx).unionByName(_target_probes(tx)).unionByName(_credit_entries(cands))
+    safety = L.safe_accounts(entries, openings).persist()
+    safe = safety.where("safe").select("account_id")
     unsafe = safety.where(~F.col("safe")).select("account_id")
-    unsafe_open = openings.join(unsafe, "account_id", "left_semi").persist()
-    unsafe_static = static.join(unsafe, "account_id", "left_semi").persist()
-    unsafe_targets = unsafe.select(F.col("account_id").alias("target_id"), F.lit(True).alias("tgt_unsafe"))
-    cands = cands.join(unsafe_targets, "target_id", "left").withColumn(
-        "tgt_unsafe", F.coalesce("tgt_unsafe", F.lit(False)) & F.col("tgt_exists")
-    ).persist()
-    held = [safety, unsafe_open, unsafe_static, cands]
-
-    dirty: DataFrame | None = None
-    n_dirty = 0
-    rounds: list[tuple[int, DataFrame]] = []
-    converged = False
-    r = 0
-    while r < max_rounds:
-        credits = _restrict(_credit_entries(cands.where("tgt_unsafe")), dirty, n_dirty, policy)
-        entries = _restrict(unsafe_static, dirty, n_dirty, policy).unionByName(credits)
-        result = cut_lineage(L.fold(entries, _restrict(unsafe_open, dirty, n_dirty, policy)))
-        rounds.append((r, result))
-        r += 1
-        flags = result.where(F.col("role") == L.DEBIT).select("tx_id", F.col("applied").alias("new_funded"))
-        changed = cut_lineage(
-            flags.join(cands.select("tx_id", "target_id", "tgt_unsafe", "funded"), "tx_id").where(
-                F.col("new_funded") != F.col("funded")
-            )
-        )
-        n_changed = changed.count()
-        if n_changed == 0:
-            converged = True
-            break
-        update = changed.select("tx_id", "new_funded")
-        if n_changed <= policy.broadcast_rows:
-            update = F.broadcast(update)
-        cands = cut_lineage(
-            cands.join(update, "tx_id", "left")
-            .withColumn("funded", F.coalesce("new_funded", "funded"))
-            .drop("new_funded")
-        )
-        dirty = cut_lineage(changed.where("tgt_unsafe").select(F.col("target_id").alias("account_id")).distinct())
-        n_dirty = dirty.count()
-        if n_dirty == 0:
-            converged = True
-            break
-
-    if len(rounds) == 1:
-        unsafe_results = rounds[0][1]
-    else:
-        tagged = [res.withColumn("_round", F.lit(i)) for i, res in rounds]
-        allr = tagged[0]
-        for t in tagged[1:]:
-            allr = allr.unionByName(t)
-        last = allr.where(F.col("role") == L.CLOSE).groupBy("account_id").agg(F.max("_round").alias("_round"))
-        unsafe_results = allr.join(last, ["account_id", "_round"]).drop("_round")
-
-    # Safe accounts: one running sum with the final credits.
-    safe_ids = safety.where("safe").select("account_id")
-    safe_entries = static.join(safe_ids, "account_id", "left_semi").unionByName(
-        _credit_entries(cands.where(~F.col("tgt_unsafe"))).join(safe_ids, "account_id", "left_semi")
+
+    between = cands.join(unsafe, "account_id", "left_semi").join(
+        unsafe.withColumnRenamed("account_id", "target_id"), "target_id", "left_semi"
     )
-    safe_results = L.running_balances(safe_entries, openings.join(safe_ids, "account_id", "left_semi"))
-    results = cut_lineage(unsafe_results.unionByName(safe_results))
-    # The results are checkpointed, so the inputs held for the rounds can go.
-    for df in held:
-        df.unpersist()
-    return results, cands, len(rounds), converged
+    links = cut_lineage(between.select("tx_id", F.col("account_id").alias("a"), F.col("target_id").alias("b")))
+    cells = cut_lineage(_cells(links, policy.cell_accounts))
+    ends = links.join(cells.toDF("a", "cell_a"), "a").join(cells.toDF("b", "cell_b"), "b")
+    crossing = cut_lineage(ends.where("cell_a != cell_b").select("tx_id"))
+    connected, rounds = _fold_connected(entries.join(cells, "account_id"), openings.join(cells, "account_id"), crossing)
+
+    # All credits of the other unsafe accounts come from safe ones, so they are certain.
+    single = unsafe.join(cells, "account_id", "left_anti")
+    alone = L.fold(entries.join(single, "account_id", "left_semi"), openings.join(single, "account_id", "left_semi"))
+    folded = cut_lineage(connected.unionByName(alone))
+
+    refused = folded.where((F.col("role") == L.DEBIT) & ~F.col("applied"))
+    certain = _without_refused(entries.join(safe, "account_id", "left_semi"), refused)
+    results = cut_lineage(folded.unionByName(L.running_balances(certain, openings.join(safe, "account_id", "left_semi"))))
+    safety.unpersist()
+    return results, rounds
 
 
 def _outcomes(tx: DataFrame, results: DataFrame) -> DataFrame:
@@ -367,52 +355,6 @@ def _closing(state: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def _settle_segment(
-    tx: DataFrame, state: DataFrame, volume: DataFrame, policy: Policy, as_of_date: date | None, depth: int = 0
-) -> Settlement:
-    n = tx.count()
-    cap = policy.max_rounds if n > 2 * policy.max_rounds else max(n + 1, 1)
-    results, _cands, rounds, converged = _fixed_point(tx, state, policy, cap)
-    if not converged:
-        first, second = _split_in_time(tx)
-        a = _settle_segment(first, state, volume, policy, as_of_date, depth + 1)
-        mid_state = a.balances.select(
-            "account_id", "customer_id", F.col("closing_balance").alias("balance")
-        )
-        mid_state = cut_lineage(mid_state)
-        settled = a.outcomes.where(F.col("outcome") == "success").where(F.col("customer_id").isNotNull())
-        mid_volume = cut_lineage(
-            volume.unionByName(daily_volume(settled.select("customer_id", "day", "amount")))
-            .groupBy("customer_id", "day")
-            .agg(F.sum("volume").cast("decimal(28,2)").alias("volume"))
-        )
-        b = _settle_segment(second, mid_state, mid_volume, policy, as_of_date, depth + 1)
-        balances = a.balances.select("account_id", "customer_id", "opening_balance").join(
-            b.balances.select("account_id", "closing_balance"), "account_id"
-        )
-        return Settlement(a.outcomes.unionByName(b.outcomes), cut_lineage(balances), a.rounds + b.rounds + rounds)
-    out = _with_tiers(_outcomes(tx, results), volume, policy, as_of_date)
-    return Settlement(cut_lineage(out), cut_lineage(_closing(state, results)), rounds)
-
-
-def _split_in_time(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cut a batch at (about) its median ``(tx_time, tx_id)`` into two non-empty parts."""
-    micros = F.unix_micros("tx_time")
-    t_cut = tx.select(micros.alias("m")).approxQuantile("m", [0.5], 0.001)[0]
-    at = tx.where(micros == F.lit(int(t_cut)))
-    ids = at.approxQuantile("tx_id", [0.5], 0.001) if at.take(1) else []
-    id_cut = int(ids[0]) if ids else None
-    first_cond = micros < F.lit(int(t_cut))
-    if id_cut is not None:
-        first_cond = first_cond | ((micros == F.lit(int(t_cut))) & (F.col("tx_id") < F.lit(id_cut)))
-    first, second = tx.where(first_cond), tx.where(~first_cond)
-    if not first.take(1):
-        # Every row at the cut: put the cut row itself first.
-        first_cond = first_cond | ((micros == F.lit(int(t_cut))) & (F.col("tx_id") <= F.lit(id_cut)))
-        first, second = tx.where(first_cond), tx.where(~first_cond)
-    return cut_lineage(first), cut_lineage(second)
-
-
 def settle(
     payments: DataFrame,
     accounts: DataFrame,
@@ -453,7 +395,9 @@ def settle_pending(
     ``(customer_id, day, volume)`` of payments already successful.
     """
     tx = cut_lineage(prepare(pending, state, devices, auth_responses))
-    return _settle_segment(tx, state, volume, policy, as_of_date)
+    results, rounds = _balances(tx, state, policy)
+    out = _with_tiers(_outcomes(tx, results), volume, policy, as_of_date)
+    return Settlement(cut_lineage(out), cut_lineage(_closing(state, results)), rounds)
 
 
 # Views of one settlement run.

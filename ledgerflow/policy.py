@@ -24,10 +24,8 @@ class Policy:
     # Violations shown per unique check and per format check in the audit log.
     unique_samples: int = 5
     format_samples: int = 3
-    # Fixed-point rounds of settlement before the batch is split in time.
-    max_rounds: int = 12
-    # Largest row count sent to every executor as a broadcast hash table.
-    broadcast_rows: int = 2_000_000
+    # Accounts that settlement folds together in one task; a larger connected set is cut into parts.
+    cell_accounts: int = 100_000
 
 
 DEFAULT_POLICY = Policy()

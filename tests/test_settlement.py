@@ -162,16 +162,16 @@ def chain_tables(spark, n, first_balance):
     return frames(spark, accounts=accounts, devices=devices, payments=payments, answers=answers)
 
 
-def test_chain_needs_one_round_per_link_and_splits_at_the_cap(spark):
-    t = chain_tables(spark, 10, 0)
-    s = run(t, replace(DEFAULT_POLICY, max_rounds=3))
+def test_long_unfunded_chain_settles_in_one_round(spark):
+    s = run(chain_tables(spark, 40, 0))
+    assert s.rounds == 1
     assert {r.outcome for r in s.outcomes.collect()} == {"insufficient"}
     assert {r.closing_balance for r in s.balances.collect()} == {Decimal(0)}
 
 
-def test_funded_chain_moves_the_money_to_the_end(spark):
-    t = chain_tables(spark, 6, 1)
-    s = run(t, replace(DEFAULT_POLICY, max_rounds=2))
+@pytest.mark.parametrize("cell_accounts", [2, 100])
+def test_funded_chain_moves_the_money_to_the_end(spark, cell_accounts):
+    s = run(chain_tables(spark, 6, 1), replace(DEFAULT_POLICY, cell_accounts=cell_accounts))
     assert {r.outcome for r in s.outcomes.collect()} == {"success"}
     closing = {r.account_id: r.closing_balance for r in s.balances.collect()}
     assert closing[6] == 1 and sum(closing.values()) == 1
@@ -228,10 +228,11 @@ def random_tables(spark, seed):
     return frames(spark, accounts=accounts, devices=devices, payments=payments, answers=answers)
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_random_batches_match_serial_model(spark, seed):
+@pytest.mark.parametrize("seed, cell_accounts", [(1, 100), (2, 100), (3, 100), (1, 2), (2, 1), (3, 2)])
+def test_random_batches_match_serial_model(spark, seed, cell_accounts):
+    """Also with connected accounts cut into cells that have to agree."""
     t = random_tables(spark, seed)
-    s = run(t, replace(DEFAULT_POLICY, max_rounds=2))
+    s = run(t, replace(DEFAULT_POLICY, cell_accounts=cell_accounts))
     got = {r["tx_id"]: r.asDict() for r in s.outcomes.collect()}
     rows = {k: [r.asDict() for r in t[k].collect()] for k in ("payments", "accounts", "devices", "auth_responses")}
     want, _, closing = settle_serial(rows["payments"], rows["accounts"], rows["devices"], rows["auth_responses"])
