@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import connected_components
+from ledgerflow.functions.components import connected_components
 from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import WordIds, mix, runs, text_rows
 
@@ -187,6 +187,10 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     return sized.where(F.col("s") * threshold.denominator >= (F.col("t") - F.col("s")) * threshold.numerator).select("a", "b")
 
 
+def _store_links(links: DataFrame) -> DataFrame:
+    return stored(links, "stars")
+
+
 def jaccard_components(docs: DataFrame, threshold: str = "0.9", length: int = 3) -> DataFrame:
     """Group documents whose word n-gram sets are similar, directly or through others.
 
@@ -218,7 +222,7 @@ def jaccard_components(docs: DataFrame, threshold: str = "0.9", length: int = 3)
     texts = rows.join(met, rows.doc_id == met.point, "left_semi")
     sets = stored(texts.mapInArrow(_sets(length), "point bigint, shingles array<bigint>").dropDuplicates(["point"]), "sets")
     links = stored(_links(pairs, sets, limit), "links")
-    groups = connected_components(links)
+    groups = connected_components(links, _store_links)
 
     everyone = members.select("cell", "point").unionByName(members.select("cell", F.col("leader").alias("point")).distinct())
     labelled = everyone.join(groups, everyone.point == groups.node, "left").select(
@@ -238,7 +242,7 @@ def jaccard_components(docs: DataFrame, threshold: str = "0.9", length: int = 3)
     across = placed.mapInArrow(_tree_join(float(limit)), "a bigint, b bigint").distinct().join(pairs, ["a", "b"], "left_anti")
     more = stored(_links(across, sets, limit), "links")
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+        groups = connected_components(links.unionByName(more), _store_links)
 
     owner = points.select("set_key", "point").join(groups, F.col("point") == F.col("node"), "left")
     owner = owner.select("set_key", F.coalesce("component", "point").alias("_component"))
