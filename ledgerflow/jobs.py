@@ -341,7 +341,7 @@ def _stream_source(source: str, table: str) -> str:
 def stream_risk_summary(spark, source):
     base = work_dir(spark, "stream-risk-summary")
     ST.stream_risk_summary(spark, _stream_source(source, "risk_tag"), f"{base}/summary", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/summary").orderBy(F.desc("total_failures"))
+    return ST.published_risk_summary(spark, f"{base}/summary").orderBy(F.desc("total_failures"))
 
 
 def stream_failure_leaderboard(spark, source):
@@ -392,8 +392,7 @@ def stream_auth_matching(spark, source):
     ST.stream_auth_matching(
         spark, _stream_source(source, "payments"), _stream_source(source, "auth_responses"), f"{base}/matched", f"{base}/checkpoint"
     )
-    p, r = _t(spark, source, "payments", "auth_responses")
-    return ST.finish_auth_matching(spark, f"{base}/matched", p, r)
+    return ST.finish_auth_matching(spark, f"{base}/matched")
 
 
 def stream_settlement(spark, source):

@@ -13,8 +13,8 @@ State:
   watermark is used where a late row must still count (daily volumes,
   settlement, validation), so that state is kept for every key seen; run
   with the RocksDB state store provider at scale.
-* Authentication matching is an event-time stream-stream join bounded to
-  48 hours either side of the payment, so its state stays bounded.
+* Authentication matching is a stream-stream join that keeps waiting transfers
+  and early answers as state, so rows match in whatever order they arrive.
 * Settlement cannot be expressed as keyed state (a transfer debits one
   account and credits another), so each micro-batch runs the batch
   settlement in ``foreachBatch`` from the balances and daily volumes stored
@@ -71,31 +71,33 @@ def _run(queries: list[StreamingQuery], trigger: Trigger) -> list[StreamingQuery
     return queries
 
 
-def _publish_overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def stream_risk_summary(
     spark: SparkSession, risk_tag_path: str, out: str, checkpoint: str, trigger: Trigger = Trigger()
 ) -> list[StreamingQuery]:
     """Keep the flag summary by reason and severity published after every micro-batch.
 
     A flag delivered twice counts once, whichever micro-batches carry the
-    copies; the full summary (a handful of groups) is rewritten each time.
+    copies.  Each micro-batch publishes the full summary (a handful of groups)
+    under ``batch=<id>``, so a reader always finds a complete one.  Read it with
+    :func:`published_risk_summary`.
     """
     flags = read_stream(spark, risk_tag_path, "risk_tag", trigger).dropDuplicates(["risk_id"])
     counts = flags.groupBy("tag_reason", "severity").agg(F.count(F.lit(1)).alias("total_failures"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
     q = trigger.apply(
-        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
-            _publish_overwrite(out)
-        )
+        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     ).start()
     return _run([q], trigger)
 
 
+def published_risk_summary(spark: SparkSession, out: str) -> DataFrame:
+    """The latest summary published by :func:`stream_risk_summary`."""
+    return _latest_published(spark, out, "tag_reason string, severity smallint, total_failures long")
+
+
 def stream_failure_leaderboard(
     spark: SparkSession,
     auth_log_path: str,
@@ -175,10 +177,12 @@ def merge_leaderboard(changed: DataFrame, leaders: DataFrame | None, policy: Pol
 
 def published_leaderboard(spark: SparkSession, out: str) -> DataFrame:
     """The latest leaderboard published by :func:`stream_failure_leaderboard`."""
+    return _latest_published(spark, out, LEADERBOARD_SCHEMA)
+
+
+def _latest_published(spark: SparkSession, out: str, schema: str) -> DataFrame:
     done = _batches_done(spark, out, 2**62)
-    if not done:
-        return spark.createDataFrame([], LEADERBOARD_SCHEMA)
-    return spark.read.parquet(f"{out}/batch={done[-1]}")
+    return spark.read.parquet(f"{out}/batch={done[-1]}") if done else spark.createDataFrame([], schema)
 
 
 def stream_daily_customer_volume(
@@ -316,6 +320,19 @@ def stream_untrusted_device_alerts(
     return _run([q], trigger)
 
 
+MATCH_SCHEMA = "tx_id long, answered boolean, auth_ok boolean, strong_method string"
+
+
+#: The same result over complete tables.
+AUTH_MATCHING_SQL = """
+WITH t AS (SELECT DISTINCT tx_id, tx_time FROM payments WHERE status = 'pending' AND target_id IS NOT NULL),
+a AS (SELECT DISTINCT tx_id, auth_ok, strong_method, responded_at FROM auth_responses)
+SELECT t.tx_id, a.tx_id IS NOT NULL AS answered, coalesce(a.auth_ok, false) AS auth_ok,
+       coalesce(a.strong_method, 'Biometric') AS strong_method
+FROM t LEFT JOIN a ON a.tx_id = t.tx_id AND a.responded_at <= t.tx_time + INTERVAL 48 HOURS
+"""
+
+
 def stream_auth_matching(
     spark: SparkSession,
     payments_path: str,
@@ -325,59 +342,50 @@ def stream_auth_matching(
     window_hours: int = 48,
     trigger: Trigger = Trigger(),
 ) -> list[StreamingQuery]:
-    """Match arriving pending transfers with answers arriving up to ``window_hours`` either side.
+    """Match arriving pending transfers with answers given up to ``window_hours`` after them.
 
-    An event-time left outer join: both sides carry a watermark of
-    ``window_hours``, so an unanswered transfer is emitted (answered false,
-    Biometric) once the answers' event time has passed its window and no
-    answer can still match.  Redelivered rows are dropped within the
-    watermark.
+    An answer may also come before its transfer.  Rows match in any order of
+    arrival, however late, so the join keeps both sides without a watermark;
+    redelivered rows count once.  One query writes each match once, under
+    ``answered``, the other each distinct transfer, under ``transfers``.
+    :func:`finish_auth_matching` adds the unanswered ones when both streams end.
     """
-    delay = f"{window_hours} hours"
     transfers = (
         read_stream(spark, payments_path, "payments", trigger)
         .where((F.col("status") == "pending") & F.col("target_id").isNotNull())
         .select("tx_id", "tx_time")
-        .withWatermark("tx_time", delay)
-        .dropDuplicatesWithinWatermark(["tx_id"])
+        .dropDuplicates(["tx_id"])
     )
     answers = (
         read_stream(spark, responses_path, "auth_responses", trigger)
         .select(F.col("tx_id").alias("a_tx_id"), "auth_ok", "strong_method", "responded_at")
-        .withWatermark("responded_at", delay)
-        .dropDuplicatesWithinWatermark(["a_tx_id"])
-    )
-    window = F.expr(f"INTERVAL {window_hours} HOURS")
-    cond = (
-        (F.col("tx_id") == F.col("a_tx_id"))
-        & (F.col("responded_at") >= F.col("tx_time") - window)
-        & (F.col("responded_at") <= F.col("tx_time") + window)
+        .dropDuplicates(["a_tx_id"])
     )
-    matched = transfers.join(answers, cond, "leftOuter").select(
-        "tx_id",
-        F.col("a_tx_id").isNotNull().alias("answered"),
-        F.coalesce("auth_ok", F.lit(False)).alias("auth_ok"),
-        F.coalesce("strong_method", F.lit(RU.STRONG_DEFAULT)).alias("strong_method"),
+    in_time = F.col("responded_at") <= F.col("tx_time") + F.expr(f"INTERVAL {window_hours} HOURS")
+    matched = transfers.join(answers, (F.col("tx_id") == F.col("a_tx_id")) & in_time).select(
+        "tx_id", F.lit(True).alias("answered"), "auth_ok", "strong_method"
     )
-    q = trigger.apply(
-        matched.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    ).start()
-    return _run([q], trigger)
+    started = [
+        trigger.apply(
+            rows.writeStream.format("parquet").option("path", f"{out}/{name}").option("checkpointLocation", f"{checkpoint}/{name}")
+        ).start()
+        for name, rows in (("answered", matched), ("transfers", transfers.select("tx_id")))
+    ]
+    return _run(started, trigger)
 
 
-def finish_auth_matching(
-    spark: SparkSession, out: str, payments: DataFrame, auth_responses: DataFrame
-) -> DataFrame:
-    """The final matching once both inputs are fully read (bounded input).
+def finish_auth_matching(spark: SparkSession, out: str) -> DataFrame:
+    """The matching once both streams have ended: no answer can come for the transfers still waiting.
 
-    Transfers the stream has emitted keep their row; transfers still waiting
-    inside their window (or that arrived behind the watermark) are matched
-    against all answers in one batch join.
+    Reads only what :func:`stream_auth_matching` wrote, not the source tables.
     """
-    emitted = spark.read.schema("tx_id long, answered boolean, auth_ok boolean, strong_method string").parquet(out)
-    emitted = emitted.dropDuplicates(["tx_id"])
-    rest = RU.attach_auth_outcome(payments, auth_responses).join(emitted.select("tx_id"), "tx_id", "left_anti")
-    return emitted.unionByName(rest)
+    answered = spark.read.schema(MATCH_SCHEMA).parquet(f"{out}/answered")
+    waiting = spark.read.schema("tx_id long").parquet(f"{out}/transfers").join(answered, "tx_id", "left_anti")
+    return answered.unionByName(
+        waiting.select(
+            "tx_id", F.lit(False).alias("answered"), F.lit(False).alias("auth_ok"), F.lit(RU.STRONG_DEFAULT).alias("strong_method")
+        )
+    )
 
 
 # Settlement as a stream.
@@ -488,15 +496,24 @@ def stream_settlement(
         pending = rows.where(F.col("status") == "pending").select(
             "tx_id", "account_id", "device_id", "target_id", "amount", "tx_time"
         )
-        s = S.settle_pending(pending, state, devices, auth_responses, _sum_volume(volume.unionByName(history_volume)), policy)
+        touched = pending.select("account_id").union(pending.select("target_id")).distinct()
+        s = S.settle_pending(
+            pending,
+            state.join(touched, "account_id", "left_semi"),
+            devices.join(pending, "device_id", "left_semi"),
+            auth_responses.join(pending, "tx_id", "left_semi"),
+            _sum_volume(volume.unionByName(history_volume)),
+            policy,
+        )
         s.outcomes.write.mode("overwrite").parquet(out("outcomes"))
         settled = s.outcomes.where((F.col("outcome") == "success") & F.col("customer_id").isNotNull())
         added = _sum_volume(history_volume.unionByName(RU.daily_volume(settled.select("customer_id", "day", "amount"))))
         added.write.mode("overwrite").parquet(out("volume"))
         if batch_id % snapshot_every == 0:
-            s.balances.select("account_id", "customer_id", F.col("closing_balance").alias("balance")).write.mode(
-                "overwrite"
-            ).parquet(out("snapshot_balances"))
+            now = state.join(s.balances.select("account_id", "closing_balance"), "account_id", "left").select(
+                "account_id", "customer_id", F.coalesce("closing_balance", "balance").alias("balance")
+            )
+            now.write.mode("overwrite").parquet(out("snapshot_balances"))
             _sum_volume(volume.unionByName(added)).write.mode("overwrite").parquet(out("snapshot_volume"))
         changed = s.balances.where(~F.col("closing_balance").eqNullSafe(F.col("opening_balance")))
         changed.select("account_id", "customer_id", "closing_balance").write.mode("overwrite").parquet(out("balances"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import time
+from datetime import datetime, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -12,12 +14,13 @@ from ledgerflow import jobs
 from ledgerflow.operators import reports as R
 from ledgerflow.operators import rules as RU
 from ledgerflow.operators import settlement as S
+from ledgerflow.schemas import TABLES
 from ledgerflow.session import work_dir
 from ledgerflow.sources import ingest as I
 from ledgerflow.sources.tables import read_tables
 from ledgerflow.streaming import jobs as ST
 
-from .conftest import scale_dir, spark_rows
+from .conftest import duck_rows, scale_dir, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +81,7 @@ def test_stream_risk_summary_counts_redelivered_flags_once(spark, small):
     src = deliver(spark, tags.drop("tx_time"), 3, "tags", overlap=0.5)
     out, ck = work_dir(spark, "rs-out"), work_dir(spark, "rs-ck")
     ST.stream_risk_summary(spark, src, out, ck, one_file_per_batch())
-    assert spark_rows(spark.read.parquet(out)) == spark_rows(R.risk_summary(small["risk_tag"]))
+    assert spark_rows(ST.published_risk_summary(spark, out)) == spark_rows(R.risk_summary(small["risk_tag"]))
 
 
 @pytest.mark.parametrize("every", [1, 2, 50])
@@ -109,9 +112,28 @@ def test_stream_alerts_and_matching(spark, small):
     answers = small["auth_responses"].withColumn("tx_time", F.col("responded_at"))
     asrc = deliver(spark, answers.drop("tx_time"), 2, "answers", overlap=0.3)
     mout, mck = work_dir(spark, "m-out"), work_dir(spark, "m-ck")
-    ST.stream_auth_matching(spark, src, asrc, mout, mck, trigger=one_file_per_batch())
-    got = ST.finish_auth_matching(spark, mout, small["payments"], small["auth_responses"])
-    assert spark_rows(got) == spark_rows(RU.attach_auth_outcome(small["payments"], small["auth_responses"]))
+    want = duck_rows(scale_dir("sf0.001"), ST.AUTH_MATCHING_SQL)
+    for _ in range(2):  # the second run restarts from the checkpoint and adds nothing
+        ST.stream_auth_matching(spark, src, asrc, mout, mck, trigger=one_file_per_batch())
+        assert spark_rows(ST.finish_auth_matching(spark, mout)) == want
+    # The stream itself gives every match.
+    assert spark.read.parquet(f"{mout}/answered").count() == sum(answered for _, answered, *_ in want) > 0
+
+
+def test_matching_window_and_late_arrivals(spark):
+    # Made-up transfers and answers: 1 is answered in time, 2 too late, 3 long before, 4 never;
+    # transfer 3 arrives after much newer ones.
+    at = lambda day: datetime(2026, 12, day, tzinfo=timezone.utc)
+    pay = lambda tx, day: (tx, 1, None, 2, Decimal(5), "online", "pending", at(day))
+    pays, answers = work_dir(spark, "late-pays"), work_dir(spark, "late-answers")
+    for rows in ([pay(1, 20), pay(2, 20), pay(4, 28)], [pay(3, 5), pay(1, 20)]):
+        spark.createDataFrame(rows, TABLES["payments"]).coalesce(1).write.mode("append").parquet(pays)
+    given = [(1, True, "OTP", at(22)), (2, True, "OTP", at(23)), (3, True, "OTP", at(1))]
+    spark.createDataFrame(given, TABLES["auth_responses"]).coalesce(1).write.parquet(answers)
+    out = work_dir(spark, "late-out")
+    ST.stream_auth_matching(spark, pays, answers, out, work_dir(spark, "late-ck"), trigger=one_file_per_batch())
+    got = {r.tx_id: r.answered for r in ST.finish_auth_matching(spark, out).collect()}
+    assert got == {1: True, 2: False, 3: True, 4: False}
 
 
 def test_stream_failure_leaderboard(spark, small):
