@@ -30,8 +30,11 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates; rows without an id stay."""
-    extra = jaccard_components(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_extra_id"))
+    """Keep the first document of each group of near-duplicates; rows without an id stay.
+
+    Near-duplicates share four fifths of their distinct five-word runs.
+    """
+    extra = jaccard_components(docs, threshold="0.8", length=5).where("doc_id != component_id").select(F.col("doc_id").alias("_extra_id"))
     return docs.join(extra, docs["doc_id"] == extra["_extra_id"], "left_anti")
 
 

@@ -167,3 +167,12 @@ def test_pipeline_keeps_the_columns(spark, docs):
         rows = stage(spark, rows, "")
         assert rows.columns == docs.columns
     assert {r.doc_id for r in rows.collect()} <= set(range(len(TEXTS)))
+
+
+def test_pipeline_drops_near_copies(spark):
+    text = [f"v{i}" for i in range(70)]
+    near = text[:30] + ["two", "changed"] + text[32:]  # 60 of 72 five-word runs in common
+    far = text[:20] + ["other"] + text[21:50] + ["words"] + text[51:]  # 56 of 76
+    rows = [(i, " ".join(t)) for i, t in enumerate([text, near, far])]
+    kept = corpus_pipeline.near_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == {0, 2}
