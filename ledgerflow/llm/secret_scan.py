@@ -19,12 +19,25 @@ from pyspark.sql import functions as F
 from ledgerflow.session import work_dir
 from ledgerflow.sources.tables import path_exists
 
+#: The lines around a private key, after BEGIN or END.
+_LABEL = r" [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+#: Line breaks of a key may be written as backslash and letter, as in JSON.
+_GAP = r"(?:\s|\\[nr])+"
+_LINE = r"(?=[ \t\r]*(?:\n|\\[nr]|\Z))"
+#: A key reaches to its END line.  Without one, it reaches over its headers and all base64 that follows:
+#: long or padded runs, and short ones that end a line.
+_KEY = (
+    rf"-----BEGIN{_LABEL}(?:(?:(?!-----BEGIN )[\s\S])*?-----END{_LABEL}"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info|Version|Comment):[^\n\\]*)*"
+    rf"(?:{_GAP}(?:[A-Za-z0-9+/]{{16,}}=*|[A-Za-z0-9+/]*=+|[A-Za-z0-9+/]+{_LINE}))*)"
+)
+
 #: kind, pattern, group whose length counts, least length.
 RULES = [
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    ("private_key", _KEY, 0, 1),
 ]
 BASE_KINDS = ("assign", "access", "hex")
 

@@ -128,6 +128,32 @@ def test_secrets(docs):
     assert "abcdef123" not in masked[13].text and len(masked[13].text) == len(TEXTS[13])
 
 
+def test_private_keys_are_masked_whole(spark):
+    # The keys are made up for the test.
+    body = ["MIIEfake" + "Ab1+/xYz" * 7, "Cd2+/wVu" * 8, "Zz9shortend="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    keys = [
+        "\n".join([begin, *body, end]),
+        "\r\n".join([begin, *body, end]),
+        "\\n".join([begin, *body, end]),
+        " ".join([begin, *body, end]),
+        f"{begin}\n{head}" + "\n".join([*body, end]),
+        "\n".join([begin, *body]),
+        "\\n".join([begin, *body]),
+        " ".join([begin, *body]),
+        f"{begin}\n{head}" + "\n".join(body),
+        "\n".join([begin, *body[:2], "Zz9short"]),
+        "\n    ".join([begin, *body[:2], "Zz9short"]),
+        "\n".join([begin, *body, begin, *body, end]),
+    ]
+    rows = [(i, f"Before it.\n{key}\nAfter the key, more text.") for i, key in enumerate(keys)] + [(99, f"A key starts with {begin} as a rule.")]
+    masked = {r.doc_id: r.text for r in mask_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert masked.pop(99) == f"A key starts with {'*' * len(begin)} as a rule."
+    for i, text in masked.items():
+        assert re.sub(r"\*[*\s]*\*", "*", text) == "Before it.\n*\nAfter the key, more text.", i
+
+
 def test_licenses(spark):
     rows = [(1, "Some text.\nReleased### under the*** MIT License."), (2, "no notice in this text"), (3, None)]
     assert [(r.doc_id, r.license) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [(1, "MIT")]
