@@ -14,7 +14,7 @@ from ledgerflow.llm.bpe import Codec, encode_documents
 from ledgerflow.llm.exact_dedup import drop_copies, duplicate_groups
 from ledgerflow.llm.html_text import extract_text
 from ledgerflow.llm.jaccard_join import jaccard_components
-from ledgerflow.llm.license_scan import scan_licenses
+from ledgerflow.llm.license_scan import COVERAGE, HEADERS, Notices, known_notices, scan_licenses
 from ledgerflow.llm.packing import best_fit, pack_documents
 from ledgerflow.llm.quality_rules import keep_good, quality_measures
 from ledgerflow.llm.queries import tokenizer_path
@@ -159,6 +159,20 @@ def test_licenses(spark):
     assert [(r.doc_id, r.license) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [(1, "MIT")]
 
 
+def test_license_texts_and_headers():
+    tool = Notices(known_notices(), COVERAGE)
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    assert [x[0] for x in tool.find(header.encode())] == ["GPL-3.0"]
+    for name, text, _ in known_notices()[-11:] + HEADERS:
+        words = text.split()
+        assert tool.find(f"Some words. {text}\nAnd more.".encode()) == [(name, 1.0, 2, len(words) + 2)]
+        (found,) = tool.find(" ".join([*words[: len(words) * 2 // 3], *PROSE]).encode())
+        assert found[0] == name and 0.6 < found[1] < 0.75
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>x</title><script>var a='</p>'</script></head><body><header>Site</header><nav><ul><li>Menu</ul></nav>"
