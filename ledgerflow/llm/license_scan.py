@@ -4,6 +4,7 @@ Words that occur once in the text and once in the notice are anchors; the
 longest run of anchors in the same order is kept, and the gaps between them are
 aligned in the same way.  The share of the notice's words that align is its
 coverage, so small edits, junk characters and missing words do not hide it.
+The words that name the licence and its version must all be there.
 
 A long notice is recognised by a passage and then aligned as a whole, so a text
 that breaks off is found and shows by its coverage how much of it is there.
@@ -147,8 +148,11 @@ class Notices:
     def __init__(self, notices: list[tuple[str, str, list[str]]], least: float):
         self.all, self.least = [], least
         self.signs: dict[bytes, list[tuple[int, int, int]]] = defaultdict(list)
-        for name, text, _ in notices:
+        for name, text, naming in notices:
             notice = [w for w in clean(text.encode()) if w]
+            marks = []
+            for phrase in map(clean, map(str.encode, naming)):
+                marks.append(next(range(j, j + len(phrase)) for j in range(len(notice)) if notice[j : j + len(phrase)] == phrase))
             last = max(0, len(notice) - PASSAGE)
             for start in sorted({0, last // 3, last * 2 // 3, last}):
                 # So few words can be missing that one of these is there; long words are rare elsewhere.
@@ -156,11 +160,11 @@ class Notices:
                 missing = sum((len(passage) - m) / len(passage) >= least for m in range(1, len(passage) + 1))
                 for j in sorted(range(len(passage)), key=lambda j: -len(passage[j]))[: missing + 1]:
                     self.signs[passage[j]].append((len(self.all), start, j))
-            self.all.append((name, notice))
+            self.all.append((name, notice, marks))
 
     def match(self, words: list[bytes], i: int, k: int, start: int, j: int) -> list[tuple[int, int]]:
         """Aligned (text, notice) positions if notice ``k`` is there, with word ``j`` of the passage at ``start`` at ``i``."""
-        _, notice = self.all[k]
+        _, notice, marks = self.all[k]
         passage = notice[start : start + PASSAGE]
         spare = len(passage) // 4 + 2
         low, high = max(0, i - j - spare), i - j + len(passage) + spare
@@ -177,7 +181,9 @@ class Notices:
             pairs = in_runs([(first + a, b) for a, b in align(rest, notice)], low, high)
             if start and len(pairs) / len(notice) < self.least:
                 return []
-        return pairs
+        place = {b: a for a, b in pairs}
+        named = all(place.get(b, -1) == place.get(mark[0], -2) + b - mark[0] for mark in marks for b in mark)
+        return pairs if named else []
 
     def find(self, text: bytes) -> list[tuple[str, float, int, int]]:
         """(licence, coverage, first word, end) of every notice; of overlapping ones, that which explains most words."""
@@ -190,7 +196,7 @@ class Notices:
         for i, word in enumerate(words):
             for k, start, j in self.signs.get(word, ()):
                 if i >= ends[k] and (pairs := self.match(words, i, k, start, j)):
-                    name, notice = self.all[k]
+                    name, notice, _ = self.all[k]
                     ends[k] = pairs[-1][0] + 1
                     found.append((-len(pairs), -len(pairs) / len(notice), at[pairs[0][0]], at[pairs[-1][0]] + 1, name))
         taken: list[tuple[int, int]] = []

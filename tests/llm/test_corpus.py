@@ -173,6 +173,18 @@ def test_license_texts_and_headers():
         assert found[0] == name and 0.6 < found[1] < 0.75
 
 
+def test_license_names_must_be_there():
+    tool = Notices(known_notices(), COVERAGE)
+    lines = {
+        "Released under the BSD License.": ["BSD"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "Released under the Unknown License.": [],
+    }
+    assert {line: [x[0] for x in tool.find(line.encode())] for line in lines} == lines
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>x</title><script>var a='</p>'</script></head><body><header>Site</header><nav><ul><li>Menu</ul></nav>"
