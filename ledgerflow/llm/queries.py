@@ -17,6 +17,7 @@ from ledgerflow.llm.exact_dedup import duplicate_groups
 from ledgerflow.llm.html_text import extract_text
 from ledgerflow.llm.jaccard_join import jaccard_components
 from ledgerflow.llm.license_scan import scan_licenses
+from ledgerflow.llm.nearest import nearest_neighbours
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality_rules import passes, quality_measures
 from ledgerflow.llm.resampling import resample
@@ -103,3 +104,9 @@ def best_fit_packing(spark: SparkSession, source: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, source: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return jaccard_components(documents(spark, source))
+
+
+def approximate_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = spark.read.parquet(f"{source.rstrip('/')}/embeddings.parquet")
+    return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
