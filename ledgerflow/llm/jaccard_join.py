@@ -1,16 +1,20 @@
 """Near-duplicate documents: exact Jaccard join of word n-gram sets.
 
-Every distinct n-gram set is a point: its n-grams are hashed into groups and
-the group counts are the coordinates.  Two sets share at most the sum of the
+Every n-gram set is a point: its n-grams are hashed into groups and the group
+counts are the coordinates.  Two sets share at most the sum of the
 coordinate-wise minima, which bounds their similarity without looking at the
-n-grams.  Points are compared through an R-tree over the counts, and the pairs
-that the bound lets through are verified on the n-grams themselves.
+n-grams.  Points are compared through an R-tree over the counts, and only the
+pairs that the bound lets through are verified on the n-grams themselves.
 
 To keep that linear over many machines, points first meet in *cells*.  Linked
 sets differ in few n-grams; dealt into more groups than that, at least one
 group is the same in both.  A cell is one group's exact content, so linked
 points always meet in one, and a phrase that many texts share does not make a
 large cell by itself.
+
+N-grams are cheaper to take from the text again than to store: what is written
+and shuffled are the cells, counts of about a quarter of a byte for each
+n-gram, and the n-gram sets of the few pairs left at the end.
 """
 
 from __future__ import annotations
@@ -28,15 +32,21 @@ from ledgerflow.functions.components import connected_components
 from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import WordIds, mix, runs, text_rows
 
-#: Coordinates of a point, and points in a leaf of the tree.
-GROUPS = 512
+#: Coordinates of a point: this many, and one more for each so many n-grams.
+GROUPS, PER_GROUP = 64, 4
+#: Points in a leaf of the tree.
 LEAF = 32
 #: Points of one cell that one tree holds; a larger cell is joined block by block.
 BLOCK = 4096
 #: Two groups at least agree, so that an empty one does not count for a cell.
 SPARE = 2
+#: The lowest bits of a cell's id tell its level.
+LEVEL_BITS = 7
+#: Sets that a task remembers, to emit the cells of equal ones once.
+REMEMBERED_SETS = 1_000_000
 
-PROFILE = "doc_id bigint, n_shingles bigint, set_key binary, cells array<bigint>"
+PROFILE = "doc_id bigint, n_shingles bigint, set_key binary, counts array<struct<level:int,counts:binary>>"
+COUNTS = pa.list_(pa.struct([("level", pa.int32()), ("counts", pa.binary())]))
 
 
 def shingles(words: list[bytes], ids: WordIds, length: int) -> np.ndarray:
@@ -62,10 +72,23 @@ class Cells:
             self.bounds.append(self.bounds[-1] * 5 // 4 + 1)
         return int(np.searchsorted(self.bounds, size, side="right")) - 1
 
+    def levels(self, size: int) -> range:
+        """The levels of all sets that one of ``size`` may link with and that are no larger."""
+        return range(self.level(-int(-size * self.threshold // 1)), self.level(size) + 1)
+
+    def counts(self, found: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """The coordinates of a set on each of its levels, a byte each.
+
+        Should a count not fit a byte, all become the largest, which rules out nothing.
+        """
+        for level in self.levels(len(found)):
+            groups = GROUPS + self.bounds[level] // PER_GROUP
+            many = np.bincount((found % np.uint64(groups)).astype(np.int64), minlength=groups)
+            yield level, (many if many.max() < 256 else np.full(groups, 255)).astype(np.uint8).tobytes()
+
     def of(self, found: np.ndarray) -> np.ndarray:
-        size = len(found)
         out = []
-        for level in range(self.level(-int(-size * self.threshold // 1)), self.level(size) + 1):
+        for level in self.levels(len(found)):
             differing = int((self.bounds[level + 1] - 1) * self.spread)
             if not differing:
                 continue  # only equal sets link here, and those are one point
@@ -74,11 +97,12 @@ class Cells:
             order = np.argsort(group, kind="stable")
             kept, start = np.unique(group[order], return_index=True)
             content = np.add.reduceat(mix(found)[order], start)
-            place = np.uint64(level << 32)
-            out.append(mix(content + mix(kept.astype(np.uint64) + place)))
+            place, low = np.uint64(level << 32), np.uint64((1 << LEVEL_BITS) - 1)
+            named = lambda cells: (cells & ~low) | np.uint64(level)
+            out.append(named(mix(content + mix(kept.astype(np.uint64) + place))))
             if groups - len(kept) >= SPARE:
                 empty = np.setdiff1d(np.arange(groups), kept).astype(np.uint64)
-                out.append(mix(mix(empty + place) + np.uint64(1)))
+                out.append(named(mix(mix(empty + place) + np.uint64(1))))
         return np.concatenate(out) if out else found[:0]
 
 
@@ -87,18 +111,42 @@ def _profiles(length: int, threshold: Fraction):
         ids, cells = WordIds(), Cells(threshold)
         for keys, texts in text_rows(batches):
             rows = []
-            for text in texts:
+            for key, text in zip(keys, texts):
                 found = shingles(text.lower().split(), ids, length)
-                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), cells.of(found).view(np.int64)))
-            n, key, own = zip(*rows) if rows else ((), (), ())
+                counts = [{"level": level, "counts": own} for level, own in cells.counts(found)] if len(found) else []
+                rows.append((key, len(found), xxhash.xxh3_128_digest(found.tobytes()), counts))
+            key, size, name, counts = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(n, pa.int64()), pa.array(key, pa.binary()), pa.array(own, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_key", "cells"],
+                [pa.array(key, pa.int64()), pa.array(size, pa.int64()), pa.array(name, pa.binary()), pa.array(counts, COUNTS)],
+                names=["doc_id", "n_shingles", "set_key", "counts"],
             )
 
     return run
 
 
+def _met(length: int, threshold: Fraction):
+    """(cell, point) for every cell of every set; of equal sets that a task reads, mostly only the first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, cells, seen = WordIds(), Cells(threshold), set()
+        for keys, texts in text_rows(batches):
+            own, points = [np.empty(0, np.uint64)], []
+            for key, text in zip(keys, texts):
+                found = shingles(text.lower().split(), ids, length)
+                name = xxhash.xxh3_128_intdigest(found.tobytes())
+                if key is None or not len(found) or name in seen:
+                    continue
+                if len(seen) >= REMEMBERED_SETS:
+                    seen.clear()
+                seen.add(name)
+                own.append(cells.of(found))
+                points.append(key)
+            many = np.repeat(np.array(points, np.int64), [len(x) for x in own[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own).view(np.int64)), pa.array(many)], names=["cell", "point"])
+
+    return run
+
+
 def _sets(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds()
@@ -109,17 +157,31 @@ def _sets(length: int):
     return run
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The coordinates of each set: how many of its n-grams fall into each group."""
-    for batch in batches:
-        found = [np.bincount(np.array(s, np.int64) % GROUPS, minlength=GROUPS).astype("<i4").tobytes() for s in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["point", "counts"])
+def _share(threshold: Fraction) -> float:
+    """The part of both sizes together that linked sets share at least."""
+    return float(threshold / (1 + threshold)) - 1e-12
+
+
+def _possible(threshold: Fraction):
+    """The pairs that the bound lets through, of rows (a, b, size and counts of a, size and counts of b)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            own = [np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8) for i in (3, 5)]
+            widths = np.array([len(x) for x in batch.column(3).to_pylist()])
+            shared = np.add.reduceat(np.minimum(*own), np.cumsum(widths) - widths, dtype=np.int64)
+            sizes = batch.column(2).to_numpy() + batch.column(4).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array(shared >= _share(threshold) * sizes))
+
+    return run
 
 
 class CountTree:
     """An R-tree, packed from the top, over count vectors; finds pairs by summed minima."""
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: np.ndarray, sizes: np.ndarray):
         leaves, todo = [], [np.arange(len(counts))]
         while todo:
             rows = todo.pop()
@@ -130,14 +192,13 @@ class CountTree:
             axis = int(np.argmax(own.max(0) - own.min(0)))
             rows = rows[np.argsort(own[:, axis], kind="stable")]
             todo += [rows[: len(rows) // 2], rows[len(rows) // 2 :]]
-        self.counts, self.leaves = counts, leaves
+        self.counts, self.sizes, self.leaves = counts, sizes, leaves
         self.high = np.array([counts[x].max(0) for x in leaves])
-        self.least = np.array([counts[x].sum(1).min() for x in leaves])
+        self.least = np.array([sizes[x].min() for x in leaves])
 
-    def pairs(self, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs(self, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of rows whose shared n-grams could reach the threshold."""
-        share = threshold / (1 + threshold) - 1e-12
-        sizes = self.counts.sum(1)
+        share, sizes = _share(threshold), self.sizes
         for k, rows in enumerate(self.leaves):
             most = np.minimum(self.high[k], self.high[k:]).sum(1)
             for other in np.flatnonzero(most >= share * (self.least[k] + self.least[k:])) + k:
@@ -148,13 +209,13 @@ class CountTree:
                 yield (i[i < j], j[i < j]) if other == k else (i, j)
 
 
-def _tree_join(threshold: float):
-    """Candidate pairs of each cell block: rows (cell, low, high, block, component, point, counts), sorted by the first three."""
+def _tree_join(threshold: Fraction):
+    """Candidate pairs of each cell block: rows (cell, low, high, block, component, point, size, counts), sorted by the first three."""
 
     def joined(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        low, high, block, component, point = (np.array([r[i] for r in rows], np.int64) for i in range(1, 6))
-        counts = np.frombuffer(b"".join(r[6] for r in rows), "<i4").reshape(len(rows), GROUPS)
-        found = [(a[keep], b[keep]) for a, b in CountTree(counts).pairs(threshold) if (keep := (component[a] != component[b]) & ((low[a] == high[a]) | (block[a] != block[b]))).any()]
+        low, high, block, component, point, size = (np.array([r[i] for r in rows], np.int64) for i in range(1, 7))
+        counts = np.frombuffer(b"".join(r[7] for r in rows), np.uint8).reshape(len(rows), -1)
+        found = [(a[keep], b[keep]) for a, b in CountTree(counts, size).pairs(threshold) if (keep := (component[a] != component[b]) & ((low[a] == high[a]) | (block[a] != block[b]))).any()]
         if not found:
             return point[:0], point[:0]
         a, b = (point[np.concatenate(x)] for x in zip(*found))
@@ -178,13 +239,18 @@ def _tree_join(threshold: float):
     return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _links(pairs: DataFrame, rows: DataFrame, length: int, threshold: Fraction) -> DataFrame:
     """The pairs whose n-gram sets reach the threshold."""
+    pairs = stored(pairs, "pairs")
+    met = pairs.select(F.col("a").alias("point")).union(pairs.select("b")).distinct()
+    texts = rows.join(met, rows.doc_id == met.point, "left_semi")
+    sets = stored(texts.mapInArrow(_sets(length), "point bigint, shingles array<bigint>").dropDuplicates(["point"]), "sets")
     left = sets.select(F.col("point").alias("a"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("point").alias("b"), F.col("shingles").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
     sized = pairs.join(right, "b").join(left, "a").select("a", "b", shared.alias("s"), (F.size("_a") + F.size("_b")).alias("t"))
-    return sized.where(F.col("s") * threshold.denominator >= (F.col("t") - F.col("s")) * threshold.numerator).select("a", "b")
+    linked = sized.where(F.col("s") * threshold.denominator >= (F.col("t") - F.col("s")) * threshold.numerator)
+    return stored(linked.select("a", "b"), "links")
 
 
 def _store_links(links: DataFrame) -> DataFrame:
@@ -208,43 +274,46 @@ def jaccard_components(docs: DataFrame, threshold: str = "0.9", length: int = 3)
     limit = Fraction(threshold)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     profiles = stored(rows.mapInArrow(_profiles(length, limit), PROFILE), "profiles")
-    distinct = profiles.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("point"), F.first("cells").alias("cells")
-    )
-    points = stored(distinct, "points")
+    sets = profiles.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("point"))
+    copies = profiles.join(sets, "set_key").where("doc_id != point").select(F.col("doc_id").alias("copy"), F.col("point").alias("original"))
+    copies = stored(copies.dropDuplicates(["copy"]), "copies")
 
     first = F.first("point").over(Window.partitionBy("cell").orderBy("point"))
-    members = points.select("point", F.explode("cells").alias("cell")).withColumn("leader", first)
-    members = stored(members.where(F.col("leader") != F.col("point")), "cells")
-    pairs = members.select(F.col("leader").alias("a"), F.col("point").alias("b")).distinct()
-
-    met = members.select("point").union(members.select("leader")).distinct()
-    texts = rows.join(met, rows.doc_id == met.point, "left_semi")
-    sets = stored(texts.mapInArrow(_sets(length), "point bigint, shingles array<bigint>").dropDuplicates(["point"]), "sets")
-    links = stored(_links(pairs, sets, limit), "links")
+    members = rows.mapInArrow(_met(length, limit), "cell bigint, point bigint").withColumn("leader", first)
+    members = members.where(F.col("leader") != F.col("point"))
+    for name in ("point", "leader"):
+        members = members.join(copies, F.col(name) == F.col("copy"), "left").withColumn(name, F.coalesce("original", name)).drop("copy", "original")
+    members = stored(members.where(F.col("leader") != F.col("point")).distinct(), "cells")
+
+    counts = profiles.select(F.col("doc_id").alias("point"), F.col("n_shingles").alias("size"), F.inline("counts"))
+    counts = counts.dropDuplicates(["point", "level"])
+    level = F.col("cell").bitwiseAND((1 << LEVEL_BITS) - 1).cast("int").alias("level")
+    near = members.select(F.col("leader").alias("a"), F.col("point").alias("b"), level).distinct()
+    for name in ("a", "b"):
+        near = near.join(counts.toDF(name, f"size_{name}", "level", f"counts_{name}"), [name, "level"])
+    near = near.select("a", "b", "size_a", "counts_a", "size_b", "counts_b")
+    links = _links(near.mapInArrow(_possible(limit), "a bigint, b bigint").distinct(), rows, length, limit)
     groups = connected_components(links, _store_links)
 
-    everyone = members.select("cell", "point").unionByName(members.select("cell", F.col("leader").alias("point")).distinct())
+    everyone = members.select("cell", "point").unionByName(members.select("cell", F.col("leader").alias("point"))).distinct()
     labelled = everyone.join(groups, everyone.point == groups.node, "left").select(
         "cell", "point", F.coalesce("component", "point").alias("component")
     )
     mixed = labelled.groupBy("cell").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
     mixed = mixed.where("x < y and n > 2").select("cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("point"), F.col("blocks")).cast("int")
-    placed = stored(labelled.join(mixed, "cell").withColumn("block", block), "mixed")
-    counts = sets.join(placed.select("point").distinct(), "point", "left_semi").mapInArrow(_counts, "point bigint, counts binary")
-    placed = placed.join(counts, "point")
+    placed = labelled.join(mixed, "cell").withColumn("block", block).withColumn("level", level).join(counts, ["point", "level"])
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select(
-        "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "component", "point", "counts"
+        "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "component", "point", "size", "counts"
     )
     placed = placed.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high")
-    across = placed.mapInArrow(_tree_join(float(limit)), "a bigint, b bigint").distinct().join(pairs, ["a", "b"], "left_anti")
-    more = stored(_links(across, sets, limit), "links")
+    across = placed.mapInArrow(_tree_join(limit), "a bigint, b bigint").distinct()
+    more = _links(across, rows, length, limit)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), _store_links)
 
-    owner = points.select("set_key", "point").join(groups, F.col("point") == F.col("node"), "left")
+    owner = sets.join(groups, F.col("point") == F.col("node"), "left")
     owner = owner.select("set_key", F.coalesce("component", "point").alias("_component"))
     return profiles.join(owner, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("_component", "doc_id").alias("component_id")
