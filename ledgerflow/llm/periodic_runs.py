@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ WORDS = 6
 FIRST_SCALE = 4
 #: Words whose windows are hashed together; a longer text is hashed on its own.
 CHUNK = 400_000
+#: Bytes of text whose words are held at once.
+PIECE = 4 << 20
 
 RUNS = "doc_id bigint, n_words bigint, runs array<struct<start:bigint,length:bigint,period:bigint>>, collapsed string"
 
@@ -178,9 +181,21 @@ def _collapsed(own: list[bytes], runs: list[tuple[int, int, int]]) -> str:
     return b" ".join(own).decode()
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few enough rows that their words fit in memory together, unless one text is longer."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + PIECE, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids = WordIds()
-    for keys, texts in text_rows(batches):
+    for keys, texts in text_rows(_pieces(batches)):
         own = [t.split() for t in texts]
         runs = _text_runs(own, ids)
         flat = np.array([r for x in runs for r in x], np.int64).reshape(-1, 3)

@@ -17,13 +17,13 @@ THRESHOLDS = [
     ("duplicate_line_share", None, 0.5),
 ]
 
-#: The commonest function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the of and to a in is that it for was on with as be by are this at from or an not "
-    "de la le et les en des un du une que est pour par dans avec qui pas sur au "
-    "der die und den von zu das sich mit auf für ist im nicht dem ein eine als "
-    "el y los las se del por con no una su para es al lo"
-).split()
+#: The commonest function words by language; texts in other languages are not judged by them.
+STOP_WORDS = {
+    "en": "the of and to a in is that it for was on with as be by are this at from or an not".split(),
+    "fr": "de la le et les en des du un une que est pour par dans avec qui pas sur au".split(),
+    "de": "der die und den von zu das sich mit auf für ist im nicht dem ein eine als".split(),
+    "es": "el y los las se del por con no una su para es al lo".split(),
+}
 
 WINDOW = 8
 
@@ -50,8 +50,11 @@ def quality_measures(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     text has no words.  Counts are exact: ``word_chars`` (characters in words),
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier
     one) and ``n_repeat_words`` (words in runs of eight that occur again in the
-    same text).  Shares of nothing are 0.
+    same text).  Shares of nothing are 0.  ``stop_word_share`` is null, which
+    passes every rule, where a column ``lang`` names a language without a list of
+    stop words.
     """
+    lang = F.lower(F.substring(F.col("lang").cast("string"), 1, 2)) if "lang" in docs.columns else F.lit(None).cast("string")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     has_word = lambda line: F.btrim(line, F.lit(SEPARATORS)) != ""
     rows = docs.select(
@@ -59,6 +62,7 @@ def quality_measures(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         _words(text).alias("words"),
         F.filter(F.split(text, "\n"), has_word).alias("lines"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
+        (lang.isNull() | lang.isin(*STOP_WORDS)).alias("listed"),
     )
     rows = rows.select(
         "*",
@@ -77,7 +81,7 @@ def quality_measures(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     twice = F.filter(F.sequence(F.lit(0), F.size("sorted") - 1), lambda i: F.coalesce(same(i, i - 1), F.lit(False)) | F.coalesce(same(i, i + 1), F.lit(False)))
     rows = rows.withColumn("places", F.when(F.col("sorted").isNotNull(), F.sort_array(F.transform(twice, lambda i: F.get("sorted", i)["at"]))))
     lines = F.size("lines")
-    stops = F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS)))
+    stops = F.size(F.filter("words", lambda w: F.lower(w).isin(sorted(set().union(*STOP_WORDS.values())))))
     counts = rows.select(
         key,
         "n_words",
@@ -87,6 +91,7 @@ def quality_measures(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         F.coalesce(_repeated(F.col("places")), F.lit(0)).cast("bigint").alias("n_repeat_words"),
         stops.alias("stops"),
         lines.alias("n_lines"),
+        "listed",
     )
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return counts.select(
@@ -94,19 +99,19 @@ def quality_measures(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         share("n_repeat_words", "n_words").alias("repeat_word_share"),
         share("word_chars", "n_words").alias("mean_word_length"),
         share("n_symbols", "n_words").alias("symbols_per_word"),
-        share("stops", "n_words").alias("stop_word_share"),
+        F.when(F.col("listed"), share("stops", "n_words")).alias("stop_word_share"),
         share("n_dup_lines", "n_lines").alias("duplicate_line_share"),
     )
 
 
 def passes(thresholds: list[tuple] = THRESHOLDS) -> Column:
-    """The table as one condition over the measures."""
+    """The table as one condition over the measures; a measure that is null passes."""
     verdict = F.lit(True)
     for measure, least, most in thresholds:
         if least is not None:
-            verdict &= F.col(measure) >= least
+            verdict &= F.coalesce(F.col(measure) >= least, F.lit(True))
         if most is not None:
-            verdict &= F.col(measure) <= most
+            verdict &= F.coalesce(F.col(measure) <= most, F.lit(True))
     return verdict
 
 
@@ -117,7 +122,7 @@ def keep_good(docs: DataFrame, thresholds: list[tuple] = THRESHOLDS) -> DataFram
     stands; a filter on it would else be copied, with all that it is made of,
     into every step below.
     """
-    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("text"))
+    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *(c for c in ("text", "lang") if c in docs.columns))
     verdict = passes(thresholds) & (F.monotonically_increasing_id() >= 0)
     good = quality_measures(row, "row").select("row", verdict.alias("good")).where("good")
     return good.select(*(F.col(f"row.`{c}`").alias(c) for c in docs.columns))

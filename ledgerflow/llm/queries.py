@@ -67,11 +67,11 @@ def html_extraction(spark: SparkSession, source: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, source: str) -> DataFrame:
     """Importance weight of every document, and which are drawn.
 
-    As many are drawn as the labels call good.
+    The share that the labels call good is drawn; without labels, nothing is.
     """
     labels = spark.read.parquet(f"{source.rstrip('/')}/labels.parquet")
     share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    return resample(documents(spark, source), labels.where("quality = 1"), share)
+    return resample(documents(spark, source), labels.where("quality = 1"), share or 0.0)
 
 
 def exact_dedup(spark: SparkSession, source: str) -> DataFrame:

@@ -97,12 +97,13 @@ def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 1, ro
     good documents; other columns are ignored.  Returns ``doc_id``,
     ``log_weight`` and ``kept``, one row per input row.  The draw depends only
     on the seed and the data.  A text without words has weight 0; rows that tie
-    with the last one drawn are drawn too.
+    with the last one drawn are drawn too.  With a share of 0 nothing is drawn,
+    else at least one row is.
     """
     weights = weigh(docs, fit(docs, target, rows))
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
     value = F.round((F.col("log_weight") - F.log(-F.log(chance))) * 1e6).cast("bigint")
     scored = stored(weights.withColumn("value", value), "weights")
     total = scored.count()
-    least = nth_largest(scored, max(1, round(total * share))) if total else None
-    return scored.select("doc_id", "log_weight", (F.col("value") >= F.lit(least).cast("bigint")).alias("kept"))
+    least = nth_largest(scored, max(1, round(total * share))) if total and share else None
+    return scored.select("doc_id", "log_weight", F.coalesce(F.col("value") >= F.lit(least).cast("bigint"), F.lit(False)).alias("kept"))

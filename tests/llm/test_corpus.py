@@ -65,6 +65,13 @@ def test_quality_counts(docs):
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(own), sum(map(len, own)), len(again))
 
 
+def test_stop_words_only_judge_languages_with_a_list(spark):
+    text = " ".join(f"слово{i} и" for i in range(30))
+    rows = [(1, text, "ru"), (2, text, "en"), (3, text, None), (4, " ".join(PROSE), "en")]
+    kept = keep_good(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert {r.doc_id for r in kept.collect()} == {1, 4}
+
+
 def test_exact_groups(docs):
     found = by_id(duplicate_groups(docs))
     assert [found[i].keep_id for i in (0, 1, 6, 7, 8)] == [1, 1, 7, 7, 8]
@@ -206,6 +213,11 @@ def test_resampling_on_held_out_labels(spark):
     assert right >= 0.9 * found.count()
 
 
+def test_resampling_without_labels_draws_nothing(spark, docs):
+    found = resample(docs, spark.createDataFrame([], "doc_id bigint"), 0.0)
+    assert {r.kept for r in found.collect()} == {False} and found.count() == len(TEXTS)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for operator in (quality_measures, keep_good, duplicate_groups, drop_copies, remove_repeats, jaccard_components, scan_secrets, mask_secrets, scan_licenses):
