@@ -257,8 +257,7 @@ def emit_risk_tags(spark, source):
 def _seeded_store(spark: SparkSession, source: str) -> D.TableStore:
     """A new store whose first version of every table is the source table as stored."""
     store = D.TableStore(spark, work_dir(spark, "store"))
-    for name in TABLES:
-        store.commit(name, read_table(spark, source, name), 0)
+    store.commit(read_tables(spark, source))
     return store
 
 

@@ -4,11 +4,14 @@ Every step writes its result under a run folder and marks it complete with
 Spark's ``_SUCCESS`` file; a rerun after a stop reuses completed steps, so a
 payment is never settled twice and a publish never appends a record twice.
 Stored tables are versioned snapshots (``<store>/<table>/v=<n>``): a step
-reads version ``n`` and writes ``n + 1``, never the files it reads.
+reads version ``n`` and writes ``n + 1``, never the files it reads.  New versions
+count only once a commit record names them, and one record can name several
+tables, so a reader sees all results of a settlement run or none.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -18,11 +21,15 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.quality import dq_suite
 from ledgerflow.operators.settlement import Settlement, settle
-from ledgerflow.operators.tables import fresh_ids, insert_if_absent, keyed_update, split_valid
+from ledgerflow.operators.settlement_sql import SETTLE_BATCH_SQL
+from ledgerflow.operators.tables import fresh_ids, insert_if_absent, keyed_update
 from ledgerflow.schemas import KEYS, TABLES
 from ledgerflow.sources import ingest as I
 
 
+COMMIT = "name string, version int"
+
+
 def _done(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
@@ -31,28 +38,34 @@ def _done(spark: SparkSession, path: str) -> bool:
 
 
 class TableStore:
-    """Versioned Parquet snapshots of the banking tables under one root folder."""
+    """Versioned Parquet snapshots of the banking tables under one root folder.
+
+    ``commits/v=<n>`` holds the version of every table after the n-th commit.
+    Files that a stopped step left without a commit are written over by its rerun.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self, table: str) -> list[int]:
+    def _last_commit(self) -> int:
         jvm = self.spark.sparkContext._jvm
-        base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits")
         fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(base):
-            return []
-        out = []
-        for st in fs.listStatus(base):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+        names = [st.getPath().getName() for st in fs.listStatus(base)] if fs.exists(base) else []
+        for n in sorted((int(x[2:]) for x in names if x.startswith("v=")), reverse=True):
+            if _done(self.spark, self.path("commits", n)):
+                return n
+        return 0
+
+    def versions(self) -> dict[str, int]:
+        """The committed version of every table, as of one moment."""
+        last = self._last_commit()
+        rows = self.spark.read.schema(COMMIT).parquet(self.path("commits", last)).collect() if last else []
+        return {r.name: r.version for r in rows}
 
     def version(self, table: str) -> int:
-        v = self._versions(table)
-        return v[-1] if v else 0
+        return self.versions().get(table, 0)
 
     def path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v={version:06d}"
@@ -63,11 +76,15 @@ class TableStore:
             return self.spark.createDataFrame([], TABLES[table])
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table, v))
 
-    def commit(self, table: str, df: DataFrame, based_on: int) -> int:
-        """Write ``df`` as version ``based_on + 1``; a rerun of the same step rewrites that version."""
-        v = based_on + 1
-        df.select(*TABLES[table].fieldNames()).write.mode("overwrite").parquet(self.path(table, v))
-        return v
+    def commit(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Write the next version of each of these tables, then make all of them current at once."""
+        last, versions = self._last_commit(), self.versions()
+        for table, df in tables.items():
+            versions[table] = versions.get(table, 0) + 1
+            df.select(*TABLES[table].fieldNames()).write.mode("overwrite").parquet(self.path(table, versions[table]))
+        record = self.spark.createDataFrame(sorted(versions.items()), COMMIT).coalesce(1)
+        record.write.mode("overwrite").parquet(self.path("commits", last + 1))
+        return versions
 
 
 def settlement_records(
@@ -129,55 +146,52 @@ def publish_settlement(
 ) -> Published:
     """Merge one settlement run into the store; publishing the same run again changes nothing.
 
-    The run's records are written once under ``run_dir``; each table then
-    gets a new snapshot holding the stored rows plus those records whose key
-    it does not hold yet.
+    The run's records are written once under ``run_dir``; then payments with
+    their new status, accounts with their closing balance, and the stored records
+    with those new ones whose key they do not hold yet are committed together.
     """
     spark = store.spark
     records = f"{run_dir}/records"
-    if not _done(spark, f"{records}/auth_log"):
-        auth, tags = settlement_records(s, store.read("auth_log"), store.read("risk_tag"), now)
-        auth.select(*TABLES["auth_log"].fieldNames()).write.mode("overwrite").parquet(f"{records}/auth_log")
-        tags.select(*TABLES["risk_tag"].fieldNames()).write.mode("overwrite").parquet(f"{records}/risk_tag")
-    versions = {}
-    pays_v = store.version("payments")
-    versions["payments"] = store.commit("payments", published_payments(store.read("payments"), s), pays_v)
-    acc_v = store.version("accounts")
-    versions["accounts"] = store.commit("accounts", published_accounts(store.read("accounts"), s), acc_v)
-    for table in ("auth_log", "risk_tag"):
-        v = store.version(table)
+    tables = ("auth_log", "risk_tag")
+    if missing := [t for t in tables if not _done(spark, f"{records}/{t}")]:
+        found = dict(zip(tables, settlement_records(s, store.read("auth_log"), store.read("risk_tag"), now)))
+        for table in missing:
+            found[table].select(*TABLES[table].fieldNames()).write.mode("overwrite").parquet(f"{records}/{table}")
+    merged = {"payments": published_payments(store.read("payments"), s), "accounts": published_accounts(store.read("accounts"), s)}
+    for table in tables:
         stored = store.read(table)
         new = spark.read.schema(TABLES[table]).parquet(f"{records}/{table}")
-        added = insert_if_absent(new, stored, KEYS[table])
-        versions[table] = store.commit(table, stored.unionByName(added), v)
-    return Published(versions)
+        merged[table] = stored.unionByName(insert_if_absent(new, stored, KEYS[table]))
+    return Published(store.commit(merged))
 
 
 def load_extracts(spark: SparkSession, store: TableStore, extracts: Mapping[str, DataFrame], run_dir: str) -> None:
-    """Validate each extract, quarantine rejected rows and append new keys to the store."""
-    holders = extracts["holders"]
+    """Validate each extract, quarantine rejected rows and append new keys to the store.
+
+    References are checked against the parent table as loaded, so rows that
+    belong to a quarantined parent are quarantined too.  Authentication records
+    and risk flags come from earlier runs; a new store takes them as they are.
+    """
+    if old := {t: extracts[t] for t in ("auth_log", "risk_tag") if store.version(t) == 0}:
+        store.commit(old)
     checks = {
-        "holders": lambda: I.validate_holders(holders),
-        "accounts": lambda: I.validate_accounts(extracts["accounts"], holders),
-        "devices": lambda: I.validate_devices(extracts["devices"], holders),
-        "payments": lambda: I.validate_payments(extracts["payments"], extracts["accounts"]),
-        "auth_responses": lambda: I.validate_auth_responses(extracts["auth_responses"]),
-        "auth_log": lambda: I.Load(*split_valid(extracts["auth_log"], "auth_log")),
-        "risk_tag": lambda: I.Load(*split_valid(extracts["risk_tag"], "risk_tag")),
+        "holders": lambda rows: I.validate_holders(rows),
+        "accounts": lambda rows: I.validate_accounts(rows, store.read("holders")),
+        "devices": lambda rows: I.validate_devices(rows, store.read("holders")),
+        "payments": lambda rows: I.validate_payments(rows, store.read("accounts")),
+        "auth_responses": lambda rows: I.validate_auth_responses(rows),
     }
     for table, check in checks.items():
         marker = f"{run_dir}/load/{table}"
         if _done(spark, marker):
             continue
-        result = check()
+        result = check(extracts[table])
         result.rejected.withColumn("quarantined_at", F.current_timestamp()).write.mode("overwrite").parquet(
             f"{run_dir}/quarantine/{table}"
         )
-        v = store.version(table)
         stored = store.read(table)
-        added = insert_if_absent(result.accepted, stored, KEYS[table])
-        store.commit(table, stored.unionByName(added), v)
-        spark.createDataFrame([(table, v + 1)], "table string, version int").write.mode("overwrite").parquet(marker)
+        versions = store.commit({table: stored.unionByName(insert_if_absent(result.accepted, stored, KEYS[table]))})
+        spark.createDataFrame([(table, versions[table])], COMMIT).write.mode("overwrite").parquet(marker)
 
 
 def daily_audit_and_settle(
@@ -189,10 +203,9 @@ def daily_audit_and_settle(
 ) -> DataFrame:
     """The daily job: load, audit (stored, never blocking), settle and publish.
 
-    Settlement reads the day's delivered extracts, so a reference row held in
-    quarantine does not drop a payment from the queue; the settlement rules
-    already treat unknown accounts and devices.  Returns the per-payment
-    outcomes of the run.
+    Settlement reads the tables as loaded: a quarantined payment moves no money,
+    and a quarantined device or target account counts as unknown.  Returns the
+    per-payment outcomes of the run.
     """
     store = TableStore(spark, store_dir)
     load_extracts(spark, store, extracts, run_dir)
@@ -202,7 +215,7 @@ def daily_audit_and_settle(
         dq_suite(loaded).withColumn("audited_at", F.current_timestamp()).write.mode("overwrite").parquet(audit_path)
     settled = f"{run_dir}/settlement"
     if not _done(spark, f"{settled}/balances"):
-        s = settle(extracts["payments"], extracts["accounts"], extracts["devices"], extracts["auth_responses"])
+        s = settle(*(store.read(t) for t in ("payments", "accounts", "devices", "auth_responses")))
         s.outcomes.write.mode("overwrite").parquet(f"{settled}/outcomes")
         s.balances.write.mode("overwrite").parquet(f"{settled}/balances")
     s = Settlement(
@@ -214,3 +227,19 @@ def daily_audit_and_settle(
     return s.outcomes.select(
         "tx_id", "kind", "outcome", "status", "tier", "auth_type", "auth_success", "tag_severity", "tag_reason"
     )
+
+
+def _over_loaded(sql: str, *tables: str) -> str:
+    return re.sub(rf"\b(FROM|JOIN) ({'|'.join(tables)})\b", r"\1 loaded_\2", sql)
+
+
+# Reference SQL (DuckDB): settlement over the tables as loaded.
+DAILY_SETTLEMENT_SQL = f"""
+WITH RECURSIVE
+loaded_holders AS MATERIALIZED ({I.INGEST_HOLDERS_SQL}),
+loaded_accounts AS MATERIALIZED ({_over_loaded(I.INGEST_ACCOUNTS_SQL, "holders")}),
+loaded_devices AS MATERIALIZED ({_over_loaded(I.INGEST_DEVICES_SQL, "holders")}),
+loaded_payments AS MATERIALIZED ({_over_loaded(I.INGEST_PAYMENTS_SQL, "accounts")}),
+loaded_auth_responses AS MATERIALIZED ({I.INGEST_AUTH_RESPONSES_SQL}),
+{_over_loaded(SETTLE_BATCH_SQL, "accounts", "devices", "payments", "auth_responses").replace("WITH RECURSIVE", "", 1)}
+"""
