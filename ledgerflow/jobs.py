@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import approx as AP
 from ledgerflow.operators import integrity as IN
+from ledgerflow.operators import linked_customers as LC
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import reports as R
 from ledgerflow.operators import rules as RU
 from ledgerflow.operators import settlement as S
+from ledgerflow.operators import statements as SM
 from ledgerflow.operators import tables as T
 from ledgerflow.plans import daily as D
 from ledgerflow.schemas import TABLES
@@ -86,6 +88,22 @@ def customer_failure_rate_by_day(spark, source):
     return R.customer_failure_rate_by_day(*_t(spark, source, "payments", "accounts", "auth_log", "risk_tag"))
 
 
+def shared_device_rings(spark, source):
+    return LC.shared_device_rings(*_t(spark, source, "payments", "accounts", "devices"))
+
+
+def duplicate_holders(spark, source):
+    return LC.duplicate_holders(read_table(spark, source, "holders"))
+
+
+def monthly_account_statements(spark, source):
+    return SM.monthly_account_statements(*_t(spark, source, "payments", "accounts"))
+
+
+def reconcile_settlement(spark, source):
+    return SM.reconcile_settlement(*_t(spark, source, "payments", "accounts", "devices", "auth_log", "risk_tag"))
+
+
 # Data quality
 
 

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from ledgerflow import jobs
-from ledgerflow.operators import integrity, quality, reports, rules, tables
+from ledgerflow.operators import integrity, linked_customers, quality, reports, rules, statements, tables
 from ledgerflow.sources import ingest
 from ledgerflow.sources import tables as source_tables
 
@@ -34,6 +34,10 @@ CASES = {
     "orphan_transfer_targets": (jobs.orphan_transfer_targets, integrity.ORPHAN_TRANSFER_TARGETS_SQL),
     "duplicate_payment_deliveries": (jobs.duplicate_payment_deliveries, integrity.DUPLICATE_PAYMENT_DELIVERIES_SQL),
     "late_payment_backlog": (jobs.late_payment_backlog, integrity.LATE_PAYMENT_BACKLOG_SQL),
+    "shared_device_rings": (jobs.shared_device_rings, linked_customers.SHARED_DEVICE_RINGS_SQL),
+    "duplicate_holders": (jobs.duplicate_holders, linked_customers.DUPLICATE_HOLDERS_SQL),
+    "monthly_account_statements": (jobs.monthly_account_statements, statements.MONTHLY_ACCOUNT_STATEMENTS_SQL),
+    "reconcile_settlement": (jobs.reconcile_settlement, statements.RECONCILE_SETTLEMENT_SQL),
     "pending_transactions": (jobs.pending_transactions, rules.PENDING_TRANSACTIONS_SQL),
     "transaction_kind": (jobs.transaction_kind, rules.TRANSACTION_KIND_SQL),
     "high_value_transfers": (jobs.high_value_transfers, rules.HIGH_VALUE_TRANSFERS_SQL),

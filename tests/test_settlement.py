@@ -128,8 +128,7 @@ def test_golden_publish_and_leaderboard(spark):
     t = golden_tables(spark)
     s = run(t)
     store = D.TableStore(spark, work_dir(spark, "golden-store"))
-    for name, df in t.items():
-        store.commit(name, df, 0)
+    store.commit(t)
     run_dir = work_dir(spark, "golden-run")
     D.publish_settlement(store, s, run_dir)
     auth = store.read("auth_log").collect()
