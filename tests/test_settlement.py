@@ -267,3 +267,37 @@ def test_as_of_date_gives_other_days_pin(spark):
     # Day-1 transfers up to 10 million fall back to PIN; high value keeps tier 2.
     assert got[4] == (1, "PIN") and got[3] == (1, "PIN") and got[6] == (2, "OTP")
     assert got[16] == (2, "Biometric")
+
+
+def test_publish_survives_a_stop_after_any_write(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    t, write = golden_tables(spark), DataFrameWriter.parquet
+    s = run(t)
+    s = S.Settlement(s.outcomes.cache(), s.balances.cache(), rounds=0)
+    store, run_dir = D.TableStore(spark, work_dir(spark, "stopped-store")), work_dir(spark, "stopped-run")
+    store.commit(t)
+    before, stops = store.versions(), 0
+    while True:
+        left = [1]  # the next run may finish one write that an earlier one did not
+
+        def stopping(self, path, *args, **kwargs):
+            if path not in written and not left:
+                raise InterruptedError(path)
+            if path not in written:
+                left.pop()
+            write(self, path, *args, **kwargs)
+            written.add(path)
+
+        written = set() if not stops else written
+        monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+        try:
+            D.publish_settlement(store, s, run_dir)
+            break
+        except InterruptedError:
+            stops += 1
+            assert store.versions() == before  # all tables change together, or none
+    assert stops == 6  # two files of records, four tables and the commit
+    assert store.versions() == {name: v + (name in ("payments", "accounts", "auth_log", "risk_tag")) for name, v in before.items()}
+    assert store.read("auth_log").count() == 9 and store.read("risk_tag").count() == 5
+    assert store.read("payments").where("status = 'pending'").count() == 0
