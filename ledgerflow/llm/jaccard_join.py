@@ -33,7 +33,7 @@ from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import WordIds, mix, runs, text_rows
 
 #: Coordinates of a point: this many, and one more for each so many n-grams.
-GROUPS, PER_GROUP = 64, 4
+GROUPS, PER_GROUP = 384, 4
 #: Points in a leaf of the tree.
 LEAF = 32
 #: Points of one cell that one tree holds; a larger cell is joined block by block.
