@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from ledgerflow import jobs
 from ledgerflow.operators.synth import dense_index
 from ledgerflow.operators.tables import append_absent
-from ledgerflow.plans.daily import TableStore, daily_audit_and_settle, publish_settlement
+from ledgerflow.plans.daily import DAILY_SETTLEMENT_SQL, TableStore, daily_audit_and_settle, publish_settlement
 from ledgerflow.schemas import TABLES
 from ledgerflow.sources import ingest
 from ledgerflow.sources.tables import read_table, read_tables
 
+from .conftest import assert_same
+
 
 def folder() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -67,3 +69,7 @@ def test_daily_plan_restarts_without_change(spark, sf_small):
     assert sorted(map(tuple, again.collect())) == outcomes
     assert {n: store.read(n).count() for n in TABLES} == stored
     assert spark.read.parquet(f"{base}/run/audit").count() == 15
+
+
+def test_daily_plan_settles_the_loaded_tables(spark, odd_dir):
+    assert_same(jobs.daily_audit_and_settle(spark, odd_dir), odd_dir, DAILY_SETTLEMENT_SQL)
