@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,8 @@ WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|
 #: Stretches that can be cut alone: no word begins before white space that follows other characters.
 STRETCH = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 
-#: Stretches and words remembered, and texts whose new words are encoded together.
-REMEMBERED = 200_000
+#: Bytes of memory for remembered stretches, and as many for words; texts whose new words are encoded together.
+REMEMBERED = 32 << 20
 TOGETHER = 128
 _NEVER = np.iinfo(np.int64).max
 
@@ -49,7 +51,10 @@ class Codec:
         names, vocabulary = _byte_names(), content["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.id_of = {bytes(map(names.__getitem__, t)): i for t, i in vocabulary.items() if t not in self.special}
-        self.width = max(map(len, self.id_of))
+        lengths = defaultdict(set)
+        for token in self.id_of:
+            lengths[token[:2]].add(len(token))
+        self.lengths = {start: sorted(own, reverse=True) for start, own in lengths.items()}
         size = 1 + max([*vocabulary.values(), *self.special.values()])
         self.bytes_of = [b""] * size
         for token, i in [*self.id_of.items(), *((t.encode(), i) for t, i in self.special.items())]:
@@ -80,6 +85,7 @@ class Codec:
         self.word, self.stretch = regex.compile(WORD), re.compile(STRETCH)
         self.special_ids = {t: pack("<I", i) for t, i in self.special.items()}
         self.known, self.words = dict(self.special_ids), {}
+        self.known_bytes = self.words_bytes = 0
 
     def apart(self, a: np.ndarray, b: np.ndarray, before: np.ndarray | int = _NEVER) -> np.ndarray:
         """Whether merging never joins text across the boundary of tokens a and b before a given rank.
@@ -107,11 +113,13 @@ class Codec:
     def propose(self, word: bytes) -> list[int]:
         out, at = [], 0
         while at < len(word):
-            for end in range(min(len(word), at + self.width), at, -1):
-                if (token := self.id_of.get(word[at:end])) is not None:
+            for length in self.lengths.get(word[at : at + 2], ()):
+                if (token := self.id_of.get(word[at : at + length])) is not None:
                     break
+            else:
+                token = self.id_of[word[at : at + 1]]
             out.append(token)
-            at = end
+            at += len(self.bytes_of[token])
         return out
 
     def learn(self, new: list[str]) -> None:
@@ -127,8 +135,9 @@ class Codec:
         bad[pair] |= ~self.apart(tokens[pair], tokens[pair + 1])
         for i in np.flatnonzero(np.logical_or.reduceat(bad, ends - sizes)).tolist():
             found[i] = self.exact._encode_single_piece(raw[i])
-        for word, own in zip(new, found):
-            self.words[word] = pack(f"<{len(own)}I", *own)
+        ids = [pack(f"<{len(own)}I", *own) for own in found]
+        self.words.update(zip(new, ids))
+        self.words_bytes += sum(map(getsizeof, new)) + sum(map(getsizeof, ids))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit integers."""
@@ -136,17 +145,18 @@ class Codec:
         for first in range(0, len(texts), TOGETHER):
             parts = [self.cut.split(t) if self.cut else [t] for t in texts[first : first + TOGETHER]]
             stretches = [[s for p in own for s in ([p] if p in self.special else self.stretch.findall(p))] for own in parts]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                self.known.update(self.special_ids)
-            if len(self.words) > REMEMBERED:
-                self.words.clear()
+            if self.known_bytes > REMEMBERED:
+                self.known, self.known_bytes = dict(self.special_ids), 0
+            if self.words_bytes > REMEMBERED:
+                self.words, self.words_bytes = {}, 0
             unseen = list(set().union(*stretches).difference(self.known))
             cut = list(map(self.word.findall, unseen))
             if new := list(set().union(*cut).difference(self.words)):
                 self.learn(new)
             word = self.words.__getitem__
-            self.known.update(zip(unseen, (b"".join(map(word, own)) for own in cut)))
+            ids = [b"".join(map(word, own)) for own in cut]
+            self.known.update(zip(unseen, ids))
+            self.known_bytes += sum(map(getsizeof, unseen)) + sum(map(getsizeof, ids))
             out += [b"".join(map(self.known.__getitem__, own)) for own in stretches]
         return out
 

@@ -1,11 +1,12 @@
 """Main text of web pages, from the template that pages of one host share.
 
-Every element's path is a token.  Tokens that occur equally often on the same
-pages of a host form an equivalence class; the class that stands once on every
-page is the host's template, and since its paths nest, it divides a page into
-slots.  The slot that carries most text is where the host puts its articles.
-The text of that slot is returned, without the elements that by their name hold
-something else.
+Every element's path is a token, and so is every text outside an article element.
+Tokens that occur equally often on the same pages of a host form an equivalence
+class; the class that stands once on every page is the host's template, and since
+its paths nest, it divides a page into slots.  The slot that carries most text is
+where the host puts its articles.  The text of that slot is returned, without
+texts that stand on nearly every page of the host, such as a site's name or legal
+lines, and without the elements that by their name hold something else.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +47,14 @@ ASIDE_WORDS = set(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer contentinfo complementary masthead comment comments "
     "disqus respond replies related share sharing social popup modal overlay newsletter subscribe signup search pagination".split()
 )
+#: Words that only say how such an element looks: "share-buttons" is one, "share-prices" may be part of an article.
+FRAME_WORDS = set(
+    "area bar block box button buttons container content form group icon icons inner item items link links list panel post posts "
+    "section slot title top unit widget wrap wrapper".split()
+)
 ARTICLES = ("article", "main")
+#: A text belongs to a host's template if it stands on so many of its pages, and on this share of them.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.9
 
 
 def _aside(name: str, attributes: str, inside: bool) -> bool:
@@ -58,8 +67,9 @@ def _aside(name: str, attributes: str, inside: bool) -> bool:
         if key.lower() == "hidden":
             return True
         for word in "".join(value).lower().split():
-            parts = re.split(r"[-_]+", word)
-            words |= set() if parts[0] in ("has", "with", "no") else set(parts)
+            parts = set(re.split(r"[-_]+", word))
+            if not word.startswith(("has-", "with-", "no-")) and not (inside and parts - ASIDE_WORDS - FRAME_WORDS):
+                words |= parts
     return bool(words & ASIDE_WORDS) or "header" in words and not inside
 
 
@@ -100,6 +110,10 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     yield from close()
 
 
+def _text_token(path: tuple[str, ...], text: str) -> str:
+    return "/".join(path) + "\t" + xxhash.xxh64_hexdigest(text.encode("utf-8", "replace"))
+
+
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -110,6 +124,8 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     continue
                 if text:
                     chars.update({"/".join(path[:k]): len(text) for k in range(1, len(path) + 1)})
+                    if "article" not in path:
+                        times[_text_token(path, text)] += 1
                 else:
                     times["/".join(path)] += 1
             rows += [(host, page, token, n, chars[token]) for token, n in times.items()]
@@ -123,34 +139,45 @@ def _host() -> Column:
 
 
 def article_slots(pages: DataFrame) -> DataFrame:
-    """(host, slot): the path under which most pages of a host keep their article.
+    """(host, slot, common): where most pages of a host keep their article, and the texts of its template.
 
     An occurrence vector is summed up as the sum of one hash per page and
     count, so classes are found by plain aggregation however many pages a host
     has.  Of the template's paths, an article or main element comes first;
     else it is the deepest one that still holds three fifths of the text.
+    ``common`` has at most a few more texts than one page.
     """
     rows = pages.select(_host().alias("host"), F.xxhash64("page_id", "url").alias("page"), F.col("html").cast("string").alias("html"))
     found = rows.mapInArrow(_tokens, "host string, page bigint, token string, times bigint, chars bigint")
     one = F.xxhash64("page", "times").cast("decimal(38,0)")
     tokens = found.groupBy("host", "token").agg(F.sum(one).alias("vector"), F.count("*").alias("pages"), F.max("times").alias("most"), F.sum("chars").alias("chars"))
-    classes = tokens.where("most = 1").groupBy("host", "vector", "pages").agg(F.collect_set(F.struct("token", "chars")).alias("paths"))
+    tokens = stored(tokens.withColumn("is_text", F.contains("token", F.lit("\t"))), "tokens")
+    paths, texts = tokens.where("not is_text"), tokens.where("is_text").where(F.col("pages") >= TEMPLATE_PAGES)
+    seen = paths.groupBy("host").agg(F.max("pages").alias("all_pages"))
+    common = texts.join(seen, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
+    common = common.groupBy("host").agg(F.collect_list("token").alias("common"))
+    classes = paths.where("most = 1").groupBy("host", "vector", "pages").agg(F.collect_set(F.struct("token", "chars")).alias("paths"))
     largest = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("pages"), F.desc(F.size("paths"))))
     template = classes.withColumn("rank", largest).where("rank = 1").select("host", F.explode("paths").alias("path")).select("host", "path.*")
     depth = F.size(F.split("token", "/"))
     whole = F.max("chars").over(Window.partitionBy("host"))
     named = F.element_at(F.split("token", "/"), -1).isin(*ARTICLES)
     good = template.withColumn("whole", whole).where((F.col("chars") > 0) & (F.col("chars") >= 0.6 * F.col("whole")))
-    return good.groupBy("host").agg(F.max_by("token", F.struct(named, depth, "token")).alias("slot"))
+    slots = good.groupBy("host").agg(F.max_by("token", F.struct(named, depth, "token")).alias("slot"))
+    return slots.join(common, "host", "full")
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for html, slot in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+        for html, slot, common in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4))):
             found = [(path, text) for path, aside, text in blocks(html or "") if text and not aside]
+            if common:
+                shared = set(common)
+                found = [(p, t) for p, t in found if "article" in p or _text_token(p, t) not in shared] or found
             slots = [tuple(slot.split("/"))] if slot else []
             own = next((path[: path.index(name) + 1] for name in ARTICLES for path, _ in found if name in path), ())
+            inside = []
             for place in [*slots, own]:
                 if inside := [text for path, text in found if path[: len(place)] == place]:
                     break
@@ -168,5 +195,5 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"), _host().alias("host"))
     slots = stored(article_slots(pages), "slots")
-    placed = rows.join(slots, "host", "left").select("page_id", "url", "html", "slot")
+    placed = rows.join(slots, "host", "left").select("page_id", "url", "html", "slot", "common")
     return placed.mapInArrow(_texts, "page_id bigint, url string, text string")

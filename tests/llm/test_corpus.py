@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from ledgerflow.llm import bpe
 from ledgerflow.llm.bpe import Codec, encode_documents
 from ledgerflow.llm.exact_dedup import drop_copies, duplicate_groups
 from ledgerflow.llm.html_text import extract_text
@@ -111,6 +112,21 @@ def test_bpe_equals_the_library(docs):
         assert r.decoded == (TEXTS[i] or "")
 
 
+def test_bpe_without_spaces_costs_little_and_caches_stay_small(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    library = tokenizers.Tokenizer.from_file(tokenizer_path())
+    monkeypatch.setattr(bpe, "REMEMBERED", 50_000)
+    tool = Codec(tokenizer_path())
+    tries = []
+    tool.id_of = type("Counted", (dict,), {"get": lambda self, key: tries.append(1) or dict.get(self, key)})(tool.id_of)
+    rng = np.random.default_rng(5)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9FA5, 500))) for _ in range(300)]
+    for text, ids in zip(texts, tool.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(tries) < 4 * sum(len(t.encode()) for t in texts)
+    assert len(tool.words) <= bpe.TOGETHER
+
+
 def test_packing_fills_sequences(docs):
     rows = pack_documents(docs, tokenizer_path(), capacity=100).collect()
     sequences = {}
@@ -204,6 +220,25 @@ def test_page_text(spark):
     assert found == {i: f"Title {i}\nSome & bold text\nMore" for i in range(4)} | {9: "", 10: ""}
 
 
+def test_page_template_holds_repeated_texts(spark):
+    page = (
+        "<body><div class=top>Daily Example</div><div><h2>Story {0}</h2><p>Text of story {0}.</p><p>{1}</p></div>"
+        "<div class=legal>All rights reserved</div></body>"
+    )
+    rows = [(i, "http://a.example/x", page.format(i, "Shared by two." if i < 2 else f"Own {i}.")) for i in range(12)]
+    rows += [(20 + i, f"http://b{i}.example/", page.format(0, "Alone on its host.")) for i in range(2)]
+    article = (
+        "<article><h1>Title</h1><section class=related-work><p>Earlier work</p></section><ul class=share-prices><li>ACME 3</ul>"
+        "<div class=share-buttons>Share</div><div class=comments>First!</div></article>"
+    )
+    rows += [(30 + i, "http://c.example/", article) for i in range(4)]
+    found = {r.page_id: r.text.split("\n") for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(12):
+        assert found[i] == [f"Story {i}", f"Text of story {i}.", "Shared by two." if i < 2 else f"Own {i}."]
+    assert found[20] == found[21] == ["Daily Example", "Story 0", "Text of story 0.", "Alone on its host.", "All rights reserved"]
+    assert all(found[30 + i] == ["Title", "Earlier work", "ACME 3"] for i in range(4))
+
+
 def test_resampling_on_held_out_labels(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{root}/{n}.parquet") for n in ("documents", "labels"))
@@ -222,6 +257,8 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for operator in (quality_measures, keep_good, duplicate_groups, drop_copies, remove_repeats, jaccard_components, scan_secrets, mask_secrets, scan_licenses):
         assert operator(none).count() == 0
+    assert encode_documents(none, tokenizer_path()).count() == 0
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string, host string")).count() == 0
     assert pack_documents(none, tokenizer_path()).count() == 0
 
 
