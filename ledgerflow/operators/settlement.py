@@ -21,10 +21,10 @@ do not depend on each other:
    settles in one pass.  All other accounts are folded on their own.
 
 A set of connected accounts that is too large for one task is cut into
-several cells.  Transfers between those cells are guessed funded and the cells
-are folded again with the outcomes found, until no guess changes.  An outcome
-depends only on earlier payments, so each round fixes at least the earliest
-wrong guess and the only fixed point is the serial result.
+several cells.  Transfers between those cells are guessed funded, and a cell is
+folded again whenever the outcome of a transfer that it receives has changed.  An
+outcome depends only on earlier payments, so each round fixes at least the
+earliest wrong guess and the only fixed point is the serial result.
 
 Tiers and tags come last: the authentication result does not depend on the
 tier, so tiers never change balances.
@@ -34,6 +34,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,9 @@ UNTRUSTED_REASON = "Untrusted device"
 HIGH_VALUE_REASON = "High value transaction"
 DAILY_LIMIT_REASON = "Cumulative amount exceeds 20,000,000 VND"
 
+#: Rounds of folding whose results are stored apart before they are merged.
+FOLDS_APART = 16
+
 OUTCOME_COLUMNS = [
     "tx_id",
     "kind",
@@ -210,18 +214,45 @@ def _cells(links: DataFrame, cell_accounts: int) -> DataFrame:
     return placed.join(sizes, "component").select("account_id", F.xxhash64("component", part).alias("cell"))
 
 
+def _newest(folds: list[DataFrame]) -> DataFrame:
+    """The results of each account's last fold; every fold of an account has one closing row."""
+    rows = reduce(DataFrame.unionByName, folds)
+    last = rows.where(F.col("role") == L.CLOSE).groupBy("account_id").agg(F.max("round").alias("round"))
+    return rows.join(last, ["account_id", "round"])
+
+
 def _fold_connected(entries: DataFrame, openings: DataFrame, crossing: DataFrame) -> tuple[DataFrame, int]:
-    """Fold cells of connected accounts until the transfers between cells (``crossing``) agree."""
-    refused = crossing.limit(0)
-    rounds = 0
-    while True:
-        rounds += 1
-        results = cut_lineage(L.fold_cells(_without_refused(entries, refused), openings))
+    """Fold cells of connected accounts until the transfers between cells agree.
+
+    ``crossing`` has these transfers (tx_id, cell_a, cell_b).  All of them are
+    guessed funded at first.  After that only cells are folded again that
+    receive a transfer whose outcome changed: the others would come out the same.
+    """
+
+    def refusals(results: DataFrame) -> DataFrame:
         debits = results.where((F.col("role") == L.DEBIT) & ~F.col("applied")).select("tx_id")
-        now = cut_lineage(debits.join(crossing, "tx_id", "left_semi"))
-        if now.exceptAll(refused).isEmpty() and refused.exceptAll(now).isEmpty():
-            return results, rounds
-        refused = now
+        return crossing.join(debits, "tx_id", "left_semi")
+
+    results = cut_lineage(L.fold_cells(entries, openings))
+    refused = cut_lineage(refusals(results))
+    if refused.isEmpty():
+        return results, 1
+    entries, openings = cut_lineage(entries), cut_lineage(openings)
+    folds, rounds = [results.withColumn("round", F.lit(1))], 1
+    stale = cut_lineage(refused.select(F.col("cell_b").alias("cell")).distinct())
+    while not stale.isEmpty():
+        rounds += 1
+        inputs = _without_refused(entries.join(stale, "cell", "left_semi"), refused)
+        results = cut_lineage(L.fold_cells(inputs, openings.join(stale, "cell", "left_semi")))
+        folds.append(results.withColumn("round", F.lit(rounds)))
+        if len(folds) > FOLDS_APART:
+            folds = [cut_lineage(_newest(folds))]
+        kept = refused.join(stale.withColumnRenamed("cell", "cell_a"), "cell_a", "left_anti")
+        now = cut_lineage(kept.unionByName(refusals(results)))
+        changed = now.select("tx_id", "cell_b", F.lit(1).alias("n")).unionByName(refused.select("tx_id", "cell_b", F.lit(-1).alias("n")))
+        changed = changed.groupBy("tx_id", "cell_b").agg(F.sum("n").alias("n")).where("n != 0")
+        refused, stale = now, cut_lineage(changed.select(F.col("cell_b").alias("cell")).distinct())
+    return _newest(folds).drop("round"), rounds
 
 
 def _balances(tx: DataFrame, state: DataFrame, policy: Policy) -> tuple[DataFrame, int]:
@@ -239,7 +270,7 @@ def _balances(tx: DataFrame, state: DataFrame, policy: Policy) -> tuple[DataFram
     links = cut_lineage(between.select("tx_id", F.col("account_id").alias("a"), F.col("target_id").alias("b")))
     cells = cut_lineage(_cells(links, policy.cell_accounts))
     ends = links.join(cells.toDF("a", "cell_a"), "a").join(cells.toDF("b", "cell_b"), "b")
-    crossing = cut_lineage(ends.where("cell_a != cell_b").select("tx_id"))
+    crossing = cut_lineage(ends.where("cell_a != cell_b").select("tx_id", "cell_a", "cell_b"))
     connected, rounds = _fold_connected(entries.join(cells, "account_id"), openings.join(cells, "account_id"), crossing)
 
     # All credits of the other unsafe accounts come from safe ones, so they are certain.

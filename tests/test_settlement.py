@@ -227,6 +227,22 @@ def random_tables(spark, seed):
     return frames(spark, accounts=accounts, devices=devices, payments=payments, answers=answers)
 
 
+def test_only_cells_with_changed_credits_are_folded_again(spark, monkeypatch):
+    folded = []
+
+    def fold_cells(entries, openings, fold=S.L.fold_cells):
+        folded.append({r.cell for r in openings.select("cell").distinct().collect()})
+        return fold(entries, openings)
+
+    monkeypatch.setattr(S.L, "fold_cells", fold_cells)
+    t = chain_tables(spark, 8, 0)
+    s = run(t, replace(DEFAULT_POLICY, cell_accounts=2))
+    assert {r.outcome for r in s.outcomes.collect()} == {"insufficient"}
+    assert {r.closing_balance for r in s.balances.collect()} == {Decimal(0)}
+    assert len(folded) == s.rounds > 1
+    assert all(0 < len(again) < len(folded[0]) for again in folded[1:])
+
+
 @pytest.mark.parametrize("seed, cell_accounts", [(1, 100), (2, 100), (3, 100), (1, 2), (2, 1), (3, 2)])
 def test_random_batches_match_serial_model(spark, seed, cell_accounts):
     """Also with connected accounts cut into cells that have to agree."""
