@@ -42,6 +42,10 @@ BLOCK = 4096
 SPARE = 2
 #: The lowest bits of a cell's id tell its level.
 LEVEL_BITS = 7
+#: A point brings so many of its earlier cells along, to tell which pairs have met before.
+EARLIER = 8
+#: Stands for no cell: no level is that high.
+NO_CELL = -1
 #: Sets that a task remembers, to emit the cells of equal ones once.
 REMEMBERED_SETS = 1_000_000
 
@@ -210,12 +214,24 @@ class CountTree:
 
 
 def _tree_join(threshold: Fraction):
-    """Candidate pairs of each cell block: rows (cell, low, high, block, component, point, size, counts), sorted by the first three."""
+    """Candidate pairs of each cell block: rows (cell, low, high, block, component, point, size, counts, earlier), sorted by the first three.
+
+    Similar sets meet in many cells.  A pair that also meets in one of the
+    ``earlier`` cells of both is left to that cell; the first one always reports it.
+    """
 
     def joined(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
         low, high, block, component, point, size = (np.array([r[i] for r in rows], np.int64) for i in range(1, 7))
         counts = np.frombuffer(b"".join(r[7] for r in rows), np.uint8).reshape(len(rows), -1)
-        found = [(a[keep], b[keep]) for a, b in CountTree(counts, size).pairs(threshold) if (keep := (component[a] != component[b]) & ((low[a] == high[a]) | (block[a] != block[b]))).any()]
+        earlier = np.array([r[8] + [NO_CELL] * (EARLIER - len(r[8])) for r in rows], np.int64)
+        found = []
+        for a, b in CountTree(counts, size).pairs(threshold):
+            keep = (component[a] != component[b]) & ((low[a] == high[a]) | (block[a] != block[b]))
+            a, b = a[keep], b[keep]
+            met = (earlier[a][:, :, None] == earlier[b][:, None]) & (earlier[a] != NO_CELL)[:, :, None]
+            new = ~met.any((1, 2))
+            if new.any():
+                found.append((a[new], b[new]))
         if not found:
             return point[:0], point[:0]
         a, b = (point[np.concatenate(x)] for x in zip(*found))
@@ -302,10 +318,15 @@ def jaccard_components(docs: DataFrame, threshold: str = "0.9", length: int = 3)
     mixed = labelled.groupBy("cell").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
     mixed = mixed.where("x < y and n > 2").select("cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("point"), F.col("blocks")).cast("int")
-    placed = labelled.join(mixed, "cell").withColumn("block", block).withColumn("level", level).join(counts, ["point", "level"])
+    before = Window.partitionBy("point").orderBy("cell").rowsBetween(-EARLIER, -1)
+    placed = labelled.join(mixed, "cell").withColumn("earlier", F.collect_list("cell").over(before))
+    placed = placed.withColumn("block", block).withColumn("level", level).join(counts, ["point", "level"])
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select(
-        "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "component", "point", "size", "counts"
+        "cell",
+        F.least("block", "other").alias("low"),
+        F.greatest("block", "other").alias("high"),
+        *("block", "component", "point", "size", "counts", "earlier"),
     )
     placed = placed.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high")
     across = placed.mapInArrow(_tree_join(limit), "a bigint, b bigint").distinct()

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from ledgerflow.llm import bpe
+from ledgerflow.llm import bpe, jaccard_join
 from ledgerflow.llm.bpe import Codec, encode_documents
 from ledgerflow.llm.exact_dedup import drop_copies, duplicate_groups
 from ledgerflow.llm.html_text import extract_text
@@ -89,19 +89,40 @@ def test_repeats_are_removed(docs):
     assert {i: r.kept_text for i, r in by_id(remove_repeats(docs)).items()} == want
 
 
-def test_jaccard_components(docs):
+def linked_groups(texts, length, percent):
+    """(set size, smallest linked place) of every text, by comparing all pairs."""
     sets = []
-    for text in TEXTS:
+    for text in texts:
         own = words(text and re.sub("[A-Z]+", lambda m: m[0].lower(), text))
-        sets.append({tuple(own[k : k + 3]) for k in range(max(1, len(own) - 2))} if own else set())
+        sets.append({tuple(own[k : k + length]) for k in range(max(1, len(own) - length + 1))} if own else set())
     group = list(range(len(sets)))
     for b in range(len(sets)):
         for a in range(b):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
+    return [(len(s), g) for s, g in zip(sets, group)]
+
+
+def test_jaccard_components(docs):
     found = by_id(jaccard_components(docs))
-    assert [(found[i].n_shingles, found[i].component_id) for i in range(len(sets))] == [(len(s), g) for s, g in zip(sets, group)]
+    assert [(found[i].n_shingles, found[i].component_id) for i in range(len(TEXTS))] == linked_groups(TEXTS, 3, 90)
+
+
+@pytest.mark.parametrize("block", [4096, 16])
+def test_jaccard_components_of_a_crowd_near_the_threshold(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    rng = np.random.default_rng(3)
+    texts = []
+    for i in range(160):
+        own = [f"w{k}" for k in range(120)]
+        for k in rng.choice(12, rng.integers(3, 6), replace=False):
+            own[10 * k] = f"x{rng.integers(4)}"
+        texts.append(" ".join(own))
+    want = linked_groups(texts, 5, 80)
+    assert 10 < len({g for _, g in want}) < 150
+    found = by_id(jaccard_components(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), "0.8", 5))
+    assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == want
 
 
 def test_bpe_equals_the_library(docs):
