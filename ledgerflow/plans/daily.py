@@ -3,10 +3,11 @@
 Every step writes its result under a run folder and marks it complete with
 Spark's ``_SUCCESS`` file; a rerun after a stop reuses completed steps, so a
 payment is never settled twice and a publish never appends a record twice.
-Stored tables are versioned snapshots (``<store>/<table>/v=<n>``): a step
-reads version ``n`` and writes ``n + 1``, never the files it reads.  New versions
-count only once a commit record names them, and one record can name several
-tables, so a reader sees all results of a settlement run or none.
+Stored tables consist of numbered parts (``<store>/<table>/v=<n>``): a step
+writes a new part, never the files it reads.  New rows are a part of their own
+beside the earlier ones; changed rows replace the whole table.  Parts count only
+once a commit record names them, and one record can name several tables, so a
+reader sees all results of a settlement run or none.
 """
 
 from __future__ import annotations
@@ -38,9 +39,10 @@ def _done(spark: SparkSession, path: str) -> bool:
 
 
 class TableStore:
-    """Versioned Parquet snapshots of the banking tables under one root folder.
+    """The banking tables as numbered Parquet parts under one root folder.
 
-    ``commits/v=<n>`` holds the version of every table after the n-th commit.
+    ``commits/v=<n>`` lists the parts of every table after the n-th commit.
+    A table's version is the number of its last part.
     Files that a stopped step left without a commit are written over by its rerun.
     """
 
@@ -58,11 +60,16 @@ class TableStore:
                 return n
         return 0
 
-    def versions(self) -> dict[str, int]:
-        """The committed version of every table, as of one moment."""
+    def parts(self) -> dict[str, list[int]]:
+        """The committed parts of every table, as of one moment."""
         last = self._last_commit()
-        rows = self.spark.read.schema(COMMIT).parquet(self.path("commits", last)).collect() if last else []
-        return {r.name: r.version for r in rows}
+        parts: dict[str, list[int]] = {}
+        for r in self.spark.read.schema(COMMIT).parquet(self.path("commits", last)).collect() if last else []:
+            parts.setdefault(r.name, []).append(r.version)
+        return parts
+
+    def versions(self) -> dict[str, int]:
+        return {name: max(own) for name, own in self.parts().items()}
 
     def version(self, table: str) -> int:
         return self.versions().get(table, 0)
@@ -71,20 +78,26 @@ class TableStore:
         return f"{self.root}/{table}/v={version:06d}"
 
     def read(self, table: str) -> DataFrame:
-        v = self.version(table)
-        if v == 0:
+        parts = self.parts().get(table)
+        if not parts:
             return self.spark.createDataFrame([], TABLES[table])
-        return self.spark.read.schema(TABLES[table]).parquet(self.path(table, v))
+        return self.spark.read.schema(TABLES[table]).parquet(*[self.path(table, v) for v in parts])
+
+    def commit(self, tables: Mapping[str, DataFrame], added: Mapping[str, DataFrame] | None = None) -> dict[str, int]:
+        """Replace ``tables`` and append the rows of ``added``; all of it becomes current at once.
 
-    def commit(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Write the next version of each of these tables, then make all of them current at once."""
-        last, versions = self._last_commit(), self.versions()
-        for table, df in tables.items():
-            versions[table] = versions.get(table, 0) + 1
-            df.select(*TABLES[table].fieldNames()).write.mode("overwrite").parquet(self.path(table, versions[table]))
-        record = self.spark.createDataFrame(sorted(versions.items()), COMMIT).coalesce(1)
-        record.write.mode("overwrite").parquet(self.path("commits", last + 1))
-        return versions
+        An addition writes only its own rows, whatever the table holds already.
+        """
+        last, parts = self._last_commit(), self.parts()
+        for written, kept in ((tables, False), (added or {}, True)):
+            for table, df in written.items():
+                own = parts.get(table, [])
+                version = max(own, default=0) + 1
+                df.select(*TABLES[table].fieldNames()).write.mode("overwrite").parquet(self.path(table, version))
+                parts[table] = [*own, version] if kept else [version]
+        rows = [(table, version) for table, own in sorted(parts.items()) for version in own]
+        self.spark.createDataFrame(rows, COMMIT).coalesce(1).write.mode("overwrite").parquet(self.path("commits", last + 1))
+        return {table: max(own) for table, own in parts.items()}
 
 
 def settlement_records(
@@ -147,8 +160,8 @@ def publish_settlement(
     """Merge one settlement run into the store; publishing the same run again changes nothing.
 
     The run's records are written once under ``run_dir``; then payments with
-    their new status, accounts with their closing balance, and the stored records
-    with those new ones whose key they do not hold yet are committed together.
+    their new status, accounts with their closing balance, and those new records
+    whose key is not stored yet are committed together.
     """
     spark = store.spark
     records = f"{run_dir}/records"
@@ -158,11 +171,8 @@ def publish_settlement(
         for table in missing:
             found[table].select(*TABLES[table].fieldNames()).write.mode("overwrite").parquet(f"{records}/{table}")
     merged = {"payments": published_payments(store.read("payments"), s), "accounts": published_accounts(store.read("accounts"), s)}
-    for table in tables:
-        stored = store.read(table)
-        new = spark.read.schema(TABLES[table]).parquet(f"{records}/{table}")
-        merged[table] = stored.unionByName(insert_if_absent(new, stored, KEYS[table]))
-    return Published(store.commit(merged))
+    new = {t: spark.read.schema(TABLES[t]).parquet(f"{records}/{t}") for t in tables}
+    return Published(store.commit(merged, {t: insert_if_absent(new[t], store.read(t), KEYS[t]) for t in tables}))
 
 
 def load_extracts(spark: SparkSession, store: TableStore, extracts: Mapping[str, DataFrame], run_dir: str) -> None:
@@ -189,8 +199,7 @@ def load_extracts(spark: SparkSession, store: TableStore, extracts: Mapping[str,
         result.rejected.withColumn("quarantined_at", F.current_timestamp()).write.mode("overwrite").parquet(
             f"{run_dir}/quarantine/{table}"
         )
-        stored = store.read(table)
-        versions = store.commit({table: stored.unionByName(insert_if_absent(result.accepted, stored, KEYS[table]))})
+        versions = store.commit({}, {table: insert_if_absent(result.accepted, store.read(table), KEYS[table])})
         spark.createDataFrame([(table, versions[table])], COMMIT).write.mode("overwrite").parquet(marker)
 
 
