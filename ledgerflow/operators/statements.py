@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import utc_day
+from ledgerflow.functions.joins import join_spread
 from ledgerflow.operators.common import distinct_payments, owners
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.schemas import VOLUME
@@ -53,7 +54,8 @@ def reconcile_settlement(
     """
     paid = distinct_payments(payments, "account_id", "device_id", "target_id", "amount", "status")
     registered = devices.select("device_id", F.col("customer_id").alias("_holder")).dropDuplicates(["device_id"])
-    paid = paid.join(owners(accounts), "account_id", "left").join(registered, "device_id", "left")
+    paid = join_spread(paid, owners(accounts), "account_id", by="tx_id", counted=payments).drop("account_id")
+    paid = join_spread(paid, registered, "device_id", by="tx_id", counted=payments)
     facts = paid.select(
         "tx_id", F.lit(True).alias("paid"), "status", F.col("target_id").isNotNull().alias("transfer"), "amount",
         F.coalesce(F.col("_holder") == F.col("customer_id"), F.lit(False)).alias("trusted"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from decimal import Decimal
 
@@ -82,3 +83,16 @@ def assert_same(df, root: str, sql: str) -> None:
 
 def tables(spark, root):
     return read_tables(spark, root)
+
+
+def joins_on_one_column(df, column: str) -> list[str]:
+    """Shuffle joins in the plan of ``df`` that send all rows with one value of ``column`` to one task."""
+    spark = df.sparkSession
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = df.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    return re.findall(rf"(?:SortMerge|ShuffledHash)Join \[{column}#\d+L?\].*", plan)

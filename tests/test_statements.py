@@ -7,6 +7,8 @@ from decimal import Decimal
 
 from ledgerflow.operators.statements import monthly_account_statements, reconcile_settlement
 
+from .conftest import joins_on_one_column
+
 PAYMENTS = "tx_id bigint, account_id bigint, device_id bigint, target_id bigint, amount decimal(18,2), status string, tx_time timestamp"
 
 
@@ -55,3 +57,15 @@ def test_every_issue_is_found(spark):
         spark.createDataFrame(flags * 2, "risk_id bigint, tx_id bigint, severity smallint"),
     ).collect()
     assert sorted((r.tx_id, r.issue) for r in found) == sorted((i, issue) for i, (*_, issues) in cases.items() for issue in issues)
+
+
+def test_reconciliation_deals_busy_accounts_and_missing_devices_over_tasks(spark):
+    found = reconcile_settlement(
+        spark.createDataFrame([(1, 1, None, None, Decimal(-5), "failed", at(1)), (2, 1, 3, 4, Decimal(5), "success", at(1))], PAYMENTS),
+        spark.createDataFrame([(1, 5)], "account_id bigint, customer_id bigint"),
+        spark.createDataFrame([(3, 5)], "device_id bigint, customer_id bigint"),
+        spark.createDataFrame([(1, 9, True)], "auth_id bigint, tx_id bigint, success_flag boolean"),
+        spark.createDataFrame([], "risk_id bigint, tx_id bigint, severity smallint"),
+    )
+    assert joins_on_one_column(found, "account_id") == joins_on_one_column(found, "device_id") == []
+    assert sorted((r.tx_id, r.issue) for r in found.collect()) == [(2, "missing_auth"), (9, "no_payment")]
