@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.functions.expressions import stable_id
+from ledgerflow.functions.joins import join_spread
 from ledgerflow.schemas import KEYS, MAX_LENGTH, MONEY, REQUIRED, TABLES
 from ledgerflow.session import cut_lineage
 from ledgerflow.sources.tables import path_exists
@@ -95,7 +96,7 @@ def reason_flags(
     for child, parent in (parents or {}).items():
         keys = parent.select(F.col(parent.columns[0]).alias(child)).where(F.col(child).isNotNull()).distinct()
         keys = keys.withColumn(f"_has_{child}", F.lit(True))
-        out = out.join(keys, child, "left")
+        out = join_spread(out, keys, child, by=KEYS[table])
         flags[f"no_parent:{child}"] = F.col(child).isNotNull() & F.col(f"_has_{child}").isNull()
     names = sorted(flags)
     out = out.select(*rows.columns, *[flags[n].alias(f"_r:{n}") for n in names])
@@ -127,18 +128,19 @@ def check_constraints(rows: DataFrame, table: str, parents: Mapping[str, DataFra
     Identical repeated rows collapse; rows that share a key but differ add
     ``duplicate_key``.  Whole rows are counted first (a hash aggregate that
     combines copies map-side, however many there are), then each key sums its
-    copies, counts its distinct versions and combines its flags with ``max``.
+    copies, counts its distinct versions and combines its flags.  The flags are
+    the bits of one number, which keeps the rows of both aggregates short.
     """
     key = KEYS[table]
     flagged, names = reason_flags(rows, table, parents)
-    versions = flagged.groupBy(*[F.col(f"`{c}`") for c in flagged.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    bits = {n: 1 << i for i, n in enumerate(names)}
+    flags = sum((F.when(F.col(f"`_r:{n}`"), bit).otherwise(0) for n, bit in bits.items()), F.lit(0)).cast("bigint")
+    versions = flagged.select(*rows.columns, flags.alias("_flags")).groupBy(*rows.columns, "_flags").agg(F.count(F.lit(1)).alias("_copies"))
     grouped = versions.groupBy(key).agg(
-        F.sum("_copies").alias("copies"),
-        (F.count(F.lit(1)) > 1).alias("_r:duplicate_key"),
-        *[F.max(F.col(f"`_r:{n}`")).alias(f"_r:{n}") for n in names],
+        F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("_versions"), F.bit_or("_flags").alias("_flags")
     )
-    all_names = sorted(names + ["duplicate_key"])
-    reasons = reasons_array(all_names)
+    found = {n: F.col("_flags").bitwiseAND(F.lit(bit)) != 0 for n, bit in bits.items()} | {"duplicate_key": F.col("_versions") > 1}
+    reasons = F.array_compact(F.array(*[F.when(found[n], F.lit(n)) for n in sorted(found)]))
     return grouped.select(
         key, F.col("copies").cast("bigint").alias("copies"), (F.size(reasons) == 0).alias("accepted"), reasons.alias("reasons")
     )

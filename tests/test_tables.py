@@ -13,6 +13,8 @@ from ledgerflow.schemas import TABLES
 from ledgerflow.session import work_dir
 from ledgerflow.sources import ingest as I
 
+from .conftest import joins_on_one_column
+
 NOW = datetime(2026, 12, 31, tzinfo=timezone.utc)
 T0 = datetime(2026, 12, 1, tzinfo=timezone.utc)
 BORN = date(1990, 1, 1)
@@ -163,3 +165,10 @@ def test_reloading_an_extract_appends_nothing(spark):
     assert spark.read.parquet(f"{base}/stored").count() == first
     reasons = spark.read.parquet(f"{base}/q").where(F.size("reasons") == 0).count()
     assert reasons == 0
+
+
+def test_constraint_check_deals_busy_accounts_over_tasks(spark):
+    rows = [(1, 5, None, None, Decimal("1.00"), "cash", "pending", T0), (2, 6, None, None, Decimal("1.00"), "cash", "pending", T0)]
+    checked = T.enforce_constraints(spark.createDataFrame(rows, TABLES["payments"]), spark.createDataFrame([(5,)], "account_id long"))
+    assert joins_on_one_column(checked, "account_id") == []
+    assert {r.tx_id: r.reasons for r in checked.collect()} == {1: [], 2: ["no_parent:account_id"]}
