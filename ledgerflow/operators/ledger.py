@@ -36,7 +36,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.joins import join_spread
 from ledgerflow.functions.scan import sum_before
+from ledgerflow.session import cut_lineage
 
 # Entry roles.
 OPEN = 0  # opening balance of the account (amount = balance)
@@ -269,45 +271,47 @@ def running_balances(entries: DataFrame, openings: DataFrame) -> DataFrame:
     """Results for safe accounts, where every entry applies: opening plus a running sum.
 
     Same output as :func:`fold`.  TEST entries move nothing and always pass.
+    ``openings`` has one row for each account of ``entries``; it is the first
+    amount of the sum, so no join brings a busy account's entries together.
     """
+    rows = entries.select(*ENTRY_COLUMNS).unionByName(opening_entries(openings))
     eff = F.when(F.col("role") == TEST, F.lit(0)).otherwise(F.col("amount")).cast("bigint")
-    e = entries.select(*ENTRY_COLUMNS).withColumn("_eff", eff)
+    e = rows.withColumn("_eff", eff).withColumn("_opened", F.col("role") != OPEN)
     before = sum_before(
         e,
         group=["account_id"],
-        order=["tx_time", "tx_id", "seq"],
+        order=["_opened", "tx_time", "tx_id", "seq"],
         value=F.col("_eff"),
         out="_before",
     )
-    rows = before.join(openings, "account_id").select(
+    results = before.where("_opened").select(
         "account_id",
         "tx_id",
         F.col("seq").cast("int").alias("seq"),
         F.col("role").cast("int").alias("role"),
         F.lit(True).alias("applied"),
-        (F.col("opening") + F.col("_before") + F.col("_eff")).cast("bigint").alias("balance"),
+        (F.col("_before") + F.col("_eff")).cast("bigint").alias("balance"),
     )
-    closing = (
-        e.groupBy("account_id")
-        .agg(F.sum("_eff").alias("_total"))
-        .join(openings, "account_id")
-        .select(
-            "account_id",
-            F.lit(0).cast("bigint").alias("tx_id"),
-            F.lit(-1).cast("int").alias("seq"),
-            F.lit(CLOSE).cast("int").alias("role"),
-            F.lit(True).alias("applied"),
-            (F.col("opening") + F.col("_total")).cast("bigint").alias("balance"),
-        )
+    closing = e.groupBy("account_id").agg(F.sum("_eff").alias("_total")).select(
+        "account_id",
+        F.lit(0).cast("bigint").alias("tx_id"),
+        F.lit(-1).cast("int").alias("seq"),
+        F.lit(CLOSE).cast("int").alias("role"),
+        F.lit(True).alias("applied"),
+        F.col("_total").cast("bigint").alias("balance"),
     )
-    return rows.unionByName(closing)
+    return results.unionByName(closing)
 
 
 def guarded_ledger(entries: DataFrame, openings: DataFrame) -> DataFrame:
-    """Results of all accounts of ``entries``: safe ones by running sum, the rest folded."""
-    safety = safe_accounts(entries, openings)
-    tagged = entries.join(safety, "account_id")
-    opens = openings.join(safety, "account_id")
-    safe = running_balances(tagged.where("safe").drop("safe"), opens.where("safe").drop("safe"))
-    folded = fold(tagged.where(~F.col("safe")).drop("safe"), opens.where(~F.col("safe")).drop("safe"))
+    """Results of all accounts that have both entries and an opening: safe ones by running sum, the rest folded.
+
+    Entries are stored once, then once more with their account's verdict, so
+    that neither path repeats the steps that lead to them.
+    """
+    entries = cut_lineage(entries.select(*ENTRY_COLUMNS))
+    safety = cut_lineage(safe_accounts(entries, openings).join(openings, "account_id"))
+    tagged = cut_lineage(join_spread(entries, safety.select("account_id", "safe"), "account_id", by="tx_id", how="inner"))
+    safe = running_balances(tagged.where("safe").drop("safe"), safety.where("safe").drop("safe"))
+    folded = fold(tagged.where(~F.col("safe")).drop("safe"), safety.where(~F.col("safe")).drop("safe"))
     return safe.unionByName(folded)

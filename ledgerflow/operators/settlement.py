@@ -588,7 +588,6 @@ def guarded_balance(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     entries = (
         pending_payments(payments)
         .where(F.col("target_id").isNull())
-        .join(state.select("account_id"), "account_id", "left_semi")
         .select(
             "account_id",
             "tx_time",
@@ -598,7 +597,7 @@ def guarded_balance(payments: DataFrame, accounts: DataFrame) -> DataFrame:
             cents("amount").alias("amount"),
         )
     )
-    res = L.guarded_ledger(entries, openings.join(entries.select("account_id").distinct(), "account_id", "left_semi"))
+    res = L.guarded_ledger(entries, openings)
     per = res.groupBy("account_id").agg(
         F.count_if((F.col("role") == L.APPLY) & F.col("applied")).alias("applied"),
         F.count_if((F.col("role") == L.APPLY) & ~F.col("applied")).alias("skipped"),

@@ -8,6 +8,8 @@ import pytest
 
 from ledgerflow.operators import ledger as L
 
+from .conftest import joins_on_one_column
+
 
 def _random_batch(rng, n_accounts, max_entries):
     accounts, roles, amounts = [], [], []
@@ -59,3 +61,14 @@ def test_fold_closes_every_account_once_across_batches():
     _, after = L._fold_rows(acc.tolist(), roles.tolist(), amt.tolist(), None, 0)
     last = {a: b for a, b in zip(acc.tolist(), after.tolist())}
     assert dict(zip(closes["account_id"], closes["balance"])) == last
+
+
+def test_running_balances_never_gather_a_busy_account(spark):
+    entries = spark.range(1, 5).selectExpr(
+        "1L AS account_id", "timestamp_seconds(id) AS tx_time", "id AS tx_id", "0 AS seq", f"{L.APPLY} AS role", "id * 10 AS amount"
+    )
+    found = L.running_balances(entries, spark.createDataFrame([(1, 500)], "account_id long, opening long"))
+    assert joins_on_one_column(found, "account_id") == []
+    assert sorted((r.tx_id, r.role, r.balance) for r in found.collect()) == [
+        (0, L.CLOSE, 600), (1, L.APPLY, 510), (2, L.APPLY, 530), (3, L.APPLY, 560), (4, L.APPLY, 600)
+    ]
