@@ -32,15 +32,16 @@ class Load:
 def _with_differing_repeats(accepted: DataFrame, rejected: DataFrame, key: str) -> Load:
     """Keep one copy per key; a key whose accepted rows differ is rejected as ``duplicate_key``.
 
-    Distinct whole rows come from a hash aggregate that combines copies
-    map-side; a key with one distinct row keeps it, a key with several is
-    rejected with all of its rows.
+    Distinct whole rows, with their number of copies, come from a hash aggregate
+    that combines copies map-side.  They are stored once; a key with one
+    distinct row keeps it, a key with several is rejected with all of its rows.
     """
-    versions = accepted.distinct()
-    per_key = versions.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
-    differing = per_key.where(F.col("_versions") > 1).select(key)
-    dup_rows = accepted.join(differing, key, "left_semi").withColumn("reasons", F.array(F.lit("duplicate_key")))
-    kept = versions.join(per_key.where(F.col("_versions") == 1).select(key), key, "left_semi")
+    versions = cut_lineage(accepted.groupBy(*accepted.columns).agg(F.count(F.lit(1)).alias("_copies")))
+    differing = versions.groupBy(key).agg(F.count(F.lit(1)).alias("_versions")).where("_versions > 1").select(key)
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias("_copy")
+    dup_rows = versions.join(differing, key, "left_semi").select(*accepted.columns, copies).drop("_copy")
+    dup_rows = dup_rows.withColumn("reasons", F.array(F.lit("duplicate_key")))
+    kept = versions.join(differing, key, "left_anti")
     return Load(kept.select(*accepted.columns), rejected.unionByName(dup_rows))
 
 

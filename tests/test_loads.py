@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from ledgerflow.schemas import TABLES
 from ledgerflow.sources import ingest
 from ledgerflow.sources.tables import read_table, read_tables
 
-from .conftest import assert_same
+from .conftest import assert_same, joins_on_one_column
 
 
 def folder() -> str:
@@ -73,3 +75,12 @@ def test_daily_plan_restarts_without_change(spark, sf_small):
 
 def test_daily_plan_settles_the_loaded_tables(spark, odd_dir):
     assert_same(jobs.daily_audit_and_settle(spark, odd_dir), odd_dir, DAILY_SETTLEMENT_SQL)
+
+
+def test_differing_copies_are_all_quarantined_and_busy_accounts_dealt_over_tasks(spark):
+    # Made-up deliveries: the same payment twice, and once with another method.
+    rows = [(1, 5, None, None, Decimal("1.00"), method, "pending", datetime(2026, 12, 1)) for method in ("cash", "cash", "online")]
+    result = ingest.validate_payments(spark.createDataFrame(rows, TABLES["payments"]), spark.createDataFrame([(5,)], "account_id long"))
+    assert result.accepted.count() == 0
+    assert [r.reasons for r in result.rejected.collect()] == [["duplicate_key"]] * 3
+    assert joins_on_one_column(result.rejected, "account_id") == []
