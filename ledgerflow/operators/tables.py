@@ -108,6 +108,17 @@ def reasons_array(names: Sequence[str], prefix: str = "_r:") -> Column:
     return F.array_compact(F.array(*[F.when(F.col(f"`{prefix}{n}`"), F.lit(n)) for n in names]))
 
 
+def with_reasons(
+    rows: DataFrame,
+    table: str,
+    parents: Mapping[str, DataFrame] | None = None,
+    extra: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """``rows`` with a ``reasons`` array, which is empty for valid rows."""
+    flagged, names = reason_flags(rows, table, parents, extra)
+    return flagged.select(*rows.columns, reasons_array(names).alias("reasons"))
+
+
 def split_valid(
     rows: DataFrame,
     table: str,
@@ -115,11 +126,8 @@ def split_valid(
     extra: Mapping[str, Column] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into accepted rows and rejected rows with a ``reasons`` array."""
-    flagged, names = reason_flags(rows, table, parents, extra)
-    with_reasons = flagged.select(*rows.columns, reasons_array(names).alias("reasons"))
-    accepted = with_reasons.where(F.size("reasons") == 0).drop("reasons")
-    rejected = with_reasons.where(F.size("reasons") > 0)
-    return accepted, rejected
+    judged = with_reasons(rows, table, parents, extra)
+    return judged.where(F.size("reasons") == 0).drop("reasons"), judged.where(F.size("reasons") > 0)
 
 
 def check_constraints(rows: DataFrame, table: str, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -158,7 +166,12 @@ def first_per_key(rows: DataFrame, key: str) -> DataFrame:
 
 def insert_if_absent(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Rows of ``batch`` to append: one per key not yet in ``stored``."""
-    return first_per_key(batch, key).join(stored.select(key).distinct(), key, "left_anti")
+    return not_stored(first_per_key(batch, key), stored, key)
+
+
+def not_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows of ``batch`` whose key is not in ``stored``."""
+    return batch.join(stored.select(key).distinct(), key, "left_anti")
 
 
 def keyed_update(table: DataFrame, updates: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

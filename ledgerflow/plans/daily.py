@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.quality import dq_suite
 from ledgerflow.operators.settlement import Settlement, settle
 from ledgerflow.operators.settlement_sql import SETTLE_BATCH_SQL
-from ledgerflow.operators.tables import fresh_ids, insert_if_absent, keyed_update
+from ledgerflow.operators.tables import fresh_ids, insert_if_absent, keyed_update, not_stored
 from ledgerflow.schemas import KEYS, TABLES
 from ledgerflow.sources import ingest as I
 
@@ -80,7 +80,8 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         parts = self.parts().get(table)
         if not parts:
-            return self.spark.createDataFrame([], TABLES[table])
+            # The constant filter tells the optimizer that joins with this table have nothing to match.
+            return self.spark.createDataFrame([], TABLES[table]).where(F.lit(False))
         return self.spark.read.schema(TABLES[table]).parquet(*[self.path(table, v) for v in parts])
 
     def commit(self, tables: Mapping[str, DataFrame], added: Mapping[str, DataFrame] | None = None) -> dict[str, int]:
@@ -199,7 +200,7 @@ def load_extracts(spark: SparkSession, store: TableStore, extracts: Mapping[str,
         result.rejected.withColumn("quarantined_at", F.current_timestamp()).write.mode("overwrite").parquet(
             f"{run_dir}/quarantine/{table}"
         )
-        versions = store.commit({}, {table: insert_if_absent(result.accepted, store.read(table), KEYS[table])})
+        versions = store.commit({}, {table: not_stored(result.accepted, store.read(table), KEYS[table])})
         spark.createDataFrame([(table, versions[table])], COMMIT).write.mode("overwrite").parquet(marker)
 
 

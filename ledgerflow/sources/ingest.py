@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import IPV4_PATTERN, IPV6_PATTERN, valid_ip
-from ledgerflow.operators.tables import append_absent, first_per_key, split_valid
+from ledgerflow.operators.tables import append_absent, first_per_key, split_valid, with_reasons
 from ledgerflow.schemas import KEYS, TABLES
 from ledgerflow.session import cut_lineage
 from ledgerflow.sources.tables import path_exists
@@ -29,26 +29,29 @@ class Load:
     rejected: DataFrame
 
 
-def _with_differing_repeats(accepted: DataFrame, rejected: DataFrame, key: str) -> Load:
-    """Keep one copy per key; a key whose accepted rows differ is rejected as ``duplicate_key``.
+def _one_per_key(judged: DataFrame, key: str) -> Load:
+    """Keep one copy per key; a key whose valid rows differ is rejected as ``duplicate_key``.
 
-    Distinct whole rows, with their number of copies, come from a hash aggregate
-    that combines copies map-side.  They are stored once; a key with one
-    distinct row keeps it, a key with several is rejected with all of its rows.
+    ``judged`` has the extract's rows with their ``reasons``.  Distinct whole rows,
+    with their number of copies, come from a hash aggregate that combines copies
+    map-side.  They are stored once, each with the number of distinct valid rows of
+    its key, so accepted and rejected rows are both read from that one copy.
+    Rejected rows, whose key may be missing, are dealt by a hash of the row.
     """
-    versions = cut_lineage(accepted.groupBy(*accepted.columns).agg(F.count(F.lit(1)).alias("_copies")))
-    differing = versions.groupBy(key).agg(F.count(F.lit(1)).alias("_versions")).where("_versions > 1").select(key)
+    columns = [c for c in judged.columns if c != "reasons"]
+    valid = F.size("reasons") == 0
+    same_key = Window.partitionBy(F.when(valid, F.col(key)), F.when(~valid, F.xxhash64(*columns)))
+    versions = judged.groupBy(*judged.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = cut_lineage(versions.withColumn("_kept", valid & (F.count(F.lit(1)).over(same_key) == 1)))
     copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias("_copy")
-    dup_rows = versions.join(differing, key, "left_semi").select(*accepted.columns, copies).drop("_copy")
-    dup_rows = dup_rows.withColumn("reasons", F.array(F.lit("duplicate_key")))
-    kept = versions.join(differing, key, "left_anti")
-    return Load(kept.select(*accepted.columns), rejected.unionByName(dup_rows))
+    reasons = F.when(valid, F.array(F.lit("duplicate_key"))).otherwise(F.col("reasons")).alias("reasons")
+    rejected = versions.where(~F.col("_kept")).select(*columns, reasons, copies).drop("_copy")
+    return Load(versions.where("_kept").select(*columns), rejected)
 
 
 def validate_payments(extract: DataFrame, accounts: DataFrame) -> Load:
     """Payments passing the not-null, length, range and account constraints."""
-    acc, rej = split_valid(extract, "payments", {"account_id": accounts.select("account_id")})
-    return _with_differing_repeats(acc, rej, "tx_id")
+    return _one_per_key(with_reasons(extract, "payments", {"account_id": accounts.select("account_id")}), "tx_id")
 
 
 def validate_holders(extract: DataFrame) -> Load:
@@ -58,7 +61,7 @@ def validate_holders(extract: DataFrame) -> Load:
     map-side, so a contact shared by many rows never lands in one window.
     """
     acc, rej = split_valid(extract, "holders")
-    acc = first_per_key(acc, "customer_id")
+    acc = cut_lineage(first_per_key(acc, "customer_id"))
     owner = acc.groupBy("contact").agg(F.min("customer_id").alias("_keeper"))
     judged = acc.join(owner, "contact")
     taken = judged.where(F.col("customer_id") != F.col("_keeper")).select(
@@ -70,25 +73,23 @@ def validate_holders(extract: DataFrame) -> Load:
 
 def validate_accounts(extract: DataFrame, holders: DataFrame) -> Load:
     """Accounts with no null column, lengths within limits and a known owner."""
-    acc, rej = split_valid(extract, "accounts", {"customer_id": holders.select("customer_id")})
-    return _with_differing_repeats(acc, rej, "account_id")
+    return _one_per_key(with_reasons(extract, "accounts", {"customer_id": holders.select("customer_id")}), "account_id")
 
 
 def validate_devices(extract: DataFrame, holders: DataFrame) -> Load:
     """Devices with no null column, a valid IPv4 or IPv6 address and a known owner."""
-    acc, rej = split_valid(
+    judged = with_reasons(
         extract,
         "devices",
         {"customer_id": holders.select("customer_id")},
         extra={"invalid:ip_address": F.col("ip_address").isNotNull() & ~valid_ip("ip_address")},
     )
-    return _with_differing_repeats(acc, rej, "device_id")
+    return _one_per_key(judged, "device_id")
 
 
 def validate_auth_responses(extract: DataFrame) -> Load:
     """One authentication answer per payment; redelivered answers are identical."""
-    acc, rej = split_valid(extract, "auth_responses")
-    return _with_differing_repeats(acc, rej, "tx_id")
+    return _one_per_key(with_reasons(extract, "auth_responses"), "tx_id")
 
 
 def load(spark: SparkSession, result: Load, table: str, stored_path: str, quarantine_path: str) -> DataFrame:

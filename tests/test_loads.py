@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import jobs
 from ledgerflow.operators.synth import dense_index
-from ledgerflow.operators.tables import append_absent
+from ledgerflow.operators.tables import append_absent, not_stored
 from ledgerflow.plans.daily import DAILY_SETTLEMENT_SQL, TableStore, daily_audit_and_settle, publish_settlement
 from ledgerflow.schemas import TABLES
 from ledgerflow.sources import ingest
@@ -84,3 +84,12 @@ def test_differing_copies_are_all_quarantined_and_busy_accounts_dealt_over_tasks
     assert result.accepted.count() == 0
     assert [r.reasons for r in result.rejected.collect()] == [["duplicate_key"]] * 3
     assert joins_on_one_column(result.rejected, "account_id") == []
+
+
+def test_first_load_compares_and_sorts_nothing_again(spark, sf_small):
+    payments, accounts = (read_table(spark, sf_small, t) for t in ("payments", "accounts"))
+    accepted = ingest.validate_payments(payments, accounts).accepted
+    new = not_stored(accepted, TableStore(spark, folder()).read("payments"), "tx_id")
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+    assert new.count() == new.select("tx_id").distinct().count() > 0
