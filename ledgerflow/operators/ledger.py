@@ -272,19 +272,23 @@ def running_balances(entries: DataFrame, openings: DataFrame) -> DataFrame:
 
     Same output as :func:`fold`.  TEST entries move nothing and always pass.
     ``openings`` has one row for each account of ``entries``; it is the first
-    amount of the sum, so no join brings a busy account's entries together.
+    amount of the sum, so no join brings a busy account's entries together.  A
+    last entry of 0 for each account reads its closing balance from the same sum.
     """
-    rows = entries.select(*ENTRY_COLUMNS).unionByName(opening_entries(openings))
+    opened = opening_entries(openings)
+    closed = opened.withColumn("role", F.lit(CLOSE)).withColumn("amount", F.lit(0).cast("bigint"))
+    rows = entries.select(*ENTRY_COLUMNS).unionByName(opened).unionByName(closed)
     eff = F.when(F.col("role") == TEST, F.lit(0)).otherwise(F.col("amount")).cast("bigint")
-    e = rows.withColumn("_eff", eff).withColumn("_opened", F.col("role") != OPEN)
+    phase = F.when(F.col("role") == OPEN, 0).when(F.col("role") == CLOSE, 2).otherwise(1)
+    e = rows.withColumn("_eff", eff).withColumn("_phase", phase)
     before = sum_before(
         e,
         group=["account_id"],
-        order=["_opened", "tx_time", "tx_id", "seq"],
+        order=["_phase", "tx_time", "tx_id", "seq"],
         value=F.col("_eff"),
         out="_before",
     )
-    results = before.where("_opened").select(
+    return before.where(F.col("role") != OPEN).select(
         "account_id",
         "tx_id",
         F.col("seq").cast("int").alias("seq"),
@@ -292,15 +296,6 @@ def running_balances(entries: DataFrame, openings: DataFrame) -> DataFrame:
         F.lit(True).alias("applied"),
         (F.col("_before") + F.col("_eff")).cast("bigint").alias("balance"),
     )
-    closing = e.groupBy("account_id").agg(F.sum("_eff").alias("_total")).select(
-        "account_id",
-        F.lit(0).cast("bigint").alias("tx_id"),
-        F.lit(-1).cast("int").alias("seq"),
-        F.lit(CLOSE).cast("int").alias("role"),
-        F.lit(True).alias("applied"),
-        F.col("_total").cast("bigint").alias("balance"),
-    )
-    return results.unionByName(closing)
 
 
 def guarded_ledger(entries: DataFrame, openings: DataFrame) -> DataFrame:

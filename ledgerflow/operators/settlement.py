@@ -259,7 +259,7 @@ def _balances(tx: DataFrame, state: DataFrame, policy: Policy) -> tuple[DataFram
     """What every entry did to its account, each account's closing balance, and the rounds needed."""
     openings = state.select("account_id", cents("balance").alias("opening"))
     cands = tx.where(F.col("candidate") & F.col("tgt_exists"))
-    entries = _source_entries(tx).unionByName(_target_probes(tx)).unionByName(_credit_entries(cands))
+    entries = cut_lineage(_source_entries(tx).unionByName(_target_probes(tx)).unionByName(_credit_entries(cands)))
     safety = L.safe_accounts(entries, openings).persist()
     safe = safety.where("safe").select("account_id")
     unsafe = safety.where(~F.col("safe")).select("account_id")
@@ -329,20 +329,21 @@ def _with_tiers(out: DataFrame, volume: DataFrame, policy: Policy, as_of_date: d
     the stored volume plus earlier payments of this run that succeeded, from
     any of the owner's accounts.
     """
-    owned = out.where(F.col("customer_id").isNotNull())
-    value = F.when(F.col("outcome") == "success", F.abs("amount")).otherwise(F.lit(0)).cast("decimal(28,2)")
+    # Whole rows take part in the sum, so no join has to bring its result back to them.
+    # Payments without an owner or a day add nothing to the group that they fall into.
+    placed = F.col("customer_id").isNotNull() & F.col("day").isNotNull()
+    value = F.when(placed & (F.col("outcome") == "success"), F.abs("amount")).otherwise(F.lit(0)).cast("decimal(28,2)")
     running = sum_before(
-        owned.select("tx_id", "customer_id", "day", "tx_time", "amount", "outcome"),
-        group=["customer_id", "day"],
+        out.withColumn("_owner", F.coalesce("customer_id", F.lit(0).cast("bigint"))).withColumn(
+            "_on", F.coalesce("day", F.lit(date(1970, 1, 1)))
+        ),
+        group=["_owner", "_on"],
         order=["tx_time", "tx_id"],
         value=value,
         out="_run",
     ).join(volume, ["customer_id", "day"], "left")
-    prior = running.select(
-        "tx_id",
-        (F.coalesce("volume", F.lit(0).cast("decimal(28,2)")) + F.col("_run")).cast("decimal(28,2)").alias("prior"),
-    )
-    t = out.join(prior, "tx_id", "left")
+    prior = (F.coalesce("volume", F.lit(0).cast("decimal(28,2)")) + F.col("_run")).cast("decimal(28,2)")
+    t = running.select(*out.columns, F.when(placed, prior).alias("prior"))
     reached = (F.col("kind") == "transfer") & F.col("outcome").isin("success", "auth_failed")
     tier, auth_type = tier_columns(policy)
     if as_of_date is not None:

@@ -40,6 +40,7 @@ from ledgerflow.operators.common import owners
 from ledgerflow.operators.tables import reason_flags, reasons_array
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.schemas import TABLES
+from ledgerflow.session import cut_lineage
 
 
 @dataclass
@@ -397,6 +398,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+VOLUME_SCHEMA = "customer_id long, day date, volume decimal(28,2)"
+
+
 def _completed(spark: SparkSession, state_dir: str, before: int) -> list[int]:
     """Ids below ``before`` of micro-batches whose state was written completely, ascending."""
     jvm = spark.sparkContext._jvm
@@ -436,7 +440,7 @@ def _state_before(spark: SparkSession, state_dir: str, batch_id: int, initial: D
         tail = [b for b in done if b > last]
     else:
         balances = initial.select("account_id", "customer_id", "balance")
-        volume = spark.createDataFrame([], "customer_id long, day date, volume decimal(28,2)")
+        volume = spark.createDataFrame([], VOLUME_SCHEMA)
         tail = done
     if tail:
         latest = (
@@ -492,14 +496,14 @@ def stream_settlement(
             .join(state.select("account_id", "customer_id"), "account_id")
             .withColumn("day", utc_day("tx_time"))
         )
-        history_volume = RU.daily_volume(history)
+        history_volume = cut_lineage(RU.daily_volume(history))
         pending = rows.where(F.col("status") == "pending").select(
             "tx_id", "account_id", "device_id", "target_id", "amount", "tx_time"
         )
         touched = pending.select("account_id").union(pending.select("target_id")).distinct()
         s = S.settle_pending(
             pending,
-            state.join(touched, "account_id", "left_semi"),
+            cut_lineage(state.join(touched, "account_id", "left_semi")),
             devices.join(pending, "device_id", "left_semi"),
             auth_responses.join(pending, "tx_id", "left_semi"),
             _sum_volume(volume.unionByName(history_volume)),
@@ -514,7 +518,8 @@ def stream_settlement(
                 "account_id", "customer_id", F.coalesce("closing_balance", "balance").alias("balance")
             )
             now.write.mode("overwrite").parquet(out("snapshot_balances"))
-            _sum_volume(volume.unionByName(added)).write.mode("overwrite").parquet(out("snapshot_volume"))
+            written = spark.read.schema(VOLUME_SCHEMA).parquet(out("volume"))
+            _sum_volume(volume.unionByName(written)).write.mode("overwrite").parquet(out("snapshot_volume"))
         changed = s.balances.where(~F.col("closing_balance").eqNullSafe(F.col("opening_balance")))
         changed.select("account_id", "customer_id", "closing_balance").write.mode("overwrite").parquet(out("balances"))
         rows.unpersist()

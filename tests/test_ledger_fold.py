@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger as L
 
@@ -72,3 +73,12 @@ def test_running_balances_never_gather_a_busy_account(spark):
     assert sorted((r.tx_id, r.role, r.balance) for r in found.collect()) == [
         (0, L.CLOSE, 600), (1, L.APPLY, 510), (2, L.APPLY, 530), (3, L.APPLY, 560), (4, L.APPLY, 600)
     ]
+
+
+def test_closing_balances_need_no_second_pass_over_the_entries(spark):
+    entries = spark.range(1, 5).selectExpr(
+        "id % 2 AS account_id", "timestamp_seconds(id) AS tx_time", "id AS tx_id", "0 AS seq", f"{L.APPLY} AS role", "id * 10 AS amount"
+    )
+    found = L.running_balances(entries, spark.createDataFrame([(0, 5), (1, 7)], "account_id long, opening long"))
+    assert "Range (" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.account_id, r.balance) for r in found.where(F.col("role") == L.CLOSE).collect()) == [(0, 65), (1, 47)]
