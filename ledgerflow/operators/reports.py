customer_risk_profile: sum payments by account before looking for owners

Symptom: customer_risk_profile shuffled every payment three times, by payment, by account and by payment again, about twice the size of its input.
Evidence: over 0.09 GB of tables it wrote 166 MB of shuffle data, 128 MB of it in those three exchanges of 1.5 million payments each.
Fix: flags and failed authentications join the payments where these already lie together by payment; only the sums of each account go on to its owner.
Effect: at 1 GB of input CPU 412 -> 386 s, shuffle 1.69 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 428 -> 461 MB; at 6 GB of input CPU 1329 -> 1074 s, shuffle 10.54 -> 6.19 GB, spill 0.17 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 814 -> 671 MB; with hot keys, at 1 GB of input CPU 433 -> 374 s, shuffle 1.60 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 428 -> 461 MB.

@@ -130,10 +130,11 @@ def customer_risk_profile(
     """One row per paying customer: payment counts, failures, flags and successful volume.
 
     Flags and failed authentications are first counted per payment, so each
-    join carries one row per payment and the per-customer sum needs no
-    distinct count.
+    join carries one row per payment and the sums need no distinct count.
+    Payments are then summed by account, so that only these sums, not the
+    payments, go to the accounts' owners.
     """
-    pays = distinct_payments(payments, "account_id", "status", "amount").join(owners(accounts), "account_id")
+    pays = distinct_payments(payments, "account_id", "status", "amount")
     flags = (
         risk_tag.where(F.col("severity") == UNTRUSTED_SEVERITY)
         .groupBy("tx_id")
@@ -145,19 +146,26 @@ def customer_risk_profile(
         .agg(F.count_distinct("auth_id").alias("fails"))
     )
     status = F.col("status")
-    return (
+    by_account = (
         pays.join(flags, "tx_id", "left")
         .join(fails, "tx_id", "left")
-        .groupBy("customer_id")
+        .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("payments"),
             F.count_if(status == "failed").alias("failed"),
             F.count_if(status == "pending").alias("pending"),
-            F.coalesce(F.sum("flags"), F.lit(0)).cast("bigint").alias("untrusted_flags"),
-            F.coalesce(F.sum("fails"), F.lit(0)).cast("bigint").alias("failed_auths"),
-            F.coalesce(
-                F.sum(F.when(status == "success", F.abs("amount"))), F.lit(0).cast("decimal(28,2)")
-            ).cast("decimal(28,2)").alias("success_volume"),
+            F.sum("flags").alias("untrusted_flags"),
+            F.sum("fails").alias("failed_auths"),
+            F.sum(F.when(status == "success", F.abs("amount"))).alias("success_volume"),
+        )
+    )
+    counts = ("payments", "failed", "pending", "untrusted_flags", "failed_auths")
+    return (
+        by_account.join(owners(accounts), "account_id")
+        .groupBy("customer_id")
+        .agg(
+            *(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts),
+            F.coalesce(F.sum("success_volume"), F.lit(0)).cast("decimal(28,2)").alias("success_volume"),
         )
     )
 
