@@ -158,19 +158,28 @@ def _check(name: str, table: str, column: str, violations: Column | DataFrame) -
 
 
 def key_checks(
-    tables: Mapping[str, DataFrame], table: str, column: str, unique: bool, children: Sequence[tuple[str, str]]
+    tables: Mapping[str, DataFrame],
+    table: str,
+    column: str,
+    unique: bool,
+    children: Sequence[tuple[str, str]],
+    required: bool = False,
 ) -> DataFrame:
-    """Repeated values of one key column, and the orphans of all columns that refer to it.
+    """Repeated and missing values of one key column, and the orphans of all columns that refer to it.
 
     The rows of the key's table and of its children are counted together by
     value, so each table is read once and nothing is joined.  Null keys repeat
-    like any value; a null reference is an orphan.
+    like any value; a null reference is an orphan.  With ``required`` the null
+    keys are reported too.
     """
     sides = [(table, column), *children]
     keys = _union([tables[t].select(F.col(c).alias("_k"), F.lit(i).alias("_side")) for i, (t, c) in enumerate(sides)])
     counted = keys.groupBy("_k").agg(*[F.count_if(F.col("_side") == i).alias(f"_n{i}") for i in range(len(sides))])
-    unknown = F.col("_k").isNull() | (F.col("_n0") == 0)
+    missing = F.col("_k").isNull()
+    unknown = missing | (F.col("_n0") == 0)
     found = [("unique", table, column, F.count_if(F.col("_n0") > 1))] if unique else []
+    if required:
+        found.append(("not_null", table, column, F.coalesce(F.sum(F.when(missing, F.col("_n0"))), F.lit(0))))
     found += [
         ("foreign_key", t, c, F.coalesce(F.sum(F.when(unknown, F.col(f"_n{i}"))), F.lit(0)))
         for i, (t, c) in enumerate(children, 1)
@@ -189,11 +198,19 @@ def key_checks(
 
 
 def dq_suite(tables: Mapping[str, DataFrame], pattern: str = ID_NUMBER_PATTERN) -> DataFrame:
-    """The fifteen daily checks, one row each, with a violation count and verdict."""
+    """The fifteen daily checks, one row each, with a violation count and verdict.
+
+    The null values of a key are counted with its other checks, so that no pass
+    over its table looks for them alone.
+    """
     frames: list[DataFrame] = []
+    children: dict[tuple[str, str], list[tuple[str, str]]] = {key: [] for key in SUITE_UNIQUE}
+    for ct, cc, pt, pc in SUITE_FOREIGN_KEY:
+        children.setdefault((pt, pc), []).append((ct, cc))
     by_table: dict[str, list[str]] = {}
     for t, c in SUITE_NOT_NULL:
-        by_table.setdefault(t, []).append(c)
+        if (t, c) not in children:
+            by_table.setdefault(t, []).append(c)
     for t, cols in by_table.items():
         counts = null_counts(tables[t].select(*cols), t, cols)
         frames.append(
@@ -204,11 +221,8 @@ def dq_suite(tables: Mapping[str, DataFrame], pattern: str = ID_NUMBER_PATTERN)
                 F.col("null_rows").alias("violations"),
             )
         )
-    children: dict[tuple[str, str], list[tuple[str, str]]] = {key: [] for key in SUITE_UNIQUE}
-    for ct, cc, pt, pc in SUITE_FOREIGN_KEY:
-        children.setdefault((pt, pc), []).append((ct, cc))
     for (t, c), references in children.items():
-        frames.append(key_checks(tables, t, c, (t, c) in SUITE_UNIQUE, references))
+        frames.append(key_checks(tables, t, c, (t, c) in SUITE_UNIQUE, references, (t, c) in SUITE_NOT_NULL))
     for t, c in SUITE_FORMAT:
         v = tables[t].agg(F.count_if(~valid_id_number(c, pattern)).alias("violations"))
         frames.append(_check("format", t, c, v))
