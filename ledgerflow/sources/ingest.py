@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import IPV4_PATTERN, IPV6_PATTERN, valid_ip
@@ -34,19 +34,22 @@ def _one_per_key(judged: DataFrame, key: str) -> Load:
 
     ``judged`` has the extract's rows with their ``reasons``.  Distinct whole rows,
     with their number of copies, come from a hash aggregate that combines copies
-    map-side.  They are stored once, each with the number of distinct valid rows of
-    its key, so accepted and rejected rows are both read from that one copy.
-    Rejected rows, whose key may be missing, are dealt by a hash of the row.
+    map-side.  They are stored once, so accepted and rejected rows are both read from
+    that one copy.  Keys of several distinct valid rows are then looked for among the
+    keys alone: there are few or none, so whole rows need not meet by key.
     """
     columns = [c for c in judged.columns if c != "reasons"]
     valid = F.size("reasons") == 0
-    same_key = Window.partitionBy(F.when(valid, F.col(key)), F.when(~valid, F.xxhash64(*columns)))
-    versions = judged.groupBy(*judged.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    versions = cut_lineage(versions.withColumn("_kept", valid & (F.count(F.lit(1)).over(same_key) == 1)))
+    versions = cut_lineage(judged.groupBy(*judged.columns).agg(F.count(F.lit(1)).alias("_copies")))
+    passed = versions.where(valid)
+    differing = cut_lineage(passed.groupBy(key).count().where("count > 1").select(key))
+    if differing.isEmpty():
+        # The constant filter tells the optimizer to leave out the joins.
+        differing = differing.where(F.lit(False))
+    clashing = passed.join(differing, key, "left_semi").withColumn("reasons", F.array(F.lit("duplicate_key")))
     copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias("_copy")
-    reasons = F.when(valid, F.array(F.lit("duplicate_key"))).otherwise(F.col("reasons")).alias("reasons")
-    rejected = versions.where(~F.col("_kept")).select(*columns, reasons, copies).drop("_copy")
-    return Load(versions.where("_kept").select(*columns), rejected)
+    rejected = versions.where(~valid).unionByName(clashing).select(*columns, "reasons", copies).drop("_copy")
+    return Load(passed.join(differing, key, "left_anti").select(*columns), rejected)
 
 
 def validate_payments(extract: DataFrame, accounts: DataFrame) -> Load:
@@ -58,16 +61,18 @@ def validate_holders(extract: DataFrame) -> Load:
     """Holders with no null column; a contact shared by several holders stays with the smallest id.
 
     The smallest holder per contact comes from an aggregate, which combines
-    map-side, so a contact shared by many rows never lands in one window.
+    map-side, so a contact shared by many rows never lands in one window.  Only
+    shared contacts are stored and joined.
     """
     acc, rej = split_valid(extract, "holders")
     acc = cut_lineage(first_per_key(acc, "customer_id"))
-    owner = acc.groupBy("contact").agg(F.min("customer_id").alias("_keeper"))
-    judged = acc.join(owner, "contact")
-    taken = judged.where(F.col("customer_id") != F.col("_keeper")).select(
+    owner = acc.groupBy("contact").agg(F.min("customer_id").alias("_keeper"), F.count(F.lit(1)).alias("_holders"))
+    judged = acc.join(cut_lineage(owner.where("_holders > 1").drop("_holders")), "contact", "left")
+    keeper = F.coalesce("_keeper", "customer_id")
+    taken = judged.where(F.col("customer_id") != keeper).select(
         *extract.columns, F.array(F.lit("duplicate_contact")).alias("reasons")
     )
-    kept = judged.where(F.col("customer_id") == F.col("_keeper")).select(*extract.columns)
+    kept = judged.where(F.col("customer_id") == keeper).select(*extract.columns)
     return Load(kept, rej.unionByName(taken))
 
 

@@ -93,3 +93,16 @@ def test_first_load_compares_and_sorts_nothing_again(spark, sf_small):
     plan = new._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Aggregate" not in plan
     assert new.count() == new.select("tx_id").distinct().count() > 0
+
+
+def test_loads_look_for_differing_copies_among_keys_alone(spark, monkeypatch):
+    # Made-up deliveries: payment 1 comes in two versions, payment 2 twice alike, one payment has no id.
+    rows = [(i, 5, None, None, Decimal("1.00"), m, "pending", datetime(2026, 12, 1)) for i, m in ((1, "a"), (1, "b"), (2, "a"), (2, "a"), (None, "a"))]
+    plans, store = [], ingest.cut_lineage
+    monkeypatch.setattr(ingest, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df))
+    result = ingest.validate_payments(spark.createDataFrame(rows, TABLES["payments"]), spark.createDataFrame([(5,)], "account_id long"))
+    assert plans and not any("Window" in plan for plan in plans)
+    assert [r.tx_id for r in result.accepted.collect()] == [2]
+    assert sorted((str(r.tx_id), *r.reasons) for r in result.rejected.collect()) == [
+        ("1", "duplicate_key"), ("1", "duplicate_key"), ("None", "not_null:tx_id"),
+    ]
