@@ -246,18 +246,17 @@ def fresh_ids(
 
     The id is a hash of the namespace and key, so a rerun over the same input
     gives the same ids.  Rows whose id collides with a taken id, or with
-    another row's, are re-hashed with the next attempt number.
+    another row's, are re-hashed with the next attempt number.  New and taken
+    ids are counted together, so an attempt without collisions reads ``rows`` once.
     """
-    taken_ids = taken.select(F.col(taken.columns[0]).alias(id_col)).where(F.col(id_col).isNotNull()).distinct()
+    taken_ids = taken.select(F.col(taken.columns[0]).alias(id_col), F.lit(0).alias("_new"))
     out = rows.withColumn(id_col, stable_id(namespace, key, attempt=0))
     for attempt in range(1, max_attempts + 1):
-        dup = out.groupBy(id_col).count().where("count > 1").select(id_col)
-        clash = out.join(taken_ids, id_col, "left_semi").select(key).unionByName(
-            out.join(dup, id_col, "left_semi").select(key)
-        ).distinct()
-        if not clash.take(1):
+        held = out.select(id_col, F.lit(1).alias("_new")).unionByName(taken_ids).groupBy(id_col)
+        shared = held.agg(F.count(F.lit(1)).alias("_all"), F.sum("_new").alias("_new")).where("_new > 0 AND _all > 1")
+        if not shared.take(1):
             return out
-        marked = clash.withColumn("_clash", F.lit(True))
+        marked = out.join(shared, id_col, "left_semi").select(key).distinct().withColumn("_clash", F.lit(True))
         out = out.join(marked, key, "left").withColumn(
             id_col,
             F.when(F.col("_clash"), stable_id(namespace, key, attempt=attempt)).otherwise(F.col(id_col)),

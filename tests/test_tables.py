@@ -172,3 +172,13 @@ def test_constraint_check_deals_busy_accounts_over_tasks(spark):
     checked = T.enforce_constraints(spark.createDataFrame(rows, TABLES["payments"]), spark.createDataFrame([(5,)], "account_id long"))
     assert joins_on_one_column(checked, "account_id") == []
     assert {r.tx_id: r.reasons for r in checked.collect()} == {1: [], 2: ["no_parent:account_id"]}
+
+
+def test_fresh_ids_read_the_rows_once_to_find_collisions(spark, monkeypatch):
+    rows, plans = spark.range(50).withColumnRenamed("id", "tx_id"), []
+    frame = type(rows)
+    take = frame.take
+    monkeypatch.setattr(frame, "take", lambda df, n: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or take(df, n))
+    taken = spark.createDataFrame([(1,), (1,), (None,)], "auth_id long")
+    assert T.fresh_ids(rows, "tx_id", "auth_log", taken, "auth_id").select("auth_id").distinct().count() == 50
+    assert [plan.count("Range (") for plan in plans] == [1]
