@@ -13,7 +13,7 @@ reader sees all results of a settlement run or none.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -78,7 +78,14 @@ class TableStore:
         return f"{self.root}/{table}/v={version:06d}"
 
     def read(self, table: str) -> DataFrame:
-        parts = self.parts().get(table)
+        return self.read_all([table])[table]
+
+    def read_all(self, tables: Iterable[str] = tuple(TABLES)) -> dict[str, DataFrame]:
+        """``tables`` as of one moment, from one look at the commit records."""
+        parts = self.parts()
+        return {t: self._read_parts(t, parts.get(t, [])) for t in tables}
+
+    def _read_parts(self, table: str, parts: list[int]) -> DataFrame:
         if not parts:
             # The constant filter tells the optimizer that joins with this table have nothing to match.
             return self.spark.createDataFrame([], TABLES[table]).where(F.lit(False))
@@ -167,13 +174,14 @@ def publish_settlement(
     spark = store.spark
     records = f"{run_dir}/records"
     tables = ("auth_log", "risk_tag")
+    stored = store.read_all(("payments", "accounts", *tables))
     if missing := [t for t in tables if not _done(spark, f"{records}/{t}")]:
-        found = dict(zip(tables, settlement_records(s, store.read("auth_log"), store.read("risk_tag"), now)))
+        found = dict(zip(tables, settlement_records(s, stored["auth_log"], stored["risk_tag"], now)))
         for table in missing:
             found[table].select(*TABLES[table].fieldNames()).write.mode("overwrite").parquet(f"{records}/{table}")
-    merged = {"payments": published_payments(store.read("payments"), s), "accounts": published_accounts(store.read("accounts"), s)}
+    merged = {"payments": published_payments(stored["payments"], s), "accounts": published_accounts(stored["accounts"], s)}
     new = {t: spark.read.schema(TABLES[t]).parquet(f"{records}/{t}") for t in tables}
-    return Published(store.commit(merged, {t: insert_if_absent(new[t], store.read(t), KEYS[t]) for t in tables}))
+    return Published(store.commit(merged, {t: insert_if_absent(new[t], stored[t], KEYS[t]) for t in tables}))
 
 
 def load_extracts(spark: SparkSession, store: TableStore, extracts: Mapping[str, DataFrame], run_dir: str) -> None:
@@ -221,11 +229,10 @@ def daily_audit_and_settle(
     load_extracts(spark, store, extracts, run_dir)
     audit_path = f"{run_dir}/audit"
     if not _done(spark, audit_path):
-        loaded = {t: store.read(t) for t in TABLES}
-        dq_suite(loaded).withColumn("audited_at", F.current_timestamp()).write.mode("overwrite").parquet(audit_path)
+        dq_suite(store.read_all()).withColumn("audited_at", F.current_timestamp()).write.mode("overwrite").parquet(audit_path)
     settled = f"{run_dir}/settlement"
     if not _done(spark, f"{settled}/balances"):
-        s = settle(*(store.read(t) for t in ("payments", "accounts", "devices", "auth_responses")))
+        s = settle(*store.read_all(("payments", "accounts", "devices", "auth_responses")).values())
         s.outcomes.write.mode("overwrite").parquet(f"{settled}/outcomes")
         s.balances.write.mode("overwrite").parquet(f"{settled}/balances")
     s = Settlement(
