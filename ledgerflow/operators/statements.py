reconcile_settlement: payments meet their records first, then only settled transfers look for owners

Symptom: reconcile_settlement shuffled every payment four times, by payment, account, device and payment again, about three times the size of its input.
Evidence: over 0.09 GB of tables it wrote 289 MB of shuffle data, 237 MB of it in those four exchanges.
Fix: counted records and flags join the payments where these already lie together by payment; only settled transfers, whose trust matters, and payments with an issue go on to accounts and devices.
Effect: at 1 GB of input CPU 689 -> 580 s, shuffle 2.90 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.02 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 772 -> 336 MB; at 6 GB of input CPU 2636 -> 1528 s, shuffle 17.49 -> 10.26 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 6.10 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 733 -> 490 s, shuffle 2.84 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.97 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 772 -> 336 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,37 +52,39 @@ def reconcile_settlement(
 ) -> DataFrame:
     """Every way in which a payment, its authentication records and its risk flags disagree.
 
-    Payments, records and flags meet in one grouping by payment, which gives
-    one row of facts; each issue is a condition over them.
+    Counted records and flags join the payments, which gives one row of facts for
+    each payment; each issue is a condition over them.  Only settled transfers, and
+    payments that already show an issue, go on to the accounts and devices that
+    decide on trust.
     """
     paid = distinct_payments(payments, "account_id", "device_id", "target_id", "amount", "status")
-    registered = devices.select("device_id", F.col("customer_id").alias("_holder")).dropDuplicates(["device_id"])
-    paid = join_spread(paid, owners(accounts), "account_id", by="tx_id", counted=payments).drop("account_id")
-    paid = join_spread(paid, registered, "device_id", by="tx_id", counted=payments)
-    facts = paid.select(
-        "tx_id", F.lit(True).alias("paid"), "status", F.col("target_id").isNotNull().alias("transfer"), "amount",
-        F.coalesce(F.col("_holder") == F.col("customer_id"), F.lit(False)).alias("trusted"),
-    )
+    paid = paid.withColumns({"paid": F.lit(True), "transfer": F.col("target_id").isNotNull()}).drop("target_id")
     records = auth_log.select("tx_id", "auth_id", "success_flag").distinct().withColumn("record", F.lit(True))
     flags = risk_tag.select("tx_id", "risk_id", "severity").distinct().withColumn("flag", F.lit(True))
-    every = facts.unionByName(records, allowMissingColumns=True).unionByName(flags, allowMissingColumns=True)
-    known = every.groupBy("tx_id").agg(
-        *(F.max(c).alias(c) for c in ("paid", "status", "transfer", "amount", "trusted")),
+    noted = records.unionByName(flags, allowMissingColumns=True).groupBy("tx_id").agg(
         F.count("record").alias("records"),
         F.count_if(F.col("success_flag")).alias("passed"),
         F.count_if(~F.col("success_flag")).alias("refused"),
         F.count("flag").alias("flags"),
         *(F.count_if(F.col("severity") == n).alias(f"severity_{n}") for n in (2, 4)),
     )
+    counts = noted.columns[1:]
+    # A join never matches missing ids, so the one payment and the one count without an id meet apart.
+    missing = F.col("tx_id").isNull()
+    known = paid.where(~missing).join(noted.where(~missing), "tx_id", "full").unionByName(
+        paid.where(missing).join(noted.where(missing).drop("tx_id"), F.lit(True), "full")
+    ).fillna(0, counts)
     success, failed = F.col("status") == "success", F.col("status") == "failed"
     settled = (success | failed) & F.col("transfer")
     trusted, recorded, flagged = F.col("trusted"), F.col("records") > 0, F.col("flags") > 0
     agreeing = F.when(success, F.col("passed")).otherwise(F.col("refused"))
     unflagged = (~trusted & (F.col("severity_4") == 0)) | (trusted & recorded & (F.col("amount") > policy.high_value) & (F.col("severity_2") == 0))
-    issues = {
+    without_trust = {
         "no_payment": F.col("paid").isNull(),
         "not_due": F.col("paid") & ~settled & (recorded | flagged),
         "failed_deposit": failed & ~F.col("transfer") & (F.col("amount") >= 0),
+    }
+    issues = without_trust | {
         "untrusted_success": settled & success & ~trusted,
         "untrusted_auth": settled & ~trusted & recorded,
         "missing_auth": settled & success & ~recorded,
@@ -89,6 +94,13 @@ def reconcile_settlement(
         "missing_tag": settled & failed & unflagged,
     }
     found = F.array_compact(F.array(*(F.when(condition, F.lit(name)) for name, condition in issues.items())))
+    known = known.where(reduce(or_, without_trust.values(), settled))
+    known = known.withColumns({c: F.when(settled, F.col(c)) for c in ("account_id", "device_id")})
+    transfers = payments.where((success | failed) & F.col("target_id").isNotNull())
+    registered = devices.select("device_id", F.col("customer_id").alias("_holder")).dropDuplicates(["device_id"])
+    known = join_spread(known, owners(accounts), "account_id", by="tx_id", counted=transfers).drop("account_id")
+    known = join_spread(known, registered, "device_id", by="tx_id", counted=transfers)
+    known = known.withColumn("trusted", F.coalesce(F.col("_holder") == F.col("customer_id"), F.lit(False)))
     return known.select("tx_id", F.explode(found).alias("issue"), "status")
 
 

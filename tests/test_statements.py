@@ -69,3 +69,20 @@ def test_reconciliation_deals_busy_accounts_and_missing_devices_over_tasks(spark
     )
     assert joins_on_one_column(found, "account_id") == joins_on_one_column(found, "device_id") == []
     assert sorted((r.tx_id, r.issue) for r in found.collect()) == [(2, "missing_auth"), (9, "no_payment")]
+
+
+def test_payments_meet_their_records_before_accounts_and_devices(spark):
+    # Made-up rows: a record and a flag without a payment id, and payments without a status or an id.
+    unnamed = (None, 1, 3, 4, Decimal(5), "success", at(1))
+    payments = [(1, None, None, 4, Decimal(5), "failed", at(1)), (2, 1, 3, 4, Decimal(5), None, at(1))]
+    for rows, issue in ((payments, "no_payment"), ([*payments, unnamed], "needless_tag")):
+        found = reconcile_settlement(
+            spark.createDataFrame(rows, PAYMENTS),
+            spark.createDataFrame([(1, 5), (None, 6)], "account_id bigint, customer_id bigint"),
+            spark.createDataFrame([(3, 5), (None, 6)], "device_id bigint, customer_id bigint"),
+            spark.createDataFrame([(1, None, True), (2, 2, True)], "auth_id bigint, tx_id bigint, success_flag boolean"),
+            spark.createDataFrame([(1, None, 4)], "risk_id bigint, tx_id bigint, severity smallint"),
+        )
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert -1 < plan.find("Join LeftOuter") < plan.find("Join FullOuter")
+        assert sorted((str(r.tx_id), r.issue) for r in found.collect()) == [("1", "missing_tag"), ("None", issue)]
